@@ -9,6 +9,7 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from orderwell.functions.rules import RuleBook
 from orderwell.plans import reports
@@ -129,3 +130,129 @@ def carrier_delivery_performance(spark: SparkSession, data_dir: str) -> DataFram
 
 def approx_daily_distinct(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.approx_daily_distinct(warehouse(spark, data_dir).silver_orders)
+
+
+# ------------------------------------------------------------------ landing and refresh
+
+def _fresh_root(spark: SparkSession, job: str, root: str | None) -> str:
+    from orderwell.plans.pipelines import new_run_id
+    from orderwell.session import workspace_root
+    return root or f"{workspace_root(spark)}/{job}-{new_run_id()}"
+
+
+def full_load_exports(spark: SparkSession, data_dir: str, landing_path: str | None = None) -> DataFrame:
+    """Replace the landing table with every current-layout export row; rows per load."""
+    from orderwell.sources import landing
+    path = landing_path or _fresh_root(spark, "landing", None)
+    return landing.full_load(tables.export_rows(spark, data_dir), path)
+
+
+def incremental_load_requests(spark: SparkSession, data_dir: str,
+                              landing_path: str | None = None) -> DataFrame:
+    """Serve every load request in order, appending served files to the landing table."""
+    from orderwell.sources import landing
+    path = landing_path or _fresh_root(spark, "landing", None)
+    return landing.serve_requests(tables.export_files(spark, data_dir), tables.export_rows(spark, data_dir),
+                                  tables.legacy_export_rows(spark, data_dir), path)
+
+
+def conform_legacy_headers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each legacy export header maps onto the standard column names."""
+    from orderwell.sources.headers import header_report
+    return header_report(spark, tables.legacy_export_rows(spark, data_dir))
+
+
+def full_refresh(spark: SparkSession, data_dir: str, root: str | None = None,
+                 as_of: dt.date | None = None) -> DataFrame:
+    """Land all exports and rebuild every table; rows written per table."""
+    from orderwell.plans import pipelines
+    return pipelines.full_refresh(spark, tables.export_rows(spark, data_dir), load_rules(spark, data_dir),
+                                  _fresh_root(spark, "warehouse", root), as_of)
+
+
+def incremental_refresh(spark: SparkSession, data_dir: str, root: str | None = None,
+                        request_id: int | None = None, as_of: dt.date | None = None) -> DataFrame:
+    """Serve the load requests up to ``request_id`` (all by default), rebuild every table
+    over the landed rows and run the declared checks."""
+    from orderwell.plans import pipelines
+    requests = tables.export_files(spark, data_dir)
+    if request_id is not None:
+        cutoff = requests.filter(F.col("request_id") == request_id).select("requested_at", "request_id")
+        bound = cutoff.first()
+        if bound is None:
+            raise ValueError(f"no load request {request_id}")
+        requests = requests.filter((F.col("requested_at") < bound[0])
+                                   | ((F.col("requested_at") == bound[0]) & (F.col("request_id") <= bound[1])))
+    return pipelines.incremental_refresh(spark, requests, tables.export_rows(spark, data_dir),
+                                         tables.legacy_export_rows(spark, data_dir),
+                                         load_rules(spark, data_dir),
+                                         _fresh_root(spark, "warehouse", root), as_of)
+
+
+def run_checks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 30 declared checks over the tables a full refresh of the export rows publishes."""
+    from orderwell.plans import pipelines
+    return pipelines.refresh_and_check(spark, tables.export_rows(spark, data_dir),
+                                       load_rules(spark, data_dir), _fresh_root(spark, "warehouse", None))
+
+
+def check_freshness(spark: SparkSession, data_dir: str, now: dt.datetime | None = None) -> DataFrame:
+    """Age of the newest landed export against the 24 and 48 hour limits."""
+    from orderwell.plans import quality
+    return quality.check_freshness(tables.export_rows(spark, data_dir), now)
+
+
+# ------------------------------------------------------------------ profiling
+
+def _profiling():
+    from orderwell.plans import profiling
+    return profiling
+
+
+def top_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _profiling().top_values(tables.export_rows(spark, data_dir))
+
+
+def null_key_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _profiling().null_key_rows(tables.export_rows(spark, data_dir))
+
+
+def repeated_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _profiling().repeated_keys(tables.export_rows(spark, data_dir))
+
+
+def key_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _profiling().key_column_profile(tables.export_rows(spark, data_dir))
+
+
+def table_overview(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _profiling().table_overview(tables.export_rows(spark, data_dir))
+
+
+def describe_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _profiling().describe_columns(tables.export_rows(spark, data_dir))
+
+
+def missing_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _profiling().missing_report(tables.export_rows(spark, data_dir))
+
+
+def duplicate_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _profiling().duplicate_count(tables.export_rows(spark, data_dir))
+
+
+def coerce_date_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _profiling().coerce_date_columns(warehouse(spark, data_dir).bronze_orders)
+
+
+def iqr_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _profiling().iqr_outliers(tables.export_rows(spark, data_dir))
+
+
+def approx_column_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _profiling().approx_column_quartiles(tables.export_rows(spark, data_dir))
+
+
+def data_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _profiling().data_quality_report(tables.export_rows(spark, data_dir),
+                                           warehouse(spark, data_dir).silver_orders)

@@ -31,7 +31,7 @@ def count_distinct_by(df: DataFrame, keys: list[str], value: str, out: str,
     """Exact number of distinct non-NULL ``value`` per ``keys``, via a two-level
     aggregation (distinct pairs first, then a count), so each level combines map-side."""
     src = df if where is None else df.filter(where)
-    pairs = src.filter(F.col(value).isNotNull()).groupBy(*keys, value).agg()
+    pairs = src.filter(F.col(value).isNotNull()).select(*keys, value).distinct()
     return pairs.groupBy(*keys).agg(F.count(F.lit(1)).alias(out))
 
 

@@ -11,17 +11,36 @@ global position of each row is computed in a distributed way instead:
 4. count rows per partition (one small row per partition, collected) and shift each
    local number by the rows of all earlier partitions, joined as a broadcast whose
    size is the partition count, not the data size.
+
+Inputs whose size is checked to be small take one ordered window instead.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from orderwell.operators.materialize import materialize
 
 _PART, _LOCAL, _OFFSET, _TOTAL = "_rank_part", "_rank_local", "_rank_offset", "_rank_total"
 
+#: Inputs with at most this many rows (checked with a bounded count) are ranked by one
+#: ordered window in a single task; larger ones take the distributed path. Set the
+#: session option ``orderwell.rank.localLimit`` to change it (0 always distributes).
+LOCAL_RANK_LIMIT = 1_000_000
+
+
+def local_rank_limit(spark: SparkSession) -> int:
+    return int(spark.conf.get("orderwell.rank.localLimit", str(LOCAL_RANK_LIMIT)))
+
+
+def bounded_count(df: DataFrame, limit: int) -> int | None:
+    """Row count of ``df`` when it is at most ``limit``, else None."""
+    if limit <= 0:
+        return None
+    n = df.limit(limit + 1).count()
+    return n if n <= limit else None
+
 
 def with_global_rank(df: DataFrame, order: list[Column], out: str = "rank",
                      total: str | None = None, partitions: int | None = None,
@@ -32,6 +51,10 @@ def with_global_rank(df: DataFrame, order: list[Column], out: str = "rank",
     distinct but arbitrary positions. With ``total`` set, N is added as that column.
     """
     spark = df.sparkSession
+    small = bounded_count(df, local_rank_limit(spark))
+    if small is not None:
+        ranked = df.withColumn(out, F.row_number().over(Window.orderBy(*order)).cast("long"))
+        return ranked.withColumn(total, F.lit(small).cast("long")) if total else ranked
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     staged = (df.repartitionByRange(n, *order)
               .sortWithinPartitions(*order)
@@ -77,6 +100,10 @@ def ntile_from_rank(rank: Column | str, total: Column | str, buckets: int = 5) -
 def with_ntiles(df: DataFrame, specs: dict[str, list[Column]], buckets: int = 5,
                 label: str = "ntile") -> DataFrame:
     """Add one ``ntile(buckets)`` column per spec name, each over its own total order."""
+    small = bounded_count(df, local_rank_limit(df.sparkSession))
+    if small is not None:
+        return df.select("*", *[F.ntile(buckets).over(Window.orderBy(*order)).cast("int").alias(name)
+                                for name, order in specs.items()])
     out = df
     for name, order in specs.items():
         out = with_global_rank(out, order, out=f"_{name}_rank", total=f"_{name}_n",

@@ -52,6 +52,12 @@ class Warehouse:
             raise KeyError(name)
         return getattr(self, name)
 
+    def use(self, name: str, df: DataFrame) -> None:
+        """Let later layers read ``df`` (for example the written copy) for ``name``."""
+        if name not in TABLES:
+            raise KeyError(name)
+        self.__dict__[name] = df
+
     @cached_property
     def bronze_orders(self) -> DataFrame:
         return layers.bronze_orders(self.raw, self.run_ts)

@@ -24,7 +24,8 @@ RECOMMENDED_CONF = {
 
 
 def local_session(cores: int | str = "*", shuffle_partitions: int = 8,
-                  checkpoint_dir: str | None = None, app_name: str = "orderwell") -> SparkSession:
+                  checkpoint_dir: str | None = None, app_name: str = "orderwell",
+                  warehouse_dir: str | None = None) -> SparkSession:
     """A local session for development runs and tests.
 
     ``checkpoint_dir`` is applied only when the session does not already name one.
@@ -32,6 +33,8 @@ def local_session(cores: int | str = "*", shuffle_partitions: int = 8,
     builder = (SparkSession.builder.master(f"local[{cores}]").appName(app_name)
                .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
                .config("spark.driver.memory", "8g"))
+    if warehouse_dir:
+        builder = builder.config("spark.sql.warehouse.dir", warehouse_dir)
     for key, value in RECOMMENDED_CONF.items():
         builder = builder.config(key, value)
     spark = builder.getOrCreate()
