@@ -27,7 +27,7 @@ def cumulative_positions(counts: DataFrame, group: str, value: str, weight: str
     staged = (counts.repartitionByRange(n, *order)
               .withColumn("_part", F.spark_partition_id()))
     staged = materialize(staged, label)
-    in_part = Window.partitionBy("_part").orderBy(*order).rowsBetween(
+    in_part = Window.partitionBy("_part", group).orderBy(*order).rowsBetween(
         Window.unboundedPreceding, Window.currentRow)
     running = staged.withColumn("_run", F.sum(weight).over(in_part))
     # Totals per (partition, group): one small row per partition and group.

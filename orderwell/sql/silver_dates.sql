@@ -1,4 +1,4 @@
--- One calendar row per distinct day with an order.
+-- One calendar row per distinct day with an order (all columns but the load stamp).
 WITH days AS (
     SELECT DISTINCT CASE WHEN regexp_matches(ngay_dat_hang, '^\d{1,2}/\d{1,2}/\d{4}')
                          THEN CAST(strptime(split_part(ngay_dat_hang, ' ', 1), '%m/%d/%Y') AS DATE)
@@ -24,5 +24,6 @@ SELECT CAST(strftime(d, '%Y%m%d') AS INTEGER) AS date_key, d AS full_date,
        (month(d) * 100 + day(d)) IN (101, 430, 501, 902) AS is_vn_holiday,
        CAST(date_trunc('month', d) AS DATE) AS first_day_of_month,
        CAST(last_day(d) AS DATE) AS last_day_of_month,
-       CAST(date_trunc('week', d) AS DATE) AS first_day_of_week
+       CAST(date_trunc('week', d) AS DATE) AS first_day_of_week,
+       'shopee_seller_center' AS _source_system
 FROM days
