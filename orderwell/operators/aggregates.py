@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from orderwell.operators.ranking import with_global_rank
+from orderwell.operators.ranking import local_rank_limit, staged_with_size, with_global_rank
 
 
 def any_true(c: Column | str) -> Column:
@@ -43,6 +43,11 @@ def sequence_within(df: DataFrame, groups: list[str], order: list[Column], out:
     group's first rank (a map-side combined ``min``) is subtracted. One buyer holding a
     third of all orders is spread over many tasks instead of one.
     """
+    df, small = staged_with_size(df, label, local_rank_limit(df.sparkSession))
+    if small is not None:
+        # Small enough that any one group fits a task: number rows in a keyed window.
+        w = Window.partitionBy(*groups).orderBy(*order)
+        return df.withColumn(out, F.row_number().over(w).cast("int"))
     keyed = [F.col(g).asc_nulls_last() for g in groups]
     ranked = with_global_rank(df, [*keyed, *order], out="_seq_rank", label=label)
     firsts = ranked.groupBy(*groups).agg(F.min("_seq_rank").alias("_seq_first"))

@@ -57,6 +57,12 @@ def exact_percentiles(values: DataFrame, group: str, value: str, probs: list[flo
     order statistics as ``h = (n - 1) p``. ``values`` holds one row per observation."""
     counts = (values.filter(F.col(value).isNotNull())
               .groupBy(group, value).agg(F.count(F.lit(1)).alias("count")))
+    return percentiles_from_counts(counts, group, value, probs, label=label)
+
+
+def percentiles_from_counts(counts: DataFrame, group: str, value: str, probs: list[float],
+                            label: str = "percentiles") -> DataFrame:
+    """``exact_percentiles`` over rows ``(group, value, count)`` unique on (group, value)."""
     pos = cumulative_positions(counts, group, value, label=label)
     pos = materialize(pos, label + "-pos")
     sizes = pos.groupBy(group).agg(F.max("_pos_end").alias("n")).collect()
@@ -67,7 +73,7 @@ def exact_percentiles(values: DataFrame, group: str, value: str, probs: list[flo
             h = (n - 1) * p
             lo, hi = math.floor(h), math.ceil(h)
             wanted.append((row[group], float(p), lo + 1, hi + 1, float(h - lo), n))
-    spark = values.sparkSession
+    spark = counts.sparkSession
     want = spark.createDataFrame(
         wanted or [(None, 0.0, 0, 0, 0.0, 0)],
         f"{group} string, _p double, _k_lo long, _k_hi long, _frac double, n long")

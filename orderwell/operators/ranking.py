@@ -34,12 +34,15 @@ def local_rank_limit(spark: SparkSession) -> int:
     return int(spark.conf.get("orderwell.rank.localLimit", str(LOCAL_RANK_LIMIT)))
 
 
-def bounded_count(df: DataFrame, limit: int) -> int | None:
-    """Row count of ``df`` when it is at most ``limit``, else None."""
+def staged_with_size(df: DataFrame, label: str, limit: int) -> tuple[DataFrame, int | None]:
+    """Write ``df`` once and return the copy with its row count when that is at most
+    ``limit`` (None otherwise). The count comes from the written files' metadata, so the
+    input is computed once for both the size check and the ranking."""
+    staged = materialize(df, label + "-input")
     if limit <= 0:
-        return None
-    n = df.limit(limit + 1).count()
-    return n if n <= limit else None
+        return staged, None
+    n = staged.count()
+    return staged, (n if n <= limit else None)
 
 
 def with_global_rank(df: DataFrame, order: list[Column], out: str = "rank",
@@ -51,7 +54,7 @@ def with_global_rank(df: DataFrame, order: list[Column], out: str = "rank",
     distinct but arbitrary positions. With ``total`` set, N is added as that column.
     """
     spark = df.sparkSession
-    small = bounded_count(df, local_rank_limit(spark))
+    df, small = staged_with_size(df, label, local_rank_limit(spark))
     if small is not None:
         ranked = df.withColumn(out, F.row_number().over(Window.orderBy(*order)).cast("long"))
         return ranked.withColumn(total, F.lit(small).cast("long")) if total else ranked
@@ -100,7 +103,7 @@ def ntile_from_rank(rank: Column | str, total: Column | str, buckets: int = 5) -
 def with_ntiles(df: DataFrame, specs: dict[str, list[Column]], buckets: int = 5,
                 label: str = "ntile") -> DataFrame:
     """Add one ``ntile(buckets)`` column per spec name, each over its own total order."""
-    small = bounded_count(df, local_rank_limit(df.sparkSession))
+    df, small = staged_with_size(df, label, local_rank_limit(df.sparkSession))
     if small is not None:
         return df.select("*", *[F.ntile(buckets).over(Window.orderBy(*order)).cast("int").alias(name)
                                 for name, order in specs.items()])

@@ -5,6 +5,10 @@ Tables of one refresh are written to a folder of their own
 marker (``<root>/_published/run_id=<run_id>``) is written last. A failure in any step
 therefore leaves the previously published tables as they were. Each published table is
 read back from its files for the next layer, so every layer is computed once.
+
+Bronze is published as a view: it only renames and stamps the landing table, so it is
+recorded as a definition over the landing files instead of a second copy of the largest
+table.
 """
 
 from __future__ import annotations
@@ -16,11 +20,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderwell.functions.rules import RuleBook
-from orderwell.plans import quality
+from orderwell.plans import layers, quality
 from orderwell.plans.warehouse import TABLES, Warehouse
 from orderwell.sources import landing
 
 LANDING_TABLE = "raw_orders"
+MARKER_SCHEMA = "table_name string, path string, rows long, kind string, run_id string"
 
 
 def new_run_id() -> str:
@@ -44,26 +49,26 @@ class TableStore:
 
     def _markers(self) -> DataFrame | None:
         try:
-            return self.spark.read.schema(
-                "table_name string, path string, rows long, run_id string").json(self.marker_root)
+            return self.spark.read.schema(MARKER_SCHEMA).json(self.marker_root)
         except Exception:
             return None
 
-    def published(self) -> dict[str, tuple[str, int]]:
-        """Latest committed run: table name -> (path, rows). Markers hold one small row
-        per table and run."""
+    def published(self) -> dict[str, tuple[str, int, str]]:
+        """Latest committed run: table name -> (path, rows, kind). Markers hold one small
+        row per table and run."""
         markers = self._markers()
         if markers is None:
             return {}
         latest = markers.agg(F.max("run_id")).first()[0]
         if latest is None:
             return {}
-        return {r["table_name"]: (r["path"], r["rows"])
+        return {r["table_name"]: (r["path"], r["rows"], r["kind"])
                 for r in markers.filter(F.col("run_id") == latest).collect()}
 
     def read(self, table: str) -> DataFrame:
-        path, _ = self.published()[table]
-        return self.spark.read.parquet(path)
+        path, _, kind = self.published()[table]
+        data = self.spark.read.parquet(path)
+        return layers.bronze_orders(data) if kind == "view" else data
 
     def landing_path(self) -> str:
         """Where appends go: the landing table of the latest run, else a first one."""
@@ -75,22 +80,25 @@ class TableStore:
         df.write.mode("errorifexists").parquet(path)
         return self.spark.read.parquet(path)
 
-    def commit(self, run_id: str, entries: list[tuple[str, str, int]]) -> None:
-        rows = [(t, p, int(n), run_id) for t, p, n in entries]
-        (self.spark.createDataFrame(rows, "table_name string, path string, rows long, run_id string")
+    def commit(self, run_id: str, entries: list[tuple[str, str, int, str]]) -> None:
+        rows = [(t, p, int(n), k, run_id) for t, p, n, k in entries]
+        (self.spark.createDataFrame(rows, MARKER_SCHEMA)
          .coalesce(1).write.mode("errorifexists").json(f"{self.marker_root}/run_id={run_id}"))
 
 
-def _rebuild(store: TableStore, run_id: str, raw: DataFrame, rules: RuleBook,
+def _rebuild(store: TableStore, run_id: str, raw: DataFrame, landing_path: str, rules: RuleBook,
              as_of: dt.date | None, run_ts: dt.datetime | None) -> tuple[Warehouse, list]:
     """Build and write every table in order; later layers read the written files."""
     wh = Warehouse(raw, rules, as_of=as_of, run_ts=run_ts)
-    entries = []
+    raw_rows = raw.count()
+    entries = [(LANDING_TABLE, landing_path, raw_rows, "table"),
+               ("bronze_orders", landing_path, raw_rows, "view")]
     for name in TABLES:
-        built = wh.table(name)
-        written = store.write(run_id, name, built)
+        if name == "bronze_orders":
+            continue
+        written = store.write(run_id, name, wh.table(name))
         wh.use(name, written)
-        entries.append((name, store.run_path(run_id, name), written.count()))
+        entries.append((name, store.run_path(run_id, name), written.count(), "table"))
     return wh, entries
 
 
@@ -103,10 +111,9 @@ def full_refresh(spark: SparkSession, exports: DataFrame, rules: RuleBook, root:
     landing_path = f"{store.root}/landing/{run_id}"
     landing.full_load(exports, landing_path)
     raw = spark.read.parquet(landing_path)
-    _, entries = _rebuild(store, run_id, raw, rules, as_of, run_ts)
-    entries.insert(0, (LANDING_TABLE, landing_path, raw.count()))
+    _, entries = _rebuild(store, run_id, raw, landing_path, rules, as_of, run_ts)
     store.commit(run_id, entries)
-    return spark.createDataFrame([(t, int(n)) for t, _, n in entries], "table_name string, rows long")
+    return spark.createDataFrame([(t, int(n)) for t, _, n, _ in entries], "table_name string, rows long")
 
 
 def refresh_and_check(spark: SparkSession, exports: DataFrame, rules: RuleBook, root: str,
@@ -130,7 +137,6 @@ def incremental_refresh(spark: SparkSession, requests: DataFrame, current: DataF
     landing.serve_requests(requests, current, legacy, landing_path)
     run_id = new_run_id()
     raw = spark.read.parquet(landing_path)
-    wh, entries = _rebuild(store, run_id, raw, rules, as_of, run_ts)
-    entries.insert(0, (LANDING_TABLE, landing_path, raw.count()))
+    wh, entries = _rebuild(store, run_id, raw, landing_path, rules, as_of, run_ts)
     store.commit(run_id, entries)
     return quality.run_checks({name: wh.table(name) for name in TABLES})

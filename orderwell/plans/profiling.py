@@ -14,7 +14,7 @@ from pyspark.sql.types import StringType
 from orderwell.functions import casting
 from orderwell.functions.text import collapse_whitespace
 from orderwell.operators.materialize import materialize
-from orderwell.operators.quantiles import exact_percentiles
+from orderwell.operators.quantiles import percentiles_from_counts
 from orderwell.schema import EXPORT_HEADERS, LOAD_COLUMNS
 
 #: Text read as a number: optional sign, digits, optional fraction.
@@ -162,31 +162,44 @@ def top_values(df: DataFrame, columns: list[tuple[str, str, bool]] | None = None
             .select("column_name", F.col("rank").cast("int"), "value", F.col("count").cast("bigint")))
 
 
-def _numeric_flags(df: DataFrame, cols: list[str]) -> DataFrame:
-    """One pass: per string column its non-NULL count, non-numeric count and double
-    moments, as one row per column."""
-    def as_num(c: str) -> Column:
-        return _q(c).try_cast("double")
-    aggs = []
-    for i, c in enumerate(cols):
-        aggs += [F.count(_q(c)).alias(f"n{i}"),
-                 F.count_if(_q(c).isNotNull() & ~_q(c).rlike(NUMBER_TEXT)).alias(f"x{i}"),
-                 F.avg(as_num(c)).alias(f"a{i}"), F.stddev_samp(as_num(c)).alias(f"s{i}"),
-                 F.min(as_num(c)).alias(f"lo{i}"), F.max(as_num(c)).alias(f"hi{i}")]
-    wide = df.agg(*aggs)
-    rows = F.explode(F.array(*[
-        F.struct(F.lit(c).alias("column_name"), F.col(f"n{i}").alias("count"),
-                 F.col(f"x{i}").alias("non_numeric"), F.col(f"a{i}").alias("mean"),
-                 F.col(f"s{i}").alias("std"), F.col(f"lo{i}").alias("min"), F.col(f"hi{i}").alias("max"))
-        for i, c in enumerate(cols)]))
-    out = wide.select(rows.alias("r")).select("r.*")
-    return out.withColumn("is_numeric", (F.col("non_numeric") == 0) & (F.col("count") > 0))
-
-
-def _numeric_values(df: DataFrame, cols: list[str]) -> DataFrame:
-    """``(column_name, v)`` for every value of the given columns that reads as a number."""
-    return (_long_values(df, cols).filter(F.col("value").rlike(NUMBER_TEXT))
-            .select("column_name", F.col("value").cast("double").alias("v")))
+def value_counts(df: DataFrame, cols: list[str]) -> DataFrame:
+    """``(column_name, value, count)`` for every non-NULL value of the given columns, in
+    one pass: the exploded pairs are combined map-side before they are shuffled, so
+    repeated values (most amounts, statuses, names) cost one row per task."""
+    return (_long_values(df, cols).filter(F.col("value").isNotNull())
+            .groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("count")))
+
+
+def column_stats(counts: DataFrame) -> DataFrame:
+    """Per column from its value counts: non-NULL count, non-numeric count, distinct
+    count, most frequent value (lowest in byte order on ties) with its frequency, and
+    the mean, sample deviation, minimum and maximum of the values read as numbers."""
+    num = F.when(F.col("value").rlike(NUMBER_TEXT), F.col("value").cast("double"))
+    first = (counts.groupBy("column_name").agg(
+        F.sum("count").alias("count"),
+        F.sum(F.when(num.isNull(), F.col("count")).otherwise(0)).alias("non_numeric"),
+        F.count(F.lit(1)).alias("distinct"),
+        F.min(F.struct((-F.col("count")).alias("neg"), F.col("value").alias("value"))).alias("_top"),
+        F.sum(num * F.col("count")).alias("_sum"),
+        F.sum(F.when(num.isNotNull(), F.col("count"))).alias("_n"),
+        F.min(num).alias("min"), F.max(num).alias("max")))
+    first = first.withColumn("mean", F.col("_sum") / F.col("_n"))
+    spread = (counts.join(F.broadcast(first.select("column_name", "mean")), "column_name")
+              .groupBy("column_name")
+              .agg(F.sum(F.col("count") * (num - F.col("mean")) * (num - F.col("mean"))).alias("_ss")))
+    return (first.join(spread, "column_name", "left")
+            .select("column_name", "count", "non_numeric", "distinct",
+                    F.col("_top.value").alias("top"), (-F.col("_top.neg")).alias("freq"),
+                    "mean", F.when(F.col("_n") >= 2, F.sqrt(F.col("_ss") / (F.col("_n") - 1))).alias("std"),
+                    "min", "max",
+                    ((F.col("non_numeric") == 0) & (F.col("count") > 0)).alias("is_numeric")))
+
+
+def _numeric_counts(counts: DataFrame, numeric: list[str]) -> DataFrame:
+    """Value counts of the numeric columns re-keyed by the number, duplicates combined."""
+    return (counts.filter(F.col("column_name").isin(numeric))
+            .groupBy("column_name", F.col("value").cast("double").alias("v"))
+            .agg(F.sum("count").alias("count")))
 
 
 def describe_columns(df: DataFrame) -> DataFrame:
@@ -194,36 +207,23 @@ def describe_columns(df: DataFrame) -> DataFrame:
     number text (exact interpolated quartiles, sample deviation), else distinct count
     and the most frequent value (lowest in byte order on ties)."""
     cols = _string_columns(df)
-    flags = materialize(_numeric_flags(df, cols), "describe-flags")
-    numeric = [r["column_name"] for r in flags.filter("is_numeric").select("column_name").collect()]
-    text = [c for c in cols if c not in numeric]
-    quart = (exact_percentiles(_numeric_values(df, numeric), "column_name", "v", [0.25, 0.5, 0.75],
-                               label="describe-quartiles")
-             if numeric else None)
-    freq = None
-    if text:
-        counts = (_long_values(df, text).filter(F.col("value").isNotNull())
-                  .groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("c")))
-        top = F.min(F.struct((-F.col("c")).alias("neg"), F.col("value").alias("value")))
-        freq = (counts.groupBy("column_name")
-                .agg(F.count(F.lit(1)).alias("distinct"), top.alias("_top"))
-                .select("column_name", "distinct", F.col("_top.value").alias("top"),
-                        (-F.col("_top.neg")).alias("freq")))
-    out = flags
-    if quart is not None:
+    counts = materialize(value_counts(df, cols), "describe-counts")
+    stats = materialize(column_stats(counts), "describe-stats")
+    numeric = [r["column_name"] for r in stats.filter("is_numeric").select("column_name").collect()]
+    out = stats
+    if numeric:
+        quart = percentiles_from_counts(_numeric_counts(counts, numeric), "column_name", "v",
+                                        [0.25, 0.5, 0.75], label="describe-quartiles")
         out = out.join(F.broadcast(quart.select("column_name", "p25", "p50", "p75")), "column_name", "left")
     else:
         out = out.select("*", *[F.lit(None).cast("double").alias(p) for p in ("p25", "p50", "p75")])
-    if freq is not None:
-        out = out.join(freq, "column_name", "left")
-    else:
-        out = out.select("*", F.lit(None).cast("bigint").alias("distinct"),
-                         F.lit(None).cast("string").alias("top"), F.lit(None).cast("bigint").alias("freq"))
-    num = F.col("is_numeric")
-    order = F.create_map(*[x for i, c in enumerate(cols) for x in (F.lit(c), F.lit(i))])
-    return out.orderBy(order[F.col("column_name")]).select(
+    # Columns without any value never reach the counts; they are text with no values.
+    names = df.sparkSession.createDataFrame([(c, i) for i, c in enumerate(cols)], "column_name string, _pos int")
+    out = names.join(out, "column_name", "left").orderBy("_pos")
+    num = F.coalesce(F.col("is_numeric"), F.lit(False))
+    return out.select(
         "column_name", F.when(num, "numeric").otherwise("text").alias("kind"),
-        F.col("count").cast("bigint").alias("count"),
+        F.coalesce("count", F.lit(0)).cast("bigint").alias("count"),
         F.when(num, F.col("mean")).alias("mean"),
         F.when(num & (F.col("count") >= 2), F.col("std")).alias("std"),
         F.when(num, F.col("min")).alias("min"),
@@ -238,21 +238,22 @@ def iqr_outliers(df: DataFrame, k: float = 1.5) -> DataFrame:
     """Per numeric string column: limits ``k`` interquartile ranges beyond the exact
     quartiles, and how many values lie strictly below and above them. Removes nothing."""
     cols = _string_columns(df)
-    flags = _numeric_flags(df, cols)
-    numeric = [r["column_name"] for r in flags.filter("is_numeric").select("column_name").collect()]
+    counts = materialize(value_counts(df, cols), "iqr-counts")
+    stats = column_stats(counts)
+    numeric = [r["column_name"] for r in stats.filter("is_numeric").select("column_name").collect()]
     if not numeric:
         return df.sparkSession.createDataFrame(
             [], "column_name string, lower_limit double, upper_limit double, low_count bigint, high_count bigint")
-    values = _numeric_values(df, numeric)
-    q = exact_percentiles(values, "column_name", "v", [0.25, 0.75], label="iqr-quartiles")
+    values = materialize(_numeric_counts(counts, numeric), "iqr-values")
+    q = percentiles_from_counts(values, "column_name", "v", [0.25, 0.75], label="iqr-quartiles")
     limits = q.select("column_name",
                       (F.col("p25") - k * (F.col("p75") - F.col("p25"))).alias("lower_limit"),
                       (F.col("p75") + k * (F.col("p75") - F.col("p25"))).alias("upper_limit"))
     limits = materialize(limits, "iqr-limits")
     counted = (values.join(F.broadcast(limits), "column_name")
                .groupBy("column_name")
-               .agg(F.count_if(F.col("v") < F.col("lower_limit")).alias("low_count"),
-                    F.count_if(F.col("v") > F.col("upper_limit")).alias("high_count")))
+               .agg(F.sum(F.when(F.col("v") < F.col("lower_limit"), F.col("count")).otherwise(0)).alias("low_count"),
+                    F.sum(F.when(F.col("v") > F.col("upper_limit"), F.col("count")).otherwise(0)).alias("high_count")))
     return (limits.join(counted, "column_name", "left")
             .select("column_name", "lower_limit", "upper_limit",
                     F.coalesce("low_count", F.lit(0)).cast("bigint").alias("low_count"),

@@ -42,11 +42,16 @@ class Warehouse:
                  materialize_fact: bool = False):
         self.raw = raw
         self.rules = rules
-        self.as_of = as_of or default_as_of(raw)
+        self._as_of = as_of
         self.run_ts = run_ts
         self.materialize_lines = materialize_lines
         self.materialize_fact = materialize_fact
 
+    @cached_property
+    def as_of(self) -> dt.date:
+        """Run date for recency and relative flags (computed only when a table needs it)."""
+        return self._as_of or default_as_of(self.raw)
+
     def table(self, name: str) -> DataFrame:
         if name not in TABLES:
             raise KeyError(name)
