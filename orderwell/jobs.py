@@ -256,3 +256,8 @@ def approx_column_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:
 def data_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return _profiling().data_quality_report(tables.export_rows(spark, data_dir),
                                            warehouse(spark, data_dir).silver_orders)
+
+
+def prepare_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The renamed export rows de-duplicated, cleaned, typed and imputed for analysis."""
+    return _profiling().prepare_dataset(warehouse(spark, data_dir).bronze_orders)

@@ -321,3 +321,63 @@ def data_quality_report(df: DataFrame, lines: DataFrame | None = None) -> DataFr
                                F.coalesce("value", F.lit("<NULL>")).alias("value_text"), "count")
     return out.unionByName(section(tv, "name", "top_values"))
 
+
+
+def infer_numeric_columns(df: DataFrame) -> DataFrame:
+    """Read string columns whose every non-NULL value is number text as doubles (what a
+    type-inferring CSV reader does). One value-count pass decides the columns."""
+    cols = _string_columns(df)
+    if not cols:
+        return df
+    stats = column_stats(value_counts(df, cols))
+    numeric = {r["column_name"] for r in stats.filter("is_numeric").select("column_name").collect()}
+    return df.select(*[_q(c).cast("double").alias(c) if c in numeric else _q(c) for c in df.columns])
+
+
+def impute_missing(df: DataFrame, text_fill: str = "UNKNOWN") -> DataFrame:
+    """Fill NULLs: numeric columns with their exact median (integers widen to double),
+    text with ``text_fill``, dates and timestamps with the column minimum."""
+    from pyspark.sql.types import DateType, NumericType, TimestampNTZType, TimestampType
+
+    fields = df.schema.fields
+    numeric = [f.name for f in fields if isinstance(f.dataType, NumericType)]
+    dated = [f.name for f in fields if isinstance(f.dataType, (DateType, TimestampType, TimestampNTZType))]
+    fills = {}
+    if numeric:
+        counts = (F.explode(F.array(*[F.struct(F.lit(c).alias("column_name"), _q(c).cast("double").alias("v"))
+                                      for c in numeric])))
+        pairs = (df.select(counts.alias("p")).select("p.*").filter(F.col("v").isNotNull())
+                 .groupBy("column_name", "v").agg(F.count(F.lit(1)).alias("count")))
+        medians = percentiles_from_counts(pairs, "column_name", "v", [0.5], label="impute-medians").collect()
+        fills.update({r["column_name"]: r["p50"] for r in medians})
+    if dated:
+        mins = df.agg(*[F.min(_q(c)).alias(c) for c in dated]).first()
+        fills.update({c: mins[c] for c in dated})
+    out = []
+    for f in fields:
+        c = _q(f.name)
+        if f.name in numeric:
+            out.append(F.coalesce(c.cast("double"), F.lit(fills.get(f.name)).cast("double")).alias(f.name))
+        elif isinstance(f.dataType, StringType):
+            out.append(F.coalesce(c, F.lit(text_fill)).alias(f.name))
+        elif f.name in dated:
+            out.append(F.coalesce(c, F.lit(fills[f.name]).cast(f.dataType)).alias(f.name))
+        else:
+            out.append(c)
+    return df.select(*out)
+
+
+def prepare_dataset(df: DataFrame) -> DataFrame:
+    """Clean an export for analysis: drop exact duplicate rows, collapse whitespace in
+    text, read number columns as numbers, parse date-named columns, impute the gaps.
+    Rows that differ only in whitespace both survive (duplicates are dropped first)."""
+    deduped = drop_duplicate_rows(df)
+    text = {c for c in _string_columns(deduped)}
+    cleaned = deduped.select(*[collapse_whitespace(_q(c)).alias(c) if c in text else _q(c)
+                               for c in deduped.columns])
+    typed = infer_numeric_columns(cleaned)
+    dates = [c for c in typed.columns if ("date" in c or "timestamp" in c)
+             and isinstance(typed.schema[c].dataType, StringType)]
+    parsed = typed.select(*[casting.export_time(_q(c), strict=False).alias(c) if c in dates else _q(c)
+                            for c in typed.columns])
+    return impute_missing(parsed)

@@ -57,9 +57,13 @@ def checkpoint_root(spark: SparkSession, required: bool = True) -> str | None:
 
 
 def scratch_path(spark: SparkSession, label: str) -> str:
-    """A fresh folder below the checkpoint root for one materialized intermediate."""
-    root = checkpoint_root(spark).rstrip("/")
-    return f"{root}/orderwell/{label}-{uuid.uuid4().hex}"
+    """A fresh folder below the checkpoint root for one materialized intermediate.
+
+    Without ``spark.checkpoint.dir`` the session's warehouse directory (shared storage on
+    a cluster) is used instead.
+    """
+    root = checkpoint_root(spark, required=False) or (workspace_root(spark) + "/_scratch")
+    return f"{root.rstrip('/')}/orderwell/{label}-{uuid.uuid4().hex}"
 
 
 def workspace_root(spark: SparkSession) -> str:

@@ -106,3 +106,17 @@ def test_coerce_dates_never_fail(spark):
     assert str(r.order_date) == "2022-01-02 03:04:00" and str(r.expected_delivery_date) == "2022-01-02 03:04:00"
     assert r.ship_date is None and r.actual_delivery_date is None and r.order_completed_date is None
     assert str(r.payment_date) == "2022-01-02 03:04:05"
+
+
+def test_prepare_dataset(spark):
+    # Made-up rows: a duplicate, whitespace runs, a missing number, text and date.
+    df = spark.createDataFrame(
+        [("a  b", "1", "2022-01-02 03:04", "f", 1), ("a  b", "1", "2022-01-02 03:04", "f", 1),
+         (" a b ", None, None, "f", 2), (None, "4", "bad", "f", 3), ("c", "10", "1/3/2022 5:06", "f", 4)],
+        "note string, qty string, order_date string, source_file string, source_row long")
+    from orderwell.plans.profiling import prepare_dataset
+    rows = sorted(prepare_dataset(df.drop("source_row")).collect(), key=lambda r: (r.note, r.qty))
+    assert len(rows) == 4
+    assert [r.note for r in rows] == ["UNKNOWN", "a b", "a b", "c"]
+    assert sorted(r.qty for r in rows) == [1.0, 4.0, 4.0, 10.0]
+    assert min(r.order_date for r in rows).isoformat() == "2022-01-02T03:04:00"
