@@ -21,11 +21,43 @@ def load_rules(spark: SparkSession, data_dir: str) -> RuleBook:
     return RuleBook.from_dataframe(tables.rule_terms(spark, data_dir))
 
 
+#: Warehouses built in this process, per Spark application, input folder, run date and
+#: input-file fingerprint. Layers are written once below ``spark.checkpoint.dir`` and
+#: reused by every later job over the same files, as the refresh publishes tables once
+#: for all reports.
+_BUILT: dict[tuple, Warehouse] = {}
+
+
+def input_fingerprint(spark: SparkSession, data_dir: str) -> tuple:
+    """Paths, sizes and modification times of the export and rule files (listed by the
+    ``binaryFile`` source without reading their content)."""
+    listing = []
+    for name in (tables.EXPORT_ROWS, tables.RULE_TERMS):
+        files = (spark.read.format("binaryFile").load(tables.table_path(data_dir, name))
+                 .select("path", "length", "modificationTime").collect())
+        listing.extend(sorted((r["path"], r["length"], str(r["modificationTime"])) for r in files))
+    return tuple(listing)
+
+
 def warehouse(spark: SparkSession, data_dir: str, as_of: dt.date | None = None,
               **options) -> Warehouse:
-    """A warehouse over the current-layout export rows of ``data_dir``."""
-    return Warehouse(tables.export_rows(spark, data_dir), load_rules(spark, data_dir),
-                     as_of=as_of, **options)
+    """The warehouse over the current-layout export rows of ``data_dir``, shared by the
+    jobs of this Spark application while the input files are unchanged."""
+    key = (spark.sparkContext.applicationId, data_dir.rstrip("/"), as_of,
+           input_fingerprint(spark, data_dir))
+    built = _BUILT.get(key)
+    if built is None:
+        built = Warehouse(tables.export_rows(spark, data_dir), load_rules(spark, data_dir),
+                          as_of=as_of, materialize_lines=True, materialize_fact=True)
+        if len(_BUILT) > 16:
+            _BUILT.clear()
+        _BUILT[key] = built
+    return built
+
+
+def forget_warehouses() -> None:
+    """Drop the shared warehouses (their written layers stay in the checkpoint folder)."""
+    _BUILT.clear()
 
 
 # ------------------------------------------------------------------ warehouse tables
@@ -71,19 +103,19 @@ def dim_payment(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fact_orders(spark: SparkSession, data_dir: str, as_of: dt.date | None = None) -> DataFrame:
-    return warehouse(spark, data_dir, as_of, materialize_lines=True).fact_orders
+    return warehouse(spark, data_dir, as_of).fact_orders
 
 
 def daily_sales(spark: SparkSession, data_dir: str) -> DataFrame:
-    return warehouse(spark, data_dir, materialize_lines=True).daily_sales
+    return warehouse(spark, data_dir).daily_sales
 
 
 def customer_summary(spark: SparkSession, data_dir: str, as_of: dt.date | None = None) -> DataFrame:
-    return warehouse(spark, data_dir, as_of, materialize_lines=True).customer_summary
+    return warehouse(spark, data_dir, as_of).customer_summary
 
 
 def product_performance(spark: SparkSession, data_dir: str, as_of: dt.date | None = None) -> DataFrame:
-    return warehouse(spark, data_dir, as_of, materialize_lines=True).product_performance
+    return warehouse(spark, data_dir, as_of).product_performance
 
 
 # ------------------------------------------------------------------ reports
@@ -190,10 +222,12 @@ def incremental_refresh(spark: SparkSession, data_dir: str, root: str | None = N
 
 
 def run_checks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The 30 declared checks over the tables a full refresh of the export rows publishes."""
-    from orderwell.plans import pipelines
-    return pipelines.refresh_and_check(spark, tables.export_rows(spark, data_dir),
-                                       load_rules(spark, data_dir), _fresh_root(spark, "warehouse", None))
+    """The 30 declared checks over the warehouse tables built from the export rows (the
+    same tables a full refresh publishes)."""
+    from orderwell.plans import quality
+    from orderwell.plans.warehouse import TABLES
+    wh = warehouse(spark, data_dir)
+    return quality.run_checks({name: wh.table(name) for name in TABLES})
 
 
 def check_freshness(spark: SparkSession, data_dir: str, now: dt.datetime | None = None) -> DataFrame:

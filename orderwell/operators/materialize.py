@@ -2,11 +2,20 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
+from pyspark.sql import functions as F
 
 from orderwell.session import scratch_path
 
 
+def materialize_counted(df: DataFrame, label: str) -> tuple[DataFrame, int]:
+    """``materialize`` that also returns the row count, counted while writing."""
+    path = scratch_path(df.sparkSession, label)
+    rows = Observation(f"rows-{label}")
+    df.observe(rows, F.count(F.lit(1)).alias("n")).write.mode("errorifexists").parquet(path)
+    return df.sparkSession.read.parquet(path), int(rows.get["n"])
+
+
 def materialize(df: DataFrame, label: str) -> DataFrame:
     """Write ``df`` once below ``spark.checkpoint.dir`` and read it back.
 

@@ -20,7 +20,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from orderwell.operators.materialize import materialize
+from orderwell.operators.materialize import materialize, materialize_counted
 
 _PART, _LOCAL, _OFFSET, _TOTAL = "_rank_part", "_rank_local", "_rank_offset", "_rank_total"
 
@@ -38,11 +38,8 @@ def staged_with_size(df: DataFrame, label: str, limit: int) -> tuple[DataFrame,
     """Write ``df`` once and return the copy with its row count when that is at most
     ``limit`` (None otherwise). The count comes from the written files' metadata, so the
     input is computed once for both the size check and the ranking."""
-    staged = materialize(df, label + "-input")
-    if limit <= 0:
-        return staged, None
-    n = staged.count()
-    return staged, (n if n <= limit else None)
+    staged, n = materialize_counted(df, label + "-input")
+    return staged, (n if 0 < limit and n <= limit else None)
 
 
 def with_global_rank(df: DataFrame, order: list[Column], out: str = "rank",

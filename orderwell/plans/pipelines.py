@@ -16,7 +16,7 @@ from __future__ import annotations
 import datetime as dt
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from orderwell.functions.rules import RuleBook
@@ -75,10 +75,13 @@ class TableStore:
         current = self.published().get(LANDING_TABLE)
         return current[0] if current else f"{self.root}/landing/initial"
 
-    def write(self, run_id: str, table: str, df: DataFrame) -> DataFrame:
+    def write(self, run_id: str, table: str, df: DataFrame) -> tuple[DataFrame, int]:
+        """Write one table of a run; returns the written copy and its row count, counted
+        while writing."""
         path = self.run_path(run_id, table)
-        df.write.mode("errorifexists").parquet(path)
-        return self.spark.read.parquet(path)
+        rows = Observation(f"rows-{table}")
+        df.observe(rows, F.count(F.lit(1)).alias("n")).write.mode("errorifexists").parquet(path)
+        return self.spark.read.parquet(path), int(rows.get["n"])
 
     def commit(self, run_id: str, entries: list[tuple[str, str, int, str]]) -> None:
         rows = [(t, p, int(n), k, run_id) for t, p, n, k in entries]
@@ -96,9 +99,9 @@ def _rebuild(store: TableStore, run_id: str, raw: DataFrame, landing_path: str,
     for name in TABLES:
         if name == "bronze_orders":
             continue
-        written = store.write(run_id, name, wh.table(name))
+        written, rows = store.write(run_id, name, wh.table(name))
         wh.use(name, written)
-        entries.append((name, store.run_path(run_id, name), written.count(), "table"))
+        entries.append((name, store.run_path(run_id, name), rows, "table"))
     return wh, entries
 
 

@@ -72,6 +72,11 @@ class Warehouse:
         lines = layers.silver_orders(self.bronze_orders, self.rules, self.run_ts)
         return materialize(lines, "silver-orders") if self.materialize_lines else lines
 
+    def _reused(self, df: DataFrame, label: str) -> DataFrame:
+        """Write a table read by several later steps once, when layers are materialized.
+        (Ranked tables need no copy: they already read a written input.)"""
+        return materialize(df, label) if self.materialize_fact else df
+
     @cached_property
     def silver_customers(self) -> DataFrame:
         return layers.silver_customers(self.bronze_orders, self.rules, self.run_ts)
@@ -95,7 +100,7 @@ class Warehouse:
 
     @cached_property
     def dim_date(self) -> DataFrame:
-        return gold.dim_date(self.silver_dates, self.as_of, self.run_ts)
+        return self._reused(gold.dim_date(self.silver_dates, self.as_of, self.run_ts), "dim-date")
 
     @cached_property
     def dim_shipping(self) -> DataFrame:

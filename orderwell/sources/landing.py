@@ -33,17 +33,25 @@ def align_to_landing(rows: DataFrame) -> DataFrame:
                          for c in LANDING_COLUMNS])
 
 
+def spread_for_write(df: DataFrame) -> DataFrame:
+    """Round-robin the rows over the cluster's cores when the input arrives in fewer
+    splits than that (for example one large single-row-group file), so the write runs
+    in parallel; inputs already split at least that finely are written as they are."""
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
+
+
 def full_load(rows: DataFrame, landing_path: str) -> DataFrame:
     """Replace the landing table with ``rows`` as given (no trimming, casting or
     de-duplication) and report the rows landed per file load, read back from the table."""
-    align_to_landing(rows).write.mode("overwrite").parquet(landing_path)
+    spread_for_write(align_to_landing(rows)).write.mode("overwrite").parquet(landing_path)
     return rows_per_load(rows.sparkSession.read.parquet(landing_path))
 
 
 def append_load(rows: DataFrame, landing_path: str) -> None:
     """Append rows to the landing table. Appending is not idempotent: the same file
     appended twice is landed twice."""
-    align_to_landing(rows).write.mode("append").parquet(landing_path)
+    spread_for_write(align_to_landing(rows)).write.mode("append").parquet(landing_path)
 
 
 _MATCH_SCHEMA = "request_id long, file_name string, layout string, loaded_at timestamp"
