@@ -3,6 +3,7 @@
 SELECT
     ma_don_hang AS order_id,
     trim(ten_san_pham, ' ') AS product_name,
+    ten_san_pham AS raw_product_name,
     CASE WHEN regexp_matches(ngay_dat_hang, '^\d{1,2}/\d{1,2}/\d{4}')
          THEN strptime(ngay_dat_hang, '%m/%d/%Y %H:%M')
          ELSE CAST(ngay_dat_hang AS TIMESTAMP) END AS order_date,
