@@ -196,3 +196,19 @@ def approx_daily_distinct(lines: DataFrame, lg_config_k: int = 14) -> DataFrame:
     return per_day.select("order_date",
                           F.hll_sketch_estimate("_b").cast("bigint").alias("approx_buyers"),
                           F.hll_sketch_estimate("_p").cast("bigint").alias("approx_products"))
+
+
+#: Report order of the marts: newest day, biggest spender, biggest seller first.
+MART_ORDER = {"daily_sales": "order_date", "customer_summary": "total_spent",
+              "product_performance": "total_revenue"}
+
+
+def sorted_report(df: DataFrame, by: str) -> DataFrame:
+    """Rows ordered by ``by`` descending with NULLs first (a range-partitioned sort)."""
+    return df.orderBy(F.col(by).desc_nulls_first())
+
+
+def preview(landed: DataFrame, n: int = 5) -> DataFrame:
+    """The first ``n`` landed rows in load order (file name, then row in the file); the
+    limit is the feature, and Spark keeps only the top ``n`` per task before merging."""
+    return landed.orderBy("source_file", "source_row").limit(n)

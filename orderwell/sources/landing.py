@@ -116,3 +116,31 @@ def serve_requests(requests: DataFrame, current: DataFrame, legacy: DataFrame,
                 .agg(F.count(F.lit(1)).alias("rows")))
     return (matches.join(per_load, ["file_name", "loaded_at"], "left")
             .select("request_id", "file_name", F.coalesce("rows", F.lit(0)).cast("bigint").alias("rows_appended")))
+
+
+def with_source_file(df: DataFrame) -> DataFrame:
+    """Tag rows of a file-based DataFrame with the base name of the file they came from."""
+    return df.withColumn("source_file", F.col("_metadata.file_name"))
+
+
+def union_exports(frames: list[DataFrame]) -> DataFrame:
+    """Bag union aligned by column name; a column absent from a frame is NULL there."""
+    if not frames:
+        raise ValueError("no exports to union")
+    out = frames[0]
+    for frame in frames[1:]:
+        out = out.unionByName(frame, allowMissingColumns=True)
+    return out
+
+
+def incremental_load(source: DataFrame, file_name: str, landing_path: str) -> int:
+    """Append the rows of one named export file (``source_file`` equal to ``file_name``,
+    compared exactly) to the landing table; a file with no rows appends nothing and
+    returns 0. Loading the same file twice lands it twice."""
+    from pyspark.sql import Observation
+
+    rows = Observation(f"append-{file_name}")
+    selected = source.filter(F.col("source_file") == F.lit(file_name))
+    spread_for_write(align_to_landing(selected)).observe(rows, F.count(F.lit(1)).alias("n")) \
+        .write.mode("append").parquet(landing_path)
+    return int(rows.get["n"] or 0)

@@ -106,3 +106,27 @@ def test_incremental_refresh_equals_full_refresh(spark, sf_small):
     for table in ["silver_orders", "dim_customer", "fact_orders", "daily_sales", "product_performance"]:
         keep = [c for c in inc.read(table).columns if not c.endswith("loaded_at")]
         assert _bag(inc.read(table).select(keep)) == _bag(full.read(table).select(keep)), table
+
+
+def test_single_file_load_and_union(spark, sf_small):
+    rows = tables.export_rows(spark, sf_small)
+    name = rows.select("source_file").first()[0]
+    path = _fresh(spark, "one-file")
+    n = landing.incremental_load(rows, name, path)
+    assert n == rows.filter(F.col("source_file") == name).count()
+    assert landing.incremental_load(rows, "no such file.xlsx", path) == 0
+    assert landing.incremental_load(rows, name, path) == n
+    assert spark.read.parquet(path).count() == 2 * n
+    a = spark.createDataFrame([("1", "x")], "a string, b string")
+    b = spark.createDataFrame([("2",)], "a string")
+    assert sorted(tuple(r) for r in landing.union_exports([a, b]).collect()) == [("1", "x"), ("2", None)]
+
+
+def test_preview_and_sorted_report(spark, sf_small):
+    from orderwell.plans import reports
+    rows = tables.export_rows(spark, sf_small)
+    first = reports.preview(rows, 3).collect()
+    want = sorted(rows.select("source_file", "source_row").collect())[:3]
+    assert [(r.source_file, r.source_row) for r in first] == [tuple(w) for w in want]
+    df = spark.createDataFrame([(1,), (None,), (3,)], "v int")
+    assert [r.v for r in reports.sorted_report(df, "v").collect()] == [None, 3, 1]
