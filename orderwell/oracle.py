@@ -1,4 +1,5 @@
-"""Reference SQL for DuckDB that states what some queries return, used to test them.
+"""Expected-result SQL for DuckDB: statements that state what some queries return, used
+to test them.
 
 Each ``sql/<name>.sql`` file is written over views named after the landed tables
 (``export_rows``, ``rule_terms`` ...). Files may read ``silver_lines``, the shared
@@ -17,7 +18,7 @@ def _text(name: str) -> str:
     return (SQL_DIR / f"{name}.sql").read_text(encoding="utf-8")
 
 
-def reference_sql() -> dict[str, str]:
+def expected_sql() -> dict[str, str]:
     """Query name -> one self-contained DuckDB statement."""
     out = {}
     for path in sorted(SQL_DIR.glob("*.sql")):

@@ -1,4 +1,4 @@
-"""Queries with reference SQL give the same rows as DuckDB over the same tables."""
+"""Queries with expected-result SQL give the same rows as DuckDB over the same tables."""
 
 from __future__ import annotations
 
@@ -6,7 +6,7 @@ import duckdb
 import pytest
 
 from orderwell import jobs
-from orderwell.oracle import reference_sql
+from orderwell.oracle import expected_sql
 from tests.conftest import rows_of
 
 TABLES = ["export_rows", "legacy_export_rows", "export_files", "rule_terms"]
@@ -21,13 +21,13 @@ def duck_rows(data_dir: str, sql: str):
     return cols, [dict(zip(cols, r)) for r in cur.fetchall()]
 
 
-@pytest.mark.parametrize("name", sorted(reference_sql()))
+@pytest.mark.parametrize("name", sorted(expected_sql()))
 @pytest.mark.parametrize("which", ["sf_small", "odd_dir"])
-def test_query_matches_reference_sql(spark, request, name, which):
+def test_query_matches_expected_sql(spark, request, name, which):
     data_dir = request.getfixturevalue(which)
-    cols, expected = duck_rows(data_dir, reference_sql()[name])
+    cols, expected = duck_rows(data_dir, expected_sql()[name])
     got = getattr(jobs, name)(spark, data_dir)
-    # The reference states every column except load stamps, which depend on the run.
+    # The statement gives every column except load stamps, which depend on the run.
     assert [c for c in got.columns if c in cols] == cols
     assert all(c.endswith("_loaded_at") for c in got.columns if c not in cols)
     assert rows_of(got.collect(), cols) == rows_of(expected, cols)
