@@ -13,7 +13,7 @@ from pyspark.sql.types import StringType
 
 from orderwell.functions import casting
 from orderwell.functions.text import collapse_whitespace
-from orderwell.operators.materialize import materialize
+from orderwell.operators.materialize import materialize, spread_small_input
 from orderwell.operators.quantiles import percentiles_from_counts
 from orderwell.schema import EXPORT_HEADERS, LOAD_COLUMNS
 
@@ -166,7 +166,7 @@ def value_counts(df: DataFrame, cols: list[str]) -> DataFrame:
     """``(column_name, value, count)`` for every non-NULL value of the given columns, in
     one pass: the exploded pairs are combined map-side before they are shuffled, so
     repeated values (most amounts, statuses, names) cost one row per task."""
-    return (_long_values(df, cols).filter(F.col("value").isNotNull())
+    return (_long_values(spread_small_input(df), cols).filter(F.col("value").isNotNull())
             .groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("count")))
 
 
@@ -260,12 +260,12 @@ def iqr_outliers(df: DataFrame, k: float = 1.5) -> DataFrame:
                     F.coalesce("high_count", F.lit(0)).cast("bigint").alias("high_count")))
 
 
-def approx_column_quartiles(df: DataFrame, accuracy: int = 10_000) -> DataFrame:
+def approx_column_quartiles(df: DataFrame, accuracy: int = 1_000) -> DataFrame:
     """Approximate quartiles of every numeric string column in one pass over the data.
 
     ``percentile_approx`` with ``accuracy`` A returns column values whose rank is within
-    n / A of the exact rank (1/A = 0.01% of n by default). Columns are numeric when every
-    non-NULL value is number text; counts are exact.
+    n / A of the exact rank (1/A = 0.1% of n by default, ten times inside a 1% bound).
+    Columns are numeric when every non-NULL value is number text; counts are exact.
     """
     cols = _string_columns(df)
     aggs = []
@@ -274,7 +274,7 @@ def approx_column_quartiles(df: DataFrame, accuracy: int = 10_000) -> DataFrame:
         aggs += [F.count(_q(c)).alias(f"n{i}"),
                  F.count_if(_q(c).isNotNull() & ~_q(c).rlike(NUMBER_TEXT)).alias(f"x{i}"),
                  F.percentile_approx(num, [0.25, 0.5, 0.75], accuracy).alias(f"q{i}")]
-    wide = df.agg(*aggs)
+    wide = spread_small_input(df).agg(*aggs)
     rows = F.explode(F.array(*[
         F.struct(F.lit(c).alias("column_name"), F.col(f"n{i}").alias("count"),
                  F.col(f"x{i}").alias("x"), F.col(f"q{i}").alias("q"))

@@ -37,8 +37,8 @@ def spread_for_write(df: DataFrame) -> DataFrame:
     """Round-robin the rows over the cluster's cores when the input arrives in fewer
     splits than that (for example one large single-row-group file), so the write runs
     in parallel; inputs already split at least that finely are written as they are."""
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
+    from orderwell.operators.materialize import spread_small_input
+    return spread_small_input(df)
 
 
 def full_load(rows: DataFrame, landing_path: str) -> DataFrame:
