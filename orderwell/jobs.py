@@ -295,3 +295,8 @@ def data_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def prepare_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
     """The renamed export rows de-duplicated, cleaned, typed and imputed for analysis."""
     return _profiling().prepare_dataset(warehouse(spark, data_dir).bronze_orders)
+
+
+def customer_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Buyers by first-order month with their 30, 60 and 90 day repeat rates."""
+    return reports.customer_cohorts(fact_orders(spark, data_dir))

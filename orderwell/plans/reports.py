@@ -212,3 +212,21 @@ def preview(landed: DataFrame, n: int = 5) -> DataFrame:
     """The first ``n`` landed rows in load order (file name, then row in the file); the
     limit is the feature, and Spark keeps only the top ``n`` per task before merging."""
     return landed.orderBy("source_file", "source_row").limit(n)
+
+
+def customer_cohorts(fact: DataFrame, windows: tuple[int, ...] = (30, 60, 90)) -> DataFrame:
+    """Buyers grouped by the month of their first order, with how many placed a second
+    order within each number of days of the first (per-buyer order sequence of the fact;
+    buyers whose first order has no time are left out)."""
+    firsts = (fact.filter(F.col("customer_order_seq").isin(1, 2))
+              .groupBy("buyer_username")
+              .agg(F.min(F.when(F.col("customer_order_seq") == 1, F.col("order_date"))).alias("first"),
+                   F.min(F.when(F.col("customer_order_seq") == 2, F.col("order_date"))).alias("second"))
+              .filter(F.col("first").isNotNull()))
+    gap = F.datediff(F.to_date("second"), F.to_date("first"))
+    per_cohort = (firsts.groupBy(F.trunc(F.to_date("first"), "month").alias("cohort_month"))
+                  .agg(F.count(F.lit(1)).alias("customers"),
+                       *[F.count_if(gap <= d).alias(f"repeat_{d}d") for d in windows]))
+    return per_cohort.select(
+        "cohort_month", "customers", *[F.col(f"repeat_{d}d").cast("bigint") for d in windows],
+        *[measures.count_pct(f"repeat_{d}d", "customers").alias(f"repeat_{d}d_pct") for d in windows])

@@ -64,3 +64,24 @@ def test_category_share_ranks_and_shares(fact):
 def test_fact_keeps_silver_grain(fact, lines):
     assert fact.count() == lines.count()
     assert fact.filter("customer_id is null").count() == 0
+
+
+def test_customer_cohorts_brute_force(fact):
+    pdf = fact.select("buyer_username", "order_id", "order_date").toPandas()
+    orders = (pdf.groupby(["buyer_username", "order_id"]).order_date.min().reset_index()
+              .sort_values(["buyer_username", "order_date", "order_id"], na_position="last"))
+    want = {}
+    for _, g in orders.groupby("buyer_username"):
+        first = g.order_date.iloc[0]
+        if first is None or first != first:
+            continue
+        second = g.order_date.iloc[1] if len(g) > 1 else None
+        month = first.date().replace(day=1)
+        gap = (second.date() - first.date()).days if second is not None and second == second else None
+        c = want.setdefault(month, [0, 0, 0, 0])
+        c[0] += 1
+        for i, d in enumerate((30, 60, 90)):
+            c[i + 1] += int(gap is not None and gap <= d)
+    got = {r.cohort_month: [r.customers, r.repeat_30d, r.repeat_60d, r.repeat_90d]
+           for r in reports.customer_cohorts(fact).collect()}
+    assert got == want
