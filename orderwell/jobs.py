@@ -204,21 +204,26 @@ def full_refresh(spark: SparkSession, data_dir: str, root: str | None = None,
 
 def incremental_refresh(spark: SparkSession, data_dir: str, root: str | None = None,
                         request_id: int | None = None, as_of: dt.date | None = None) -> DataFrame:
-    """Serve the load requests up to ``request_id`` (all by default), rebuild every table
-    over the landed rows and run the declared checks."""
+    """Append a requested export file, rebuild every table over the landed rows and run
+    the declared checks.
+
+    On an existing ``root`` only request ``request_id`` is appended (matched against the
+    whole request log). On a new root the landing table starts empty, so every request
+    up to ``request_id`` (all requests by default) is served first.
+    """
     from orderwell.plans import pipelines
     requests = tables.export_files(spark, data_dir)
     if request_id is not None:
-        cutoff = requests.filter(F.col("request_id") == request_id).select("requested_at", "request_id")
-        bound = cutoff.first()
+        bound = requests.filter(F.col("request_id") == request_id).select("requested_at", "request_id").first()
         if bound is None:
             raise ValueError(f"no load request {request_id}")
         requests = requests.filter((F.col("requested_at") < bound[0])
                                    | ((F.col("requested_at") == bound[0]) & (F.col("request_id") <= bound[1])))
+    only = request_id if root is not None and pipelines.TableStore(spark, root).published() else None
     return pipelines.incremental_refresh(spark, requests, tables.export_rows(spark, data_dir),
                                          tables.legacy_export_rows(spark, data_dir),
                                          load_rules(spark, data_dir),
-                                         _fresh_root(spark, "warehouse", root), as_of)
+                                         _fresh_root(spark, "warehouse", root), as_of, only_request=only)
 
 
 def run_checks(spark: SparkSession, data_dir: str) -> DataFrame:

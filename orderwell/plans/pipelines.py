@@ -129,15 +129,18 @@ def refresh_and_check(spark: SparkSession, exports: DataFrame, rules: RuleBook,
 
 def incremental_refresh(spark: SparkSession, requests: DataFrame, current: DataFrame,
                         legacy: DataFrame, rules: RuleBook, root: str,
-                        as_of: dt.date | None = None, run_ts: dt.datetime | None = None) -> DataFrame:
+                        as_of: dt.date | None = None, run_ts: dt.datetime | None = None,
+                        only_request: int | None = None) -> DataFrame:
     """Append the requested export files to the landing table, rebuild every table over
-    all landed rows, publish them, then run the declared checks on them.
+    all landed rows, publish them, then run the declared checks on them. With
+    ``only_request``, only that request's file is appended (matched against the whole
+    request log).
 
     Raises when the load or any build step fails; a missing file appends nothing.
     """
     store = TableStore(spark, root)
     landing_path = store.landing_path()
-    landing.serve_requests(requests, current, legacy, landing_path)
+    landing.serve_requests(requests, current, legacy, landing_path, only_request)
     run_id = new_run_id()
     raw = spark.read.parquet(landing_path)
     wh, entries = _rebuild(store, run_id, raw, landing_path, rules, as_of, run_ts)

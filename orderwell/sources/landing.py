@@ -103,12 +103,19 @@ def served_rows(matches: DataFrame, current: DataFrame, legacy: DataFrame) -> Da
 
 
 def serve_requests(requests: DataFrame, current: DataFrame, legacy: DataFrame,
-                   landing_path: str) -> DataFrame:
+                   landing_path: str, only_request: int | None = None) -> DataFrame:
     """Serve load requests in order, appending each served file's rows to the landing
     table (one append for the whole batch: the table is a bag of rows, so appending the
     served loads together gives the same table as appending them one by one). Returns
-    one row per request with the rows it appended (0 when the file never arrived)."""
+    one row per request with the rows it appended (0 when the file never arrived).
+
+    With ``only_request``, requests are still matched in order over the whole log (so a
+    load taken by an earlier request is not taken again), but only that request's file
+    is appended and reported.
+    """
     matches = match_requests(requests, current, legacy)
+    if only_request is not None:
+        matches = matches.filter(F.col("request_id") == only_request)
     matches = materialize(matches, "load-requests")
     append_load(served_rows(matches, current, legacy), landing_path)
     per_load = (current.select("source_file", "loaded_at").unionByName(legacy.select("source_file", "loaded_at"))

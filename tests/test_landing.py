@@ -130,3 +130,16 @@ def test_preview_and_sorted_report(spark, sf_small):
     assert [(r.source_file, r.source_row) for r in first] == [tuple(w) for w in want]
     df = spark.createDataFrame([(1,), (None,), (3,)], "v int")
     assert [r.v for r in reports.sorted_report(df, "v").collect()] == [None, 3, 1]
+
+
+def test_request_by_request_equals_catch_up(spark, sf_small):
+    requests = [r.request_id for r in tables.export_files(spark, sf_small)
+                .orderBy("requested_at", "request_id").limit(3).collect()]
+    step_root, once_root = _fresh(spark, "steps"), _fresh(spark, "once")
+    for rid in requests:
+        jobs.incremental_refresh(spark, sf_small, root=step_root, request_id=rid, as_of=dt.date(2025, 1, 1))
+    jobs.incremental_refresh(spark, sf_small, root=once_root, request_id=requests[-1], as_of=dt.date(2025, 1, 1))
+    steps, once = pipelines.TableStore(spark, step_root), pipelines.TableStore(spark, once_root)
+    assert _bag(steps.read("raw_orders")) == _bag(once.read("raw_orders"))
+    keep = [c for c in steps.read("daily_sales").columns if not c.endswith("loaded_at")]
+    assert _bag(steps.read("daily_sales").select(keep)) == _bag(once.read("daily_sales").select(keep))
