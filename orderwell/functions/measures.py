@@ -58,7 +58,3 @@ def discount_pct(list_price: Column | str, sale_price: Column | str) -> Column:
     return (F.when(lp > 0, F.round((F.lit(1) - sp / lp) * F.lit(100), 2))
             .otherwise(F.lit(0))).cast(MONEY)
 
-
-def round_half_up_double(x: Column | str, places: int = 2) -> Column:
-    """Half-up rounding of a double through decimal, as money."""
-    return F.round(_col(x).cast("decimal(38,10)"), places).cast(MONEY)

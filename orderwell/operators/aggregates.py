@@ -26,15 +26,6 @@ def mean_double(c: Column | str) -> Column:
     return (F.sum(c) / F.count(c)).cast("double")
 
 
-def count_distinct_by(df: DataFrame, keys: list[str], value: str, out: str,
-                      where: Column | None = None) -> DataFrame:
-    """Exact number of distinct non-NULL ``value`` per ``keys``, via a two-level
-    aggregation (distinct pairs first, then a count), so each level combines map-side."""
-    src = df if where is None else df.filter(where)
-    pairs = src.filter(F.col(value).isNotNull()).select(*keys, value).distinct()
-    return pairs.groupBy(*keys).agg(F.count(F.lit(1)).alias(out))
-
-
 def sequence_within(df: DataFrame, groups: list[str], order: list[Column], out: str,
                     label: str = "sequence") -> DataFrame:
     """``row_number()`` within each group, computed without sending a group to one task.

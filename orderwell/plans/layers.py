@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from orderwell.functions import calendar, casting, keys
 from orderwell.functions.rules import RuleBook
 from orderwell.functions.text import blank_to_null, is_blank, strip_spaces
-from orderwell.operators.dedupe import first_per_key, latest_first
+from orderwell.operators.dedupe import first_per_key, latest_first, latest_per_key
 from orderwell.operators.ranking import dense_ids
 from orderwell.schema import (DISCOUNT_PARTS, EXPORT_COLUMNS, MONEY, MONEY_COLUMNS,
                               SILVER_ORDER_COLUMNS, SOURCE_SYSTEM, TIME_COLUMNS)
@@ -50,8 +50,8 @@ def silver_orders(bronze: DataFrame, rules: RuleBook, run_ts: dt.datetime | None
     quantity to 1. ``strict`` casts fail the job on malformed text; ``strict=False``
     turns it into NULL (and then the default).
     """
-    latest = first_per_key(bronze.filter(F.col("order_id").isNotNull()),
-                           ["order_id", "product_name"], latest_first(), row_num="_row_num")
+    latest = latest_per_key(bronze.filter(F.col("order_id").isNotNull()),
+                            ["order_id", "product_name"], row_num="_row_num")
     c = F.col
     out: dict[str, Column] = {
         "order_id": c("order_id"),

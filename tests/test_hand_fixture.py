@@ -7,7 +7,6 @@ The rows are made up for this test. File ``a`` is landed before ``b``; the run d
 from __future__ import annotations
 
 import datetime as dt
-import os
 from decimal import Decimal
 
 import pytest

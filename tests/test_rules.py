@@ -51,3 +51,23 @@ def test_segments_and_lifecycle(spark):
     df = spark.createDataFrame([(n,) for n in [0, 1, 2, 3, 4, 10, 11]], "n long")
     assert [r.l for r in df.select(customer_lifecycle("n").alias("l")).collect()] == [
         "Prospect", "New", "Returning", "Returning", "Regular", "Regular", "VIP"]
+
+
+def test_not_null_and_unique_checks(spark):
+    from orderwell.plans import quality
+    df = spark.createDataFrame([(1, "a"), (2, None), (2, "b"), (None, "c"), (None, "d")], "id int, name string")
+    assert quality.check_not_null(df, "id").count() == 2
+    assert [(r.unique_field, r.n_records) for r in quality.check_unique(df, "id").collect()] == [(2, 2)]
+    report = {(r.check_name, r.column_name): r.failures for r in quality.run_checks(
+        {"t": df}, [("t", "not_null", "id"), ("t", "unique", "id"), ("t", "unique", "name")]).collect()}
+    assert report == {("not_null", "id"): 2, ("unique", "id"): 1, ("unique", "name"): 0}
+
+
+def test_freshness_bands(spark):
+    import datetime as dt
+    from orderwell.plans import quality
+    df = spark.createDataFrame([(dt.datetime(2024, 1, 1, 0, 0),), (dt.datetime(2024, 1, 2, 0, 0),)], "loaded_at timestamp")
+    status = [quality.check_freshness(df, dt.datetime(2024, 1, 2) + dt.timedelta(hours=h)).first()
+              for h in (24, 30, 48, 49)]
+    assert [s.status for s in status] == ["pass", "warn", "warn", "error"]
+    assert status[1].age_hours == 30.0
