@@ -8,9 +8,11 @@ definition of cleaned order lines in ``sql/silver_lines.sql``.
 
 from __future__ import annotations
 
+import re
 from pathlib import Path
 
 SQL_DIR = Path(__file__).with_name("sql")
+#: Definitions that other statements read but that are not queries themselves.
 SHARED = {"silver_lines"}
 
 
@@ -20,15 +22,20 @@ def _text(name: str) -> str:
 
 def expected_sql() -> dict[str, str]:
     """Query name -> one self-contained DuckDB statement."""
+    names = sorted(p.stem for p in SQL_DIR.glob("*.sql"))
     out = {}
-    for path in sorted(SQL_DIR.glob("*.sql")):
-        name = path.stem
+    for name in names:
         if name in SHARED:
             continue
         body = _text(name)
-        uses = [s for s in sorted(SHARED) if s in body]
+        # Statements may read shared definitions or other statements by name.
+        uses = [n for n in names if n != name and re.search(rf"\b{n}\b", _strip_comments(body))]
         if uses:
-            ctes = ", ".join(f"{s} AS ({_text(s)})" for s in uses)
+            ctes = ", ".join(f"{n} AS ({_text(n)})" for n in uses)
             body = f"WITH {ctes} SELECT * FROM ({body}) AS q"
         out[name] = body
     return out
+
+
+def _strip_comments(sql: str) -> str:
+    return "\n".join(line.split("--", 1)[0] for line in sql.splitlines())
