@@ -12,7 +12,26 @@ SELECT
     coalesce(nullif(trim(nguoi_mua, ' '), ''),
              'phone_' || nullif(trim(so_dien_thoai, ' '), ''),
              'guest_' || ma_don_hang) AS buyer_username,
-    trim(trang_thai_don_hang, ' ') AS order_status
+    trim(trang_thai_don_hang, ' ') AS order_status,
+    coalesce(CAST(tong_gia_ban_san_pham AS DECIMAL(18, 2)), 0) AS total_product_price,
+    CASE WHEN regexp_matches(thoi_gian_giao_hang, '^\d{1,2}/\d{1,2}/\d{4}')
+         THEN strptime(thoi_gian_giao_hang, '%m/%d/%Y %H:%M')
+         ELSE CAST(thoi_gian_giao_hang AS TIMESTAMP) END AS actual_delivery_date,
+    coalesce(CAST(tong_so_tien_nguoi_mua_thanh_toan AS DECIMAL(18, 2)), 0)
+      - coalesce(CAST(phi_co_dinh AS DECIMAL(18, 2)), 0)
+      - coalesce(CAST(phi_dich_vu AS DECIMAL(18, 2)), 0)
+      - coalesce(CAST(phi_thanh_toan AS DECIMAL(18, 2)), 0) AS net_revenue,
+    coalesce(CAST(tong_so_tien_duoc_nguoi_ban_tro_gia AS DECIMAL(18, 2)), 0)
+      + coalesce(CAST(giam_gia_tu_combo_shopee AS DECIMAL(18, 2)), 0)
+      + coalesce(CAST(giam_gia_tu_combo_cua_shop AS DECIMAL(18, 2)), 0)
+      + coalesce(CAST(so_tien_duoc_giam_khi_thanh_toan_bang_the_ghi_no AS DECIMAL(18, 2)), 0)
+      + coalesce(CAST(trade_in_discount AS DECIMAL(18, 2)), 0)
+      + coalesce(CAST(hoan_xu AS DECIMAL(18, 2)), 0) AS total_discount,
+    coalesce(CAST(phi_van_chuyen_ma_nguoi_mua_tra AS DECIMAL(18, 2)), 0) AS shipping_fee_paid,
+    coalesce(CAST(phi_co_dinh AS DECIMAL(18, 2)), 0) AS fixed_fee,
+    coalesce(CAST(phi_dich_vu AS DECIMAL(18, 2)), 0) AS service_fee,
+    coalesce(CAST(phi_thanh_toan AS DECIMAL(18, 2)), 0) AS payment_fee,
+    coalesce(trim(trang_thai_tra_hang_hoan_tien, ' ') <> '', false) AS is_returned
 FROM (
     SELECT *, row_number() OVER (PARTITION BY ma_don_hang, ten_san_pham
                                  ORDER BY loaded_at DESC, source_file DESC, source_row ASC) AS rn
