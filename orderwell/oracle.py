@@ -13,7 +13,7 @@ from pathlib import Path
 
 SQL_DIR = Path(__file__).with_name("sql")
 #: Definitions that other statements read but that are not queries themselves.
-SHARED = {"silver_lines"}
+SHARED = {"silver_lines", "fact_lines"}
 
 
 def _text(name: str) -> str:
@@ -23,18 +23,33 @@ def _text(name: str) -> str:
 def expected_sql() -> dict[str, str]:
     """Query name -> one self-contained DuckDB statement."""
     names = sorted(p.stem for p in SQL_DIR.glob("*.sql"))
-    out = {}
-    for name in names:
-        if name in SHARED:
-            continue
-        body = _text(name)
-        # Statements may read shared definitions or other statements by name.
-        uses = [n for n in names if n != name and re.search(rf"\b{n}\b", _strip_comments(body))]
-        if uses:
-            ctes = ", ".join(f"{n} AS ({_text(n)})" for n in uses)
-            body = f"WITH {ctes} SELECT * FROM ({body}) AS q"
-        out[name] = body
-    return out
+    return {name: _compose(name, names) for name in names if name not in SHARED}
+
+
+def _references(name: str, names: list[str]) -> list[str]:
+    body = _strip_comments(_text(name))
+    return [n for n in names if n != name and re.search(rf"\b{n}\b", body)]
+
+
+def _compose(name: str, names: list[str]) -> str:
+    """The statement with every definition it reads, directly or not, as a CTE placed
+    after the definitions it depends on."""
+    order: list[str] = []
+
+    def visit(n: str) -> None:
+        for dep in _references(n, names):
+            if dep not in order:
+                visit(dep)
+        if n not in order:
+            order.append(n)
+
+    visit(name)
+    deps = order[:-1]
+    body = _text(name)
+    if not deps:
+        return body
+    ctes = ", ".join(f"{n} AS ({_text(n)})" for n in deps)
+    return f"WITH {ctes} SELECT * FROM ({body}) AS q"
 
 
 def _strip_comments(sql: str) -> str:

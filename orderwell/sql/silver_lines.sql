@@ -31,7 +31,11 @@ SELECT
     coalesce(CAST(phi_co_dinh AS DECIMAL(18, 2)), 0) AS fixed_fee,
     coalesce(CAST(phi_dich_vu AS DECIMAL(18, 2)), 0) AS service_fee,
     coalesce(CAST(phi_thanh_toan AS DECIMAL(18, 2)), 0) AS payment_fee,
-    coalesce(trim(trang_thai_tra_hang_hoan_tien, ' ') <> '', false) AS is_returned
+    coalesce(trim(trang_thai_tra_hang_hoan_tien, ' ') <> '', false) AS is_returned,
+    coalesce(CAST(gia_goc AS DECIMAL(18, 2)), 0) AS original_price,
+    coalesce(CAST(gia_uu_dai AS DECIMAL(18, 2)), 0) AS discount_price,
+    trim(don_vi_van_chuyen, ' ') AS shipping_carrier,
+    trim(phuong_thuc_thanh_toan, ' ') AS payment_method
 FROM (
     SELECT *, row_number() OVER (PARTITION BY ma_don_hang, ten_san_pham
                                  ORDER BY loaded_at DESC, source_file DESC, source_row ASC) AS rn
