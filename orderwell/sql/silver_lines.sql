@@ -35,7 +35,10 @@ SELECT
     coalesce(CAST(gia_goc AS DECIMAL(18, 2)), 0) AS original_price,
     coalesce(CAST(gia_uu_dai AS DECIMAL(18, 2)), 0) AS discount_price,
     trim(don_vi_van_chuyen, ' ') AS shipping_carrier,
-    trim(phuong_thuc_thanh_toan, ' ') AS payment_method
+    trim(phuong_thuc_thanh_toan, ' ') AS payment_method,
+    CASE WHEN regexp_matches(ngay_giao_hang_du_kien, '^\d{1,2}/\d{1,2}/\d{4}')
+         THEN strptime(ngay_giao_hang_du_kien, '%m/%d/%Y %H:%M')
+         ELSE CAST(ngay_giao_hang_du_kien AS TIMESTAMP) END AS expected_delivery_date
 FROM (
     SELECT *, row_number() OVER (PARTITION BY ma_don_hang, ten_san_pham
                                  ORDER BY loaded_at DESC, source_file DESC, source_row ASC) AS rn
