@@ -18,6 +18,7 @@ from orderwell.sources import tables
 
 
 def load_rules(spark: SparkSession, data_dir: str) -> RuleBook:
+    """The classification rule book of ``data_dir``."""
     return RuleBook.from_dataframe(tables.rule_terms(spark, data_dir))
 
 
@@ -39,8 +40,7 @@ def input_fingerprint(spark: SparkSession, data_dir: str) -> tuple:
     return tuple(listing)
 
 
-def warehouse(spark: SparkSession, data_dir: str, as_of: dt.date | None = None,
-              **options) -> Warehouse:
+def warehouse(spark: SparkSession, data_dir: str, as_of: dt.date | None = None) -> Warehouse:
     """The warehouse over the current-layout export rows of ``data_dir``, shared by the
     jobs of this Spark application while the input files are unchanged."""
     key = (spark.sparkContext.applicationId, data_dir.rstrip("/"), as_of,
