@@ -11,7 +11,9 @@ import uuid
 
 from pyspark.sql import SparkSession
 
-#: Settings every job relies on: ANSI casts, UTC session clock, adaptive execution.
+#: Settings every job relies on: ANSI casts, UTC session clock, adaptive execution, and
+#: a disk-backed state store for the streaming daily GMV, whose per-order state grows
+#: with the number of orders ever seen (the default store keeps it on the JVM heap).
 RECOMMENDED_CONF = {
     "spark.sql.ansi.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
@@ -20,6 +22,9 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
 
