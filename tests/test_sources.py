@@ -83,8 +83,8 @@ def test_jdbc_publish_replace_and_append(spark):
     url = f"jdbc:derby:memory:t{uuid.uuid4().hex[:10]};create=true"
     props = {"driver": "org.apache.derby.jdbc.EmbeddedDriver"}
     df = spark.createDataFrame([(1, "a"), (2, "b")], "id int, name string")
-    database.publish_jdbc(df, url, "T1", "overwrite", props)
-    database.publish_jdbc(df, url, "T1", "append", props)
-    assert database.read_jdbc(spark, url, "T1", props).count() == 4
-    database.publish_jdbc(df, url, "T1", "overwrite", props)
-    assert sorted(tuple(r) for r in database.read_jdbc(spark, url, "T1", props).collect()) == [(1, "a"), (2, "b")]
+    database.publish_jdbc(df, url, "published_rows", "overwrite", props)
+    database.publish_jdbc(df, url, "published_rows", "append", props)
+    assert database.read_jdbc(spark, url, "published_rows", props).count() == 4
+    database.publish_jdbc(df, url, "published_rows", "overwrite", props)
+    assert sorted(tuple(r) for r in database.read_jdbc(spark, url, "published_rows", props).collect()) == [(1, "a"), (2, "b")]
