@@ -120,3 +120,24 @@ def test_prepare_dataset(spark):
     assert [r.note for r in rows] == ["UNKNOWN", "a b", "a b", "c"]
     assert sorted(r.qty for r in rows) == [1.0, 4.0, 4.0, 10.0]
     assert min(r.order_date for r in rows).isoformat() == "2022-01-02T03:04:00"
+
+
+def test_data_quality_report_sections(spark, odd_dir, rows, frame):
+    from orderwell import jobs
+
+    report = jobs.data_quality_report(spark, odd_dir).collect()
+    by = {}
+    for r in report:
+        by.setdefault(r["section"], {})[(r["name"], r["metric"])] = r["value"]
+    assert set(by) == {"shape", "key_columns", "gmv", "top_values"}
+    assert by["shape"] == {("table", "rows"): str(len(frame)), ("table", "columns"): str(len(frame.columns))}
+    profile = profiling.key_column_profile(rows).collect()
+    assert by["key_columns"] == {(p["column_name"], m): str(p[m])
+                                 for p in profile for m in p.asDict() if m != "column_name"}
+    (gmv,) = jobs.gmv_summary(spark, odd_dir).collect()
+    assert by["gmv"] == {("orders", m): (None if gmv[m] is None else str(gmv[m])) for m in gmv.asDict()}
+    top = profiling.top_values(rows).collect()
+    assert by["top_values"] == {
+        (f"{t['column_name']}:{t['rank']}", m): v
+        for t in top
+        for m, v in (("value_text", "<NULL>" if t["value"] is None else t["value"]), ("count", str(t["count"])))}
