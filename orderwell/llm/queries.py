@@ -15,7 +15,9 @@ from orderwell.llm.decontaminate import find_benchmark_passages
 from orderwell.llm.language import identify_languages, learn_profiles
 from orderwell.llm.line_dedup import drop_common_lines
 from orderwell.llm.mixing import mix_sources
+from orderwell.llm.near_dedup import near_duplicates
 from orderwell.llm.token_files import read_token_files, write_token_files
+from orderwell.llm.substring_dedup import remove_repeats
 from orderwell.llm.url_filter import judge_urls
 from orderwell.operators.ranking import with_global_rank
 from orderwell.session import scratch_path
@@ -58,6 +60,12 @@ def token_checksums(spark: SparkSession, data_dir: str, tokenizer: str | None =
     return read_token_files(spark, path).select("doc_id", "start", "n_tokens", F.crc32("tokens").alias("ids_crc32"))
 
 
+def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group of near copies, and whether it is the one to keep."""
+    found = near_duplicates(table(spark, data_dir, "documents"), percent=85)
+    return found.withColumn("kept", F.col("doc_id") == F.col("component_id"))
+
+
 def source_weights(spark: SparkSession, docs: DataFrame) -> DataFrame:
     """Weights 3, 1, 2, repeating, for the sources in code point order, NULL last."""
     ranked = with_global_rank(docs.select("source").distinct(), [F.col("source").asc_nulls_last()], "place")
@@ -73,6 +81,12 @@ def mixed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return mixed.select("doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"))
 
 
+def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of each document without passages of 50 words that an earlier one has."""
+    kept = remove_repeats(table(spark, data_dir, "documents"), window=50)
+    return kept.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
+
+
 def predicted_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's language, learned from the three quarters that aren't held out."""
     docs = table(spark, data_dir, "documents").select("doc_id", "text", "lang")
