@@ -165,7 +165,8 @@ def near_duplicates(docs: DataFrame, percent: int = 80, shingle_words: int = 5,
             linked = first != np.arange(len(first))
             yield pa.record_batch([pa.array(ids[linked]), pa.array(ids[first[linked]])], ["a", "b"])
 
-    wanted = lists.groupBy("doc_id").agg(F.collect_list("list").alias("lists"))
+    # Both sides grow with the corpus, so the join is one that holds at any size.
+    wanted = lists.groupBy("doc_id").agg(F.collect_list("list").alias("lists")).hint("merge")
     links = (docs.join(wanted, "doc_id").select("doc_id", "text", "lists")
              .mapInArrow(sets, "doc_id long, shingles binary, lists array<string>")
              .select("doc_id", "shingles", F.explode("lists").alias("list"))
