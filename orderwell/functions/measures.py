@@ -12,16 +12,18 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def count_pct(n: Column | str, d: Column | str) -> Column:
-    """Percentage of two counts, exact: round(100 n / d, 2) half up; 0 unless d > 0."""
-    n, d = _col(n).cast("decimal(20,0)"), _col(d).cast("decimal(20,0)")
-    return F.when(d > 0, F.round(n * F.lit(100) / d, 2)).otherwise(F.lit(0)).cast(MONEY)
+def rate_pct(part: Column | str, whole: Column | str) -> Column:
+    """100 x part / whole with 2 places, halves away from zero; 0 unless whole is positive.
 
-
-def amount_pct(n: Column | str, d: Column | str) -> Column:
-    """Percentage of two money amounts: round(100 n / d, 2) half up; 0 unless d > 0."""
-    n, d = _col(n).cast("decimal(28,2)"), _col(d).cast("decimal(28,2)")
-    return F.when(d > 0, F.round(n * F.lit(100) / d, 2)).otherwise(F.lit(0)).cast(MONEY)
+    Both are counts or amounts of up to 2 places. The quotient is taken in whole
+    hundredths and remainders, so it is rounded once and never through a longer fraction.
+    """
+    n = F.abs(_col(part).cast("decimal(22,2)") * 100).cast("decimal(24,0)") * F.lit(20000)
+    d = F.nullif((_col(whole).cast("decimal(22,2)") * 100).cast("decimal(24,0)"), F.lit(0))
+    doubled = n.cast("decimal(30,0)") + d
+    hundredths = ((doubled - doubled % (d * 2)) / (d * 2)).cast("decimal(20,0)")
+    signed = F.when(_col(part) < 0, -hundredths).otherwise(hundredths)
+    return F.when(d > 0, signed / 100).otherwise(F.lit(0)).cast(MONEY)
 
 
 def net_revenue(total_paid="total_paid", fixed_fee="fixed_fee", service_fee="service_fee",
@@ -53,8 +55,5 @@ def delivery_status(expected="expected_delivery_date", delivered="actual_deliver
 
 
 def discount_pct(list_price: Column | str, sale_price: Column | str) -> Column:
-    """round(100 x (1 - sale / list), 2) half up; 0 unless the list price is positive."""
-    lp, sp = _col(list_price), _col(sale_price)
-    return (F.when(lp > 0, F.round((F.lit(1) - sp / lp) * F.lit(100), 2))
-            .otherwise(F.lit(0))).cast(MONEY)
-
+    """100 x (1 - sale / list), rounded once to 2 places; 0 unless the list price is positive."""
+    return rate_pct(_col(list_price) - _col(sale_price), list_price)

@@ -22,42 +22,11 @@ def load_rules(spark: SparkSession, data_dir: str) -> RuleBook:
     return RuleBook.from_dataframe(tables.rule_terms(spark, data_dir))
 
 
-#: Warehouses built in this process, per Spark application, input folder, run date and
-#: input-file fingerprint. Layers are written once below ``spark.checkpoint.dir`` and
-#: reused by every later job over the same files, as the refresh publishes tables once
-#: for all reports.
-_BUILT: dict[tuple, Warehouse] = {}
-
-
-def input_fingerprint(spark: SparkSession, data_dir: str) -> tuple:
-    """Paths, sizes and modification times of the export and rule files (listed by the
-    ``binaryFile`` source without reading their content)."""
-    listing = []
-    for name in (tables.EXPORT_ROWS, tables.RULE_TERMS):
-        files = (spark.read.format("binaryFile").load(tables.table_path(data_dir, name))
-                 .select("path", "length", "modificationTime").collect())
-        listing.extend(sorted((r["path"], r["length"], str(r["modificationTime"])) for r in files))
-    return tuple(listing)
-
-
 def warehouse(spark: SparkSession, data_dir: str, as_of: dt.date | None = None) -> Warehouse:
-    """The warehouse over the current-layout export rows of ``data_dir``, shared by the
-    jobs of this Spark application while the input files are unchanged."""
-    key = (spark.sparkContext.applicationId, data_dir.rstrip("/"), as_of,
-           input_fingerprint(spark, data_dir))
-    built = _BUILT.get(key)
-    if built is None:
-        built = Warehouse(tables.export_rows(spark, data_dir), load_rules(spark, data_dir),
-                          as_of=as_of, materialize_lines=True, materialize_fact=True)
-        if len(_BUILT) > 16:
-            _BUILT.clear()
-        _BUILT[key] = built
-    return built
-
-
-def forget_warehouses() -> None:
-    """Drop the shared warehouses (their written layers stay in the checkpoint folder)."""
-    _BUILT.clear()
+    """The warehouse over the current-layout export rows of ``data_dir``. Its lines and fact
+    are written once below the checkpoint folder, for all tables that are taken from it."""
+    return Warehouse(tables.export_rows(spark, data_dir), load_rules(spark, data_dir),
+                     as_of=as_of, materialize_lines=True, materialize_fact=True)
 
 
 # ------------------------------------------------------------------ warehouse tables
@@ -198,8 +167,9 @@ def full_refresh(spark: SparkSession, data_dir: str, root: str | None = None,
                  as_of: dt.date | None = None) -> DataFrame:
     """Land all exports and rebuild every table; rows written per table."""
     from orderwell.plans import pipelines
+    covered = tables.export_files(spark, data_dir).filter("layout = 'current'")
     return pipelines.full_refresh(spark, tables.export_rows(spark, data_dir), load_rules(spark, data_dir),
-                                  _fresh_root(spark, "warehouse", root), as_of)
+                                  _fresh_root(spark, "warehouse", root), as_of, requests=covered)
 
 
 def incremental_refresh(spark: SparkSession, data_dir: str, root: str | None = None,
@@ -208,8 +178,8 @@ def incremental_refresh(spark: SparkSession, data_dir: str, root: str | None = N
     the declared checks.
 
     On an existing ``root`` only request ``request_id`` is appended (matched against the
-    whole request log). On a new root the landing table starts empty, so every request
-    up to ``request_id`` (all requests by default) is served first.
+    whole request log), again if it was before; without one, every request that no
+    earlier run has served. On a new root every request up to ``request_id`` is served.
     """
     from orderwell.plans import pipelines
     requests = tables.export_files(spark, data_dir)

@@ -27,12 +27,3 @@ def materialize(df: DataFrame, label: str) -> DataFrame:
     path = scratch_path(df.sparkSession, label)
     df.write.mode("errorifexists").parquet(path)
     return df.sparkSession.read.parquet(path)
-
-
-def spread_small_input(df: DataFrame) -> DataFrame:
-    """Round-robin the rows over the cluster's cores when ``df`` arrives in fewer splits
-    than there are cores (for example one large single-row-group file), so heavy
-    per-row work that follows runs in parallel. Inputs split at least that finely are
-    returned unchanged, with no extra shuffle."""
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df

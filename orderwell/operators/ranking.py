@@ -1,45 +1,26 @@
 """Exact global ranks, dense ids and ``ntile`` buckets without a single-partition window.
 
-A window with an ``ORDER BY`` but no ``PARTITION BY`` moves every row into one task. At
-warehouse scale (hundreds of millions of customers) that task is the whole job, so the
-global position of each row is computed in a distributed way instead:
+A window with an ``ORDER BY`` but no ``PARTITION BY`` moves every row into one task. The
+global position of each row is computed in a distributed way instead, at any size:
 
 1. range-partition on the full, tie-broken sort key (ties and hot values are split
    across partitions because the key is total),
 2. sort inside each partition and number the rows locally,
-3. materialize, because range bounds are sampled and could change on recomputation,
+3. write the rows once, because range bounds are sampled and could change on recomputation,
 4. count rows per partition (one small row per partition, collected) and shift each
-   local number by the rows of all earlier partitions, joined as a broadcast whose
-   size is the partition count, not the data size.
-
-Inputs whose size is checked to be small take one ordered window instead.
+   local number by the rows of all earlier partitions, which the plan holds as an array.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
-from pyspark.sql import functions as F
-
-from orderwell.operators.materialize import materialize, materialize_counted
-
-_PART, _LOCAL, _OFFSET, _TOTAL = "_rank_part", "_rank_local", "_rank_offset", "_rank_total"
-
-#: Inputs with at most this many rows (checked with a bounded count) are ranked by one
-#: ordered window in a single task; larger ones take the distributed path. Set the
-#: session option ``orderwell.rank.localLimit`` to change it (0 always distributes).
-LOCAL_RANK_LIMIT = 1_000_000
+from itertools import accumulate
 
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-def local_rank_limit(spark: SparkSession) -> int:
-    return int(spark.conf.get("orderwell.rank.localLimit", str(LOCAL_RANK_LIMIT)))
-
+from orderwell.operators.materialize import materialize
 
-def staged_with_size(df: DataFrame, label: str, limit: int) -> tuple[DataFrame, int | None]:
-    """Write ``df`` once and return the copy with its row count when that is at most
-    ``limit`` (None otherwise). The count comes from the written files' metadata, so the
-    input is computed once for both the size check and the ranking."""
-    staged, n = materialize_counted(df, label + "-input")
-    return staged, (n if 0 < limit and n <= limit else None)
+_PART, _LOCAL = "_rank_part", "_rank_local"
 
 
 def with_global_rank(df: DataFrame, order: list[Column], out: str = "rank",
@@ -50,31 +31,17 @@ def with_global_rank(df: DataFrame, order: list[Column], out: str = "rank",
     ``order`` must be total (end it with a unique key); rows that compare equal get
     distinct but arbitrary positions. With ``total`` set, N is added as that column.
     """
-    spark = df.sparkSession
-    df, small = staged_with_size(df, label, local_rank_limit(spark))
-    if small is not None:
-        ranked = df.withColumn(out, F.row_number().over(Window.orderBy(*order)).cast("long"))
-        return ranked.withColumn(total, F.lit(small).cast("long")) if total else ranked
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    staged = (df.repartitionByRange(n, *order)
-              .sortWithinPartitions(*order)
-              .withColumn(_PART, F.spark_partition_id())
-              .withColumn(_LOCAL, F.monotonically_increasing_id()
-                          - F.shiftleft(F.col(_PART).cast("long"), 33)))
-    staged = materialize(staged, label)
-    # One small row per partition: the rows before each partition give its offset.
-    sizes = sorted((r[0], r[1]) for r in staged.groupBy(_PART).count().collect())
-    offsets, seen = [], 0
-    for part, size in sizes:
-        offsets.append((part, seen))
-        seen += size
-    offset_df = spark.createDataFrame(offsets or [(0, 0)], f"{_PART} int, {_OFFSET} long")
-    ranked = staged.join(F.broadcast(offset_df), _PART, "inner")
-    ranked = ranked.withColumn(_TOTAL, F.lit(seen).cast("long"))
-    ranked = ranked.withColumn(out, (F.col(_OFFSET) + F.col(_LOCAL) + 1).cast("long"))
-    if total:
-        ranked = ranked.withColumn(total, F.col(_TOTAL).cast("long"))
-    return ranked.drop(_PART, _LOCAL, _OFFSET, _TOTAL)
+    n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    staged = materialize(df.repartitionByRange(n, *order)
+                         .sortWithinPartitions(*order)
+                         .withColumn(_PART, F.spark_partition_id())
+                         .withColumn(_LOCAL, F.monotonically_increasing_id()
+                                     - F.shiftleft(F.col(_PART).cast("long"), 33)), label)
+    sizes = dict(tuple(r) for r in staged.groupBy(_PART).count().collect())
+    *before, rows = accumulate((sizes.get(p, 0) for p in range(n)), initial=0)
+    offset = F.element_at(F.lit(before), F.col(_PART) + 1)
+    ranked = staged.withColumn(out, (offset + F.col(_LOCAL) + 1).cast("long")).drop(_PART, _LOCAL)
+    return ranked.withColumn(total, F.lit(rows).cast("long")) if total else ranked
 
 
 def dense_ids(df: DataFrame, order: list[Column], out: str, label: str = "ids") -> DataFrame:
@@ -97,17 +64,16 @@ def ntile_from_rank(rank: Column | str, total: Column | str, buckets: int = 5) -
             .otherwise(r + F.floor((k - big - 1) / F.greatest(q, F.lit(1))) + 1)).cast("int")
 
 
-def with_ntiles(df: DataFrame, specs: dict[str, list[Column]], buckets: int = 5,
-                label: str = "ntile") -> DataFrame:
-    """Add one ``ntile(buckets)`` column per spec name, each over its own total order."""
-    df, small = staged_with_size(df, label, local_rank_limit(df.sparkSession))
-    if small is not None:
-        return df.select("*", *[F.ntile(buckets).over(Window.orderBy(*order)).cast("int").alias(name)
-                                for name, order in specs.items()])
-    out = df
+def with_ntiles(df: DataFrame, specs: dict[str, list[Column]], key: str, measures: list[str],
+                buckets: int = 5, label: str = "ntile") -> DataFrame:
+    """Add one ``ntile(buckets)`` column per spec name, each over its own total order.
+
+    ``key`` is unique and never NULL. Only it and the ``measures`` that the orders use are
+    ranked and written; the other columns are joined to the finished scores once.
+    """
+    df = materialize(df, f"{label}-input")
+    scores = df.select(key, *measures)
     for name, order in specs.items():
-        out = with_global_rank(out, order, out=f"_{name}_rank", total=f"_{name}_n",
-                               label=f"{label}-{name}")
-        out = (out.withColumn(name, ntile_from_rank(f"_{name}_rank", f"_{name}_n", buckets))
-               .drop(f"_{name}_rank", f"_{name}_n"))
-    return out
+        scores = (with_global_rank(scores, order, out="_rank", total="_n", label=f"{label}-{name}")
+                  .withColumn(name, ntile_from_rank("_rank", "_n", buckets)).drop("_rank", "_n"))
+    return df.join(scores.select(key, *specs), key)

@@ -98,6 +98,7 @@ def dim_customer(customers: DataFrame, lines: DataFrame, rules: RuleBook, as_of:
     )
     scored = with_ntiles(joined, rfm_columns("days_since_last_order", "total_orders",
                                              "total_spent", "buyer_username"),
+                         "buyer_username", ["days_since_last_order", "total_orders", "total_spent"],
                          label="dim-customer-rfm")
     return scored.select(
         "customer_id", "raw_buyer_username", "buyer_username", "is_guest_customer",
@@ -206,7 +207,9 @@ def order_sequence(lines: DataFrame) -> DataFrame:
     """
     first_line = F.min(F.struct(F.col("order_date").isNull(), F.col("order_date"),
                                 F.col("buyer_username").isNull(), F.col("buyer_username")))
-    orders = (lines.groupBy("order_id").agg(first_line.alias("_first"))
+    # A struct with text is compared by sorting, so lines are reduced to buyers first.
+    buyers = lines.groupBy("order_id", "buyer_username").agg(F.min("order_date").alias("order_date"))
+    orders = (buyers.groupBy("order_id").agg(first_line.alias("_first"))
               .select("order_id", F.col("_first.order_date").alias("order_date"),
                       F.col("_first.buyer_username").alias("buyer_username")))
     seq = sequence_within(orders, ["buyer_username"],
@@ -290,10 +293,7 @@ def daily_sales(fact: DataFrame, run_ts: dt.datetime | None = None) -> DataFrame
     time form one row with NULL day columns."""
     f = fact.withColumn("order_day", F.to_date("order_date"))
     line = (f.groupBy("order_day")
-            .agg(F.max("order_date_key").alias("order_date_key"),
-                 F.max("is_double_day_sale").alias("is_double_day_sale"),
-                 F.max("sale_event_name").alias("sale_event_name"),
-                 F.sum("quantity").cast("bigint").alias("total_quantity"),
+            .agg(F.sum("quantity").cast("bigint").alias("total_quantity"),
                  F.sum("order_total_vnd").cast(MONEY).alias("gross_revenue"),
                  F.sum("net_revenue").cast(MONEY).alias("net_revenue"),
                  F.sum("total_discount").cast(MONEY).alias("total_discount"),
@@ -330,8 +330,9 @@ def daily_sales(fact: DataFrame, run_ts: dt.datetime | None = None) -> DataFrame
         return F.coalesce(F.col(c), F.lit(0)).cast("bigint")
 
     return j.select(
-        F.col("order_day").alias("order_date"), "order_date_key", "is_double_day_sale",
-        "sale_event_name", zero("total_orders").alias("total_orders"),
+        F.col("order_day").alias("order_date"), calendar.date_key("order_day").alias("order_date_key"),
+        calendar.is_double_day("order_day").alias("is_double_day_sale"),
+        calendar.sale_event_name("order_day").alias("sale_event_name"), zero("total_orders").alias("total_orders"),
         zero("completed_orders").alias("completed_orders"),
         zero("cancelled_orders").alias("cancelled_orders"),
         zero("returned_orders").alias("returned_orders"),
@@ -343,10 +344,10 @@ def daily_sales(fact: DataFrame, run_ts: dt.datetime | None = None) -> DataFrame
         "total_fixed_fee", "total_service_fee", "total_payment_fee", "avg_order_value",
         "avg_items_per_order", "avg_delivery_days",
         zero("premium_orders").alias("premium_orders"), zero("micro_orders").alias("micro_orders"),
-        measures.count_pct("completed_orders", "total_orders").alias("completion_rate_pct"),
-        measures.count_pct("cancelled_orders", "total_orders").alias("cancellation_rate_pct"),
-        measures.count_pct("returned_orders", "total_orders").alias("return_rate_pct"),
-        measures.count_pct("new_customers", "unique_customers").alias("new_customer_rate_pct"),
+        measures.rate_pct("completed_orders", "total_orders").alias("completion_rate_pct"),
+        measures.rate_pct("cancelled_orders", "total_orders").alias("cancellation_rate_pct"),
+        measures.rate_pct("returned_orders", "total_orders").alias("return_rate_pct"),
+        measures.rate_pct("new_customers", "unique_customers").alias("new_customer_rate_pct"),
         run_stamp(run_ts).alias("_gold_loaded_at"),
     )
 
@@ -384,7 +385,9 @@ def customer_summary(fact: DataFrame, rules: RuleBook, as_of: dt.date,
     j = (j.withColumn("days_since_last_order", recency.cast("int"))
          .withColumn("customer_tenure_days", tenure.cast("int")))
     scored = with_ntiles(j, rfm_columns("days_since_last_order", "total_orders", "total_spent",
-                                        "buyer_username"), label="customer-summary-rfm")
+                                        "buyer_username"),
+                         "buyer_username", ["days_since_last_order", "total_orders", "total_spent"],
+                         label="customer-summary-rfm")
     per_month = F.when(F.col("customer_tenure_days") > 30,
                        F.round(F.col("total_orders").cast("decimal(20,0)") * 30
                                / F.col("customer_tenure_days").cast("decimal(20,0)"), 2)
@@ -401,7 +404,7 @@ def customer_summary(fact: DataFrame, rules: RuleBook, as_of: dt.date,
         rfm_segment().alias("customer_segment"),
         customer_lifecycle(default=None).alias("customer_lifecycle"),
         rules.label("customer_value_tier", F.col("total_spent")).alias("customer_value_tier"),
-        measures.count_pct("returned_orders", "total_orders").alias("return_rate_pct"),
+        measures.rate_pct("returned_orders", "total_orders").alias("return_rate_pct"),
         run_stamp(run_ts).alias("_gold_loaded_at"),
     )
 
@@ -445,21 +448,18 @@ def product_performance(fact: DataFrame, rules: RuleBook, as_of: dt.date,
                        F.round(F.col("total_quantity_sold").cast("decimal(20,0)")
                                / (F.col("selling_period_days") + 1).cast("decimal(20,0)"), 2))
                 .otherwise(F.col("total_quantity_sold"))).cast(MONEY)
-    avg_disc = (F.when(F.col("_sum_list") > 0,
-                       F.round((F.lit(1) - F.col("_sum_sale") / F.col("_sum_list")) * 100, 2))
-                .otherwise(F.lit(0))).cast(MONEY)
     return j.select(
         "product_name", "product_id", "main_category", "total_orders", "completed_orders",
         "returned_orders", F.coalesce("unique_customers", F.lit(0)).cast("bigint").alias("unique_customers"),
         F.coalesce("new_customers", F.lit(0)).cast("bigint").alias("new_customers"),
         "total_quantity_sold", "avg_quantity_per_order", "total_revenue", "total_net_revenue",
         "avg_order_value", "avg_original_price", "avg_discount_price", "total_discount_given",
-        avg_disc.alias("avg_discount_pct"), "first_sold_date", "last_sold_date",
+        measures.discount_pct("_sum_list", "_sum_sale").alias("avg_discount_pct"), "first_sold_date", "last_sold_date",
         "days_since_last_sale", "selling_period_days", velocity.alias("daily_sales_velocity"),
         "top_region", "sale_event_orders",
-        measures.count_pct("sale_event_orders", "total_orders").alias("sale_event_order_pct"),
-        measures.count_pct("returned_orders", "total_orders").alias("return_rate_pct"),
-        measures.count_pct("new_customers", "unique_customers").alias("new_customer_pct"),
+        measures.rate_pct("sale_event_orders", "total_orders").alias("sale_event_order_pct"),
+        measures.rate_pct("returned_orders", "total_orders").alias("return_rate_pct"),
+        measures.rate_pct("new_customers", "unique_customers").alias("new_customer_pct"),
         rules.label("product_tier_mart", F.col("total_revenue")).alias("product_tier"),
         rules.label("velocity_band", F.col("total_quantity_sold")).alias("sales_velocity_category"),
         run_stamp(run_ts).alias("_gold_loaded_at"),

@@ -22,9 +22,11 @@ from pyspark.sql import functions as F
 from orderwell.functions.rules import RuleBook
 from orderwell.plans import layers, quality
 from orderwell.plans.warehouse import TABLES, Warehouse
-from orderwell.sources import landing
+from orderwell.sources import landing, tables
 
 LANDING_TABLE = "raw_orders"
+#: Ids of the load requests whose files the landing table has.
+SERVED_TABLE = "served_requests"
 MARKER_SCHEMA = "table_name string, path string, rows long, kind string, run_id string"
 
 
@@ -47,33 +49,25 @@ class TableStore:
     def run_path(self, run_id: str, table: str) -> str:
         return f"{self.root}/runs/{run_id}/{table}"
 
-    def _markers(self) -> DataFrame | None:
-        try:
-            return self.spark.read.schema(MARKER_SCHEMA).json(self.marker_root)
-        except Exception:
-            return None
-
-    def published(self) -> dict[str, tuple[str, int, str]]:
-        """Latest committed run: table name -> (path, rows, kind). Markers hold one small
-        row per table and run."""
-        markers = self._markers()
-        if markers is None:
-            return {}
+    def published(self) -> dict[str, tuple[list[str], int, str]]:
+        """Latest committed run: table name -> (folders, rows, kind). Markers hold one small
+        row per folder and run."""
+        markers = tables.read_if_there(self.spark, self.marker_root, MARKER_SCHEMA, "json")
         latest = markers.agg(F.max("run_id")).first()[0]
-        if latest is None:
-            return {}
-        return {r["table_name"]: (r["path"], r["rows"], r["kind"])
-                for r in markers.filter(F.col("run_id") == latest).collect()}
+        out: dict[str, tuple[list[str], int, str]] = {}
+        for r in markers.filter(F.col("run_id").eqNullSafe(F.lit(latest))).collect():
+            paths, rows, _ = out.get(r["table_name"], ([], 0, ""))
+            out[r["table_name"]] = ([*paths, r["path"]], rows + r["rows"], r["kind"])
+        return out
 
     def read(self, table: str) -> DataFrame:
-        path, _, kind = self.published()[table]
-        data = self.spark.read.parquet(path)
+        paths, _, kind = self.published()[table]
+        data = self.read_folders(paths)
         return layers.bronze_orders(data) if kind == "view" else data
 
-    def landing_path(self) -> str:
-        """Where appends go: the landing table of the latest run, else a first one."""
-        current = self.published().get(LANDING_TABLE)
-        return current[0] if current else f"{self.root}/landing/initial"
+    def read_folders(self, paths: list[str]) -> DataFrame:
+        """One table from all its folders; a column that some lack is NULL there."""
+        return self.spark.read.option("mergeSchema", "true").parquet(*paths)
 
     def write(self, run_id: str, table: str, df: DataFrame) -> tuple[DataFrame, int]:
         """Write one table of a run; returns the written copy and its row count, counted
@@ -89,13 +83,13 @@ class TableStore:
          .coalesce(1).write.mode("errorifexists").json(f"{self.marker_root}/run_id={run_id}"))
 
 
-def _rebuild(store: TableStore, run_id: str, raw: DataFrame, landing_path: str, rules: RuleBook,
+def _rebuild(store: TableStore, run_id: str, landed: list[tuple[str, int]], rules: RuleBook,
              as_of: dt.date | None, run_ts: dt.datetime | None) -> tuple[Warehouse, list]:
     """Build and write every table in order; later layers read the written files."""
+    raw = store.read_folders([path for path, _ in landed])
     wh = Warehouse(raw, rules, as_of=as_of, run_ts=run_ts)
-    raw_rows = raw.count()
-    entries = [(LANDING_TABLE, landing_path, raw_rows, "table"),
-               ("bronze_orders", landing_path, raw_rows, "view")]
+    entries = [(name, path, rows, kind) for name, kind in ((LANDING_TABLE, "table"), ("bronze_orders", "view"))
+               for path, rows in landed]
     for name in TABLES:
         if name == "bronze_orders":
             continue
@@ -106,27 +100,25 @@ def _rebuild(store: TableStore, run_id: str, raw: DataFrame, landing_path: str,
 
 
 def full_refresh(spark: SparkSession, exports: DataFrame, rules: RuleBook, root: str,
-                 as_of: dt.date | None = None, run_ts: dt.datetime | None = None) -> DataFrame:
+                 as_of: dt.date | None = None, run_ts: dt.datetime | None = None,
+                 requests: DataFrame | None = None) -> DataFrame:
     """Land all exports (replacing the landing table), rebuild bronze to marts and
-    publish them together. Returns rows written per table; runs no checks."""
+    publish them together. Returns rows written per table; runs no checks. ``requests``
+    are the load requests that the exports cover, so that no later run serves them again."""
     store = TableStore(spark, root)
     run_id = new_run_id()
     landing_path = f"{store.root}/landing/{run_id}"
     landing.full_load(exports, landing_path)
-    raw = spark.read.parquet(landing_path)
-    _, entries = _rebuild(store, run_id, raw, landing_path, rules, as_of, run_ts)
-    store.commit(run_id, entries)
+    rows = spark.read.parquet(landing_path).count()
+    _, entries = _rebuild(store, run_id, [(landing_path, rows)], rules, as_of, run_ts)
+    more = []
+    if requests is not None:
+        _, n = store.write(run_id, SERVED_TABLE, requests.select("request_id"))
+        more = [(SERVED_TABLE, store.run_path(run_id, SERVED_TABLE), n, "table")]
+    store.commit(run_id, entries + more)
     return spark.createDataFrame([(t, int(n)) for t, _, n, _ in entries], "table_name string, rows long")
 
 
-def refresh_and_check(spark: SparkSession, exports: DataFrame, rules: RuleBook, root: str,
-                      as_of: dt.date | None = None) -> DataFrame:
-    """Run a full refresh, then the declared checks over the tables it published."""
-    full_refresh(spark, exports, rules, root, as_of)
-    store = TableStore(spark, root)
-    return quality.run_checks({name: store.read(name) for name in TABLES})
-
-
 def incremental_refresh(spark: SparkSession, requests: DataFrame, current: DataFrame,
                         legacy: DataFrame, rules: RuleBook, root: str,
                         as_of: dt.date | None = None, run_ts: dt.datetime | None = None,
@@ -136,13 +128,20 @@ def incremental_refresh(spark: SparkSession, requests: DataFrame, current: DataF
     ``only_request``, only that request's file is appended (matched against the whole
     request log).
 
-    Raises when the load or any build step fails; a missing file appends nothing.
+    Each run appends into a folder of its own, which the landing table gains when the run
+    is committed. A failed run therefore leaves the table as it was, and a retry appends
+    once. Without ``only_request``, requests that a committed run has served are left out;
+    one whose file never arrived is tried again. A missing file appends nothing.
     """
-    store = TableStore(spark, root)
-    landing_path = store.landing_path()
-    landing.serve_requests(requests, current, legacy, landing_path, only_request)
-    run_id = new_run_id()
-    raw = spark.read.parquet(landing_path)
-    wh, entries = _rebuild(store, run_id, raw, landing_path, rules, as_of, run_ts)
-    store.commit(run_id, entries)
+    store, run_id = TableStore(spark, root), new_run_id()
+    published = store.published()
+    folder = f"{store.root}/landing/{run_id}"
+    before = store.read(SERVED_TABLE).distinct() if SERVED_TABLE in published else None
+    report = landing.serve_requests(requests, current, legacy, folder, only_request, before)
+    _, n_served = store.write(run_id, SERVED_TABLE, report.filter("rows_appended > 0").select("request_id"))
+    landed = [(path, spark.read.parquet(path).count()) for path in published.get(LANDING_TABLE, ([],))[0]]
+    landed.append((folder, spark.read.parquet(folder).count()))
+    wh, entries = _rebuild(store, run_id, landed, rules, as_of, run_ts)
+    entries += [(SERVED_TABLE, path, 0, "table") for path in published.get(SERVED_TABLE, ([],))[0]]
+    store.commit(run_id, [*entries, (SERVED_TABLE, store.run_path(run_id, SERVED_TABLE), n_served, "table")])
     return quality.run_checks({name: wh.table(name) for name in TABLES})

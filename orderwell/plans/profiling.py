@@ -13,12 +13,12 @@ from pyspark.sql.types import StringType
 
 from orderwell.functions import casting
 from orderwell.functions.text import collapse_whitespace
-from orderwell.operators.materialize import materialize, spread_small_input
+from orderwell.operators.materialize import materialize
 from orderwell.operators.quantiles import percentiles_from_counts
 from orderwell.schema import EXPORT_HEADERS, LOAD_COLUMNS
 
 #: Text read as a number: optional sign, digits, optional fraction.
-NUMBER_TEXT = r"^[+-]?[0-9]+(\.[0-9]+)?$"
+NUMBER_TEXT = r"^[+-]?[0-9]+(\.[0-9]+)?\z"
 
 #: Key export columns profiled by ``key_column_profile`` (label, landed header).
 KEY_COLUMNS = [
@@ -166,7 +166,7 @@ def value_counts(df: DataFrame, cols: list[str]) -> DataFrame:
     """``(column_name, value, count)`` for every non-NULL value of the given columns, in
     one pass: the exploded pairs are combined map-side before they are shuffled, so
     repeated values (most amounts, statuses, names) cost one row per task."""
-    return (_long_values(spread_small_input(df), cols).filter(F.col("value").isNotNull())
+    return (_long_values(df, cols).filter(F.col("value").isNotNull())
             .groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("count")))
 
 
@@ -274,7 +274,7 @@ def approx_column_quartiles(df: DataFrame, accuracy: int = 1_000) -> DataFrame:
         aggs += [F.count(_q(c)).alias(f"n{i}"),
                  F.count_if(_q(c).isNotNull() & ~_q(c).rlike(NUMBER_TEXT)).alias(f"x{i}"),
                  F.percentile_approx(num, [0.25, 0.5, 0.75], accuracy).alias(f"q{i}")]
-    wide = spread_small_input(df).agg(*aggs)
+    wide = df.agg(*aggs)
     rows = F.explode(F.array(*[
         F.struct(F.lit(c).alias("column_name"), F.col(f"n{i}").alias("count"),
                  F.col(f"x{i}").alias("x"), F.col(f"q{i}").alias("q"))

@@ -81,8 +81,8 @@ def headline_kpis(fact: DataFrame) -> DataFrame:
         "gmv", "net_revenue",
         F.when(F.col("orders") > 0, (F.col("gmv") / F.col("orders")).cast("double")).alias("aov"),
         "orders", customers.scalar().alias("customers"),
-        measures.count_pct("completed", "orders").alias("completion_rate_pct"),
-        measures.count_pct("returned", "orders").alias("return_rate_pct"),
+        measures.rate_pct("completed", "orders").alias("completion_rate_pct"),
+        measures.rate_pct("returned", "orders").alias("return_rate_pct"),
     )
 
 
@@ -94,7 +94,7 @@ def category_share(fact: DataFrame) -> DataFrame:
     ranked = Window.orderBy(F.col("revenue").desc(), F.col("main_category").asc_nulls_last())
     return per_cat.select(
         "main_category", "revenue",
-        measures.amount_pct(F.col("revenue"), F.sum("revenue").over(everything)).alias("share_pct"),
+        measures.rate_pct(F.col("revenue"), F.sum("revenue").over(everything)).alias("share_pct"),
         F.row_number().over(ranked).cast("int").alias("rank"),
     )
 
@@ -110,7 +110,7 @@ def monthly_gmv(fact: DataFrame) -> DataFrame:
     peak = Window.partitionBy("year").orderBy(F.col("gmv").desc(), F.col("month").asc())
     return per_month.select(
         "year", "month", "orders", "gmv",
-        measures.amount_pct(F.col("gmv"), F.sum("gmv").over(year)).alias("share_of_year_pct"),
+        measures.rate_pct(F.col("gmv"), F.sum("gmv").over(year)).alias("share_of_year_pct"),
         (F.row_number().over(peak) == 1).alias("is_peak_month"),
     )
 
@@ -121,7 +121,7 @@ def region_share(dim_customer: DataFrame) -> DataFrame:
                   .agg(F.count(F.lit(1)).alias("customers")))
     return per_region.select(
         "region", "customers",
-        measures.count_pct(F.col("customers"), F.sum("customers").over(Window.partitionBy()))
+        measures.rate_pct(F.col("customers"), F.sum("customers").over(Window.partitionBy()))
         .alias("share_pct"))
 
 
@@ -151,7 +151,7 @@ def payment_mix_by_region(fact: DataFrame) -> DataFrame:
                   .agg(F.count(F.lit(1)).alias("orders"), F.count_if("cod").alias("cod_orders"),
                        F.count_if("online").alias("online_orders")))
     return per_region.select("region", "orders", "cod_orders", "online_orders",
-                             measures.count_pct("cod_orders", "orders").alias("cod_share_pct"))
+                             measures.rate_pct("cod_orders", "orders").alias("cod_share_pct"))
 
 
 def segment_summary(dim_customer: DataFrame) -> DataFrame:
@@ -161,7 +161,7 @@ def segment_summary(dim_customer: DataFrame) -> DataFrame:
                     F.coalesce(F.sum("total_spent"), F.lit(0)).cast(TOTAL).alias("total_spent")))
     return per_seg.select(
         "customer_segment", "customers",
-        measures.count_pct(F.col("customers"), F.sum("customers").over(Window.partitionBy()))
+        measures.rate_pct(F.col("customers"), F.sum("customers").over(Window.partitionBy()))
         .alias("share_pct"),
         "total_spent",
         (F.col("total_spent") / F.col("customers")).cast("double").alias("avg_spent"))
@@ -181,7 +181,7 @@ def carrier_delivery_performance(fact: DataFrame) -> DataFrame:
     return per_group.select(
         "carrier_group", "orders", "on_time_orders", "late_orders", "unknown_orders",
         F.when(F.col("_dd_n") > 0, F.col("_dd_sum") / F.col("_dd_n")).cast("double").alias("avg_delivery_days"),
-        measures.count_pct(F.col("on_time_orders"), F.col("on_time_orders") + F.col("late_orders"))
+        measures.rate_pct(F.col("on_time_orders"), F.col("on_time_orders") + F.col("late_orders"))
         .alias("on_time_pct"))
 
 
@@ -229,4 +229,4 @@ def customer_cohorts(fact: DataFrame, windows: tuple[int, ...] = (30, 60, 90)) -
                        *[F.count_if(gap <= d).alias(f"repeat_{d}d") for d in windows]))
     return per_cohort.select(
         "cohort_month", "customers", *[F.col(f"repeat_{d}d").cast("bigint") for d in windows],
-        *[measures.count_pct(f"repeat_{d}d", "customers").alias(f"repeat_{d}d_pct") for d in windows])
+        *[measures.rate_pct(f"repeat_{d}d", "customers").alias(f"repeat_{d}d_pct") for d in windows])

@@ -30,7 +30,8 @@ TABLES = [
 def default_as_of(raw: DataFrame) -> dt.date:
     """The day after the newest order time in the landed rows (a deterministic run date
     for reports over a closed export window)."""
-    newest = raw.select(F.max(casting.export_day(F.col("ngay_dat_hang"))).alias("d")).first()["d"]
+    placed = raw.filter(F.trim("ngay_dat_hang") != "")
+    newest = placed.select(F.max(casting.export_day(F.col("ngay_dat_hang"))).alias("d")).first()["d"]
     return (newest or dt.date.today()) + dt.timedelta(days=1)
 
 

@@ -40,7 +40,7 @@ def match_header(header: str, mapping: list[tuple[str, str]] = EXPORT_COLUMNS) -
         m = _nfc(raw)
         if h in m or m in h:
             return HeaderMatch(header, name, 2, True, raw)
-    fallback = h.lower().replace(" ", "_").replace("/", "_")
+    fallback = header.lower().replace(" ", "_").replace("/", "_")
     return HeaderMatch(header, fallback, 3, False, None)
 
 
@@ -66,10 +66,11 @@ def header_report(spark: SparkSession, df: DataFrame) -> DataFrame:
 
 def conform_to_export_layout(df: DataFrame) -> DataFrame:
     """Rename matched headers to the standard export headers, add absent ones as NULL
-    text and keep the load columns. Headers that match nothing have no place in the
-    landing table and are left out (``header_report`` lists them)."""
-    headers = [c for c in df.columns if c not in LOAD_COLUMNS]
-    by_export = {m.export_header: m.source_header for m in conform_headers(headers) if m.matched}
+    text and keep the load columns. Headers that match nothing (``header_report`` lists
+    them) follow as text under the names they fall back to."""
+    matches = conform_headers([c for c in df.columns if c not in LOAD_COLUMNS])
+    by_export = {m.export_header: m.source_header for m in matches if m.matched}
+    more = [F.col(f"`{m.source_header}`").cast("string").alias(m.column_name) for m in matches if not m.matched]
     cols = [F.col(f"`{by_export[raw]}`").cast("string").alias(raw) if raw in by_export
             else F.lit(None).cast("string").alias(raw) for raw, _ in EXPORT_COLUMNS]
-    return df.select(*cols, *[F.col(c) for c in LOAD_COLUMNS])
+    return df.select(*cols, *[F.col(c) for c in LOAD_COLUMNS], *more)

@@ -33,25 +33,17 @@ def align_to_landing(rows: DataFrame) -> DataFrame:
                          for c in LANDING_COLUMNS])
 
 
-def spread_for_write(df: DataFrame) -> DataFrame:
-    """Round-robin the rows over the cluster's cores when the input arrives in fewer
-    splits than that (for example one large single-row-group file), so the write runs
-    in parallel; inputs already split at least that finely are written as they are."""
-    from orderwell.operators.materialize import spread_small_input
-    return spread_small_input(df)
-
-
 def full_load(rows: DataFrame, landing_path: str) -> DataFrame:
     """Replace the landing table with ``rows`` as given (no trimming, casting or
     de-duplication) and report the rows landed per file load, read back from the table."""
-    spread_for_write(align_to_landing(rows)).write.mode("overwrite").parquet(landing_path)
+    align_to_landing(rows).write.mode("overwrite").parquet(landing_path)
     return rows_per_load(rows.sparkSession.read.parquet(landing_path))
 
 
 def append_load(rows: DataFrame, landing_path: str) -> None:
     """Append rows to the landing table. Appending is not idempotent: the same file
     appended twice is landed twice."""
-    spread_for_write(align_to_landing(rows)).write.mode("append").parquet(landing_path)
+    align_to_landing(rows).write.mode("append").parquet(landing_path)
 
 
 _MATCH_SCHEMA = "request_id long, file_name string, layout string, loaded_at timestamp"
@@ -99,11 +91,12 @@ def served_rows(matches: DataFrame, current: DataFrame, legacy: DataFrame) -> Da
                        ["source_file", "loaded_at"], "left_semi")
     leg = legacy.join(served.filter(F.col("layout") == "legacy").drop("layout"),
                       ["source_file", "loaded_at"], "left_semi")
-    return align_to_landing(cur).unionByName(conform_to_export_layout(leg))
+    return align_to_landing(cur).unionByName(conform_to_export_layout(leg), allowMissingColumns=True)
 
 
 def serve_requests(requests: DataFrame, current: DataFrame, legacy: DataFrame,
-                   landing_path: str, only_request: int | None = None) -> DataFrame:
+                   landing_path: str, only_request: int | None = None,
+                   served: DataFrame | None = None) -> DataFrame:
     """Serve load requests in order, appending each served file's rows to the landing
     table (one append for the whole batch: the table is a bag of rows, so appending the
     served loads together gives the same table as appending them one by one). Returns
@@ -111,17 +104,21 @@ def serve_requests(requests: DataFrame, current: DataFrame, legacy: DataFrame,
 
     With ``only_request``, requests are still matched in order over the whole log (so a
     load taken by an earlier request is not taken again), but only that request's file
-    is appended and reported.
+    is appended and reported. Requests whose ids are in ``served`` (``request_id``) are
+    matched but not appended again.
     """
     matches = match_requests(requests, current, legacy)
     if only_request is not None:
         matches = matches.filter(F.col("request_id") == only_request)
+    elif served is not None:
+        matches = matches.join(served, "request_id", "left_anti")
     matches = materialize(matches, "load-requests")
-    append_load(served_rows(matches, current, legacy), landing_path)
-    per_load = (current.select("source_file", "loaded_at").unionByName(legacy.select("source_file", "loaded_at"))
-                .groupBy(F.col("source_file").alias("file_name"), "loaded_at")
+    served_rows(matches, current, legacy).write.mode("append").parquet(landing_path)
+    loads = [rows.select("source_file", "loaded_at", F.lit(layout).alias("layout"))
+             for rows, layout in ((current, "current"), (legacy, "legacy"))]
+    per_load = (loads[0].unionByName(loads[1]).groupBy(F.col("source_file").alias("file_name"), "loaded_at", "layout")
                 .agg(F.count(F.lit(1)).alias("rows")))
-    return (matches.join(per_load, ["file_name", "loaded_at"], "left")
+    return (matches.join(per_load, ["file_name", "loaded_at", "layout"], "left")
             .select("request_id", "file_name", F.coalesce("rows", F.lit(0)).cast("bigint").alias("rows_appended")))
 
 
@@ -148,6 +145,6 @@ def incremental_load(source: DataFrame, file_name: str, landing_path: str) -> in
 
     rows = Observation(f"append-{file_name}")
     selected = source.filter(F.col("source_file") == F.lit(file_name))
-    spread_for_write(align_to_landing(selected)).observe(rows, F.count(F.lit(1)).alias("n")) \
+    align_to_landing(selected).observe(rows, F.count(F.lit(1)).alias("n")) \
         .write.mode("append").parquet(landing_path)
     return int(rows.get["n"] or 0)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import functools
 import math
 import os
 from decimal import Decimal
@@ -11,6 +12,7 @@ import time
 
 import pytest
 
+from orderwell import jobs
 from orderwell.session import local_session
 
 # Collected timestamps are rendered in the process time zone; pin it to the session's.
@@ -30,6 +32,8 @@ def spark(tmp_path_factory):
     base = tmp_path_factory.mktemp("spark")
     session = local_session(4, 4, checkpoint_dir=str(base / "checkpoints"),
                             warehouse_dir=str(base / "warehouse"))
+    # The test tables never change, so tests of one folder may share its warehouse.
+    jobs.warehouse = functools.cache(jobs.warehouse)
     yield session
     session.stop()
 

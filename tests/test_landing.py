@@ -14,6 +14,7 @@ from orderwell.plans import pipelines
 from orderwell.plans.warehouse import TABLES
 from orderwell.session import workspace_root
 from orderwell.sources import headers, landing, tables
+from orderwell.streaming import daily_gmv
 from tests.conftest import rows_of
 
 
@@ -143,3 +144,39 @@ def test_request_by_request_equals_catch_up(spark, sf_small):
     assert _bag(steps.read("raw_orders")) == _bag(once.read("raw_orders"))
     keep = [c for c in steps.read("daily_sales").columns if not c.endswith("loaded_at")]
     assert _bag(steps.read("daily_sales").select(keep)) == _bag(once.read("daily_sales").select(keep))
+
+
+def test_refresh_serves_each_request_once_and_survives_a_failed_build(spark, sf_small, monkeypatch):
+    root, day = _fresh(spark, "again"), dt.date(2025, 1, 1)
+    jobs.incremental_refresh(spark, sf_small, root=root, as_of=day)
+    store = pipelines.TableStore(spark, root)
+    landed = store.read("raw_orders").count()
+    jobs.incremental_refresh(spark, sf_small, root=root, as_of=day)
+    assert store.read("raw_orders").count() == landed
+    request = (jobs.incremental_load_requests(spark, sf_small).filter("rows_appended > 0").first())
+    with monkeypatch.context() as broken:
+        broken.setattr(pipelines, "_rebuild", lambda *a: 1 / 0)
+        for _ in range(2):
+            with pytest.raises(ZeroDivisionError):
+                jobs.incremental_refresh(spark, sf_small, root=root, request_id=request.request_id, as_of=day)
+    assert store.read("raw_orders").count() == landed
+    jobs.incremental_refresh(spark, sf_small, root=root, request_id=request.request_id, as_of=day)
+    assert store.read("raw_orders").count() == landed + request.rows_appended
+
+
+def test_legacy_columns_without_a_match_are_landed(spark, sf_small):
+    path = _fresh(spark, "legacy")
+    jobs.incremental_load_requests(spark, sf_small, landing_path=path)
+    landed, legacy = spark.read.parquet(path), tables.legacy_export_rows(spark, sf_small)
+    for column in ("hinh_thuc_thanh_toan", "ma_buu_chinh"):
+        values = {r[0] for r in landed.select(column).distinct().collect()} - {None}
+        assert values and values <= {r[0] for r in legacy.select(column).distinct().collect()}
+
+
+def test_missing_tables_are_empty_and_damaged_ones_an_error(spark, tmp_path):
+    schema = "order_date date, orders long, gmv decimal(28,2), batch long"
+    assert tables.read_if_there(spark, str(tmp_path / "none"), schema).count() == 0
+    (tmp_path / "batch=1").mkdir()
+    (tmp_path / "batch=1" / "part-0.parquet").write_text("damaged on purpose for this test")
+    with pytest.raises(Exception):
+        daily_gmv.read_daily(spark, str(tmp_path)).collect()

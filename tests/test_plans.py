@@ -1,4 +1,4 @@
-"""Plan properties that keep the warehouse scalable: with the distributed rank path, no
+"""Plan properties that keep the warehouse scalable: no
 table over customers, products, orders or lines is funnelled into a single partition,
 and no Python runs in the warehouse plans."""
 
@@ -14,12 +14,9 @@ PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "
 
 
 @pytest.fixture(scope="module")
-def distributed_warehouse(spark, sf_small):
-    spark.conf.set("orderwell.rank.localLimit", "0")
-    wh = Warehouse(tables.export_rows(spark, sf_small), RuleBook.from_dataframe(tables.rule_terms(spark, sf_small)),
-                   materialize_lines=True)
-    yield wh
-    spark.conf.unset("orderwell.rank.localLimit")
+def warehouse(spark, sf_small):
+    return Warehouse(tables.export_rows(spark, sf_small), RuleBook.from_dataframe(tables.rule_terms(spark, sf_small)),
+                     materialize_lines=True)
 
 
 def _plan(df) -> str:
@@ -29,12 +26,17 @@ def _plan(df) -> str:
 @pytest.mark.parametrize("table", ["silver_orders", "silver_customers", "silver_products", "dim_customer",
                                    "dim_product", "fact_orders", "daily_sales", "customer_summary",
                                    "product_performance"])
-def test_no_single_partition_and_no_python(distributed_warehouse, table):
-    plan = _plan(distributed_warehouse.table(table))
+def test_no_single_partition_and_no_python(warehouse, table):
+    plan = _plan(warehouse.table(table))
     assert "SinglePartition" not in plan, plan
     assert not any(node in plan for node in PYTHON_NODES), plan
 
 
+def test_fact_lines_are_not_dealt_out_by_a_handful_of_values(warehouse):
+    plan = _plan(warehouse.fact_orders)
+    assert "hashpartitioning(shipping_carrier" not in plan and "hashpartitioning(payment_method" not in plan
+
+
 def test_filters_and_columns_reach_the_scan(spark, sf_small):
     from orderwell import jobs
     plan = jobs.null_key_rows(spark, sf_small)._jdf.queryExecution().executedPlan().toString()

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from pyspark.sql import functions as F
+
 from decimal import Decimal
 
 import pytest
@@ -85,3 +87,26 @@ def test_customer_cohorts_brute_force(fact):
     got = {r.cohort_month: [r.customers, r.repeat_30d, r.repeat_60d, r.repeat_90d]
            for r in reports.customer_cohorts(fact).collect()}
     assert got == want
+
+
+def test_rates_are_rounded_once(spark):
+    from decimal import Decimal
+    from orderwell.functions.measures import discount_pct, rate_pct
+    cases = [("1234499999.60", "10000000000.00", "12.34"), ("12345", "100000", "12.35"), ("-12345", "100000", "-12.35"),
+             ("1", "3", "33.33"), ("5", "0", "0.00"), ("5", None, "0.00")]
+    df = spark.createDataFrame([(Decimal(a), b and Decimal(b)) for a, b, _ in cases], "a decimal(18,2), b decimal(18,2)")
+    assert [str(r[0]) for r in df.select(rate_pct("a", "b")).collect()] == [c for _, _, c in cases]
+    assert spark.range(1).select(discount_pct(F.lit(300), F.lit(200))).first()[0] == Decimal("33.33")
+
+
+def test_blank_order_times_do_not_stop_the_default_run_date(spark):
+    import datetime as dt
+    from orderwell.plans.warehouse import default_as_of
+    rows = spark.createDataFrame([(" ",), ("",), (None,), ("2024-03-01 10:00",)], "ngay_dat_hang string")
+    assert default_as_of(rows) == dt.date(2024, 3, 2)
+
+
+def test_number_text_ends_with_its_last_digit(spark):
+    from orderwell.plans.profiling import NUMBER_TEXT
+    rows = spark.createDataFrame([("12",), ("12\n",), ("-1.50",)], "v string")
+    assert [r[0] for r in rows.select(F.col("v").rlike(NUMBER_TEXT)).collect()] == [True, False, True]
