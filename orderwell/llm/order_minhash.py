@@ -74,14 +74,14 @@ def likeness(a: np.ndarray, b: np.ndarray, taken: int = TAKEN) -> float:
 
 
 def fingerprint(text: Column | str) -> Column:
-    """The whole text's signature as a string of hexadecimal digits.
+    """The whole text's signature, 4 bytes for each hash function.
 
     Equal texts have equal fingerprints; NULL counts as the empty text. Each row is worked
     on by itself, in memory that its text's length bounds.
     """
-    @F.pandas_udf("string")
+    @F.pandas_udf("binary")
     def signed(texts: pd.Series) -> pd.Series:
-        return pd.Series([signature(t).astype(">u4").tobytes().hex() for t in texts], dtype=object)
+        return pd.Series([signature(t).astype(">u4").tobytes() for t in texts], dtype=object)
 
     return signed(text)
 
@@ -90,7 +90,7 @@ def fingerprint_likeness(a: Column | str, b: Column | str) -> Column:
     """``likeness`` of two fingerprints; NULL if either is."""
     @F.pandas_udf("double")
     def compared(left: pd.Series, right: pd.Series) -> pd.Series:
-        read = lambda x: np.frombuffer(bytes.fromhex(x), ">u4")
+        read = lambda x: np.frombuffer(x, ">u4")
         return pd.Series([None if x is None or y is None else likeness(read(x), read(y))
                           for x, y in zip(left, right)], dtype="float64")
 

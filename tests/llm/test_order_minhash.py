@@ -26,5 +26,5 @@ def test_columns(spark, documents):
     rows = documents.select("text", fingerprint("text").alias("own")).withColumn("near", fingerprint_likeness("own", "own"))
     by_text = {}
     for r in rows.collect():
-        assert r.near == 1.0 and by_text.setdefault(r.text or "", r.own) == r.own
+        assert r.near == 1.0 and by_text.setdefault(r.text or "", bytes(r.own)) == bytes(r.own)
     assert len(set(by_text.values())) > 0.9 * len(by_text)  # a near copy may have the same
