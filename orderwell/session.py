@@ -64,10 +64,11 @@ def checkpoint_root(spark: SparkSession, required: bool = True) -> str | None:
 def scratch_path(spark: SparkSession, label: str) -> str:
     """A fresh folder below the checkpoint root for one materialized intermediate.
 
-    Without ``spark.checkpoint.dir`` the session's warehouse directory (shared storage on
-    a cluster) is used instead.
+    A cluster must name ``spark.checkpoint.dir``. Where Spark runs in one process, the
+    session's warehouse directory is used without it.
     """
-    root = checkpoint_root(spark, required=False) or (workspace_root(spark) + "/_scratch")
+    alone = spark.sparkContext.master.split("[")[0] == "local"
+    root = checkpoint_root(spark, required=not alone) or (workspace_root(spark) + "/_scratch")
     return f"{root.rstrip('/')}/orderwell/{label}-{uuid.uuid4().hex}"
 
 
