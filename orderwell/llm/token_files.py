@@ -26,7 +26,7 @@ ROW_TOKENS = 1 << 20
 _SCHEMA = ("shard int, row long, doc_ids array<long>, doc_tokens array<long>, words binary, "
            "offsets array<long>, escapes array<decimal(20,0)>")
 #: Distinct pieces that a task remembers the ids of, to bound its memory.
-REMEMBERED = 800_000
+REMEMBERED = 300_000
 #: Unicode white space. Byte-level BPE never joins a visible character to white space after
 #: it, nor a letter to punctuation after it, so each distinct piece is tokenized once.
 _SPACE = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
@@ -67,7 +67,7 @@ class PieceEncoder(dict):
         for text in texts:
             held.append(pieces_of(text))
             size += len(text)
-            if size > 1 << 22:
+            if size > 1 << 21:
                 yield from self._encode(held)
                 held, size = [], 0
         if held:
