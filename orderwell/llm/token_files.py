@@ -7,13 +7,15 @@ block (see ``simple8b``). Spark writes and reads them, so they can be in any sto
 
 from __future__ import annotations
 
+import json
 import re
+from array import array
 from collections.abc import Iterable, Iterator
 from functools import cache
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,80 +28,89 @@ ROW_TOKENS = 1 << 20
 _SCHEMA = ("shard int, row long, doc_ids array<long>, doc_tokens array<long>, words binary, "
            "offsets array<long>, escapes array<decimal(20,0)>")
 #: Distinct pieces that a task remembers the ids of, to bound its memory.
-REMEMBERED = 300_000
+REMEMBERED = 1_000_000
 #: Unicode white space. Byte-level BPE never joins a visible character to white space after
-#: it, nor a letter to punctuation after it, so each distinct piece is tokenized once.
+#: it, so texts are cut there and each distinct piece is tokenized once.
 _SPACE = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 _PIECES = re.compile(f"[{_SPACE}]*[^{_SPACE}]+|[{_SPACE}]+")
 #: A space in the middle or at the end of longer white space: it may belong to what's before.
 _RUN = re.compile(f"[{_SPACE}] (?:[{_SPACE}]|\\Z)")
-_MARKS = "!\"#$%&'()*+,-./:;<=>?@[\\]^_`{|}~"
+_CUT = "\0"
+#: Latin letters and ASCII marks. Byte-level BPE keeps each run of one kind apart; only an
+#: apostrophe can join letters.
+_LATIN, _MARKS = "[A-Za-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u024f]+", r"[!-&(-/:-@\[-`{-~]+"
+_PLAIN = re.compile(f" ?{_LATIN}(?:{_MARKS})?(?:\n{_LATIN}(?:{_MARKS})?)*")
+_PARTS = re.compile(f" ?{_LATIN}|{_MARKS}|\n")
+#: Byte-level BPE writes a byte as the character of its number, or as the next one from 256
+#: on where that character can't be seen.
+_UNSEEN = dict(zip([*range(33), *range(127, 161), 173], range(256, 512)))
 
 
-def pieces_of(text: str) -> list[str]:
-    """Cut a text where no token can span the cut."""
-    if _RUN.search(text):
-        return _PIECES.findall(text)
-    first, *rest = text.split(" ")
-    return [first, *(" " + r for r in rest)]
+def cut(texts: list[str]) -> pa.ListArray:
+    """The pieces of each text, cut where no token can span the cut."""
+    if any(_CUT in text or _RUN.search(text) for text in texts):
+        return pa.array([_PIECES.findall(text) for text in texts], pa.list_(pa.string()))
+    return pc.split_pattern(pc.replace_substring(pa.array(texts, pa.string()), " ", _CUT + " "), _CUT)
 
 
-class PieceEncoder(dict):
-    """Token ids of texts, equal to the tokenizer's own for each whole text.
-
-    As a dict it gives a piece's place in the remembered ids, and notes new pieces.
-    """
+class PieceEncoder:
+    """Token ids of texts, equal to the tokenizer's own for each whole text."""
 
     def __init__(self, tokenizer_json: str):
-        self._tokenizer = Tokenizer.from_str(tokenizer_json)
+        self._tokenizer, spec = Tokenizer.from_str(tokenizer_json), json.loads(tokenizer_json)
+        self._model = self._tokenizer.model
         self._special = [t.content for t in self._tokenizer.get_added_tokens_decoder().values()]
-        self._ids: list[list[int]] = []
-        self._new: list[str] = []
-
-    def __missing__(self, piece: str) -> int:
-        self._new.append(piece)
-        self[piece] = place = len(self)
-        return place
+        split = spec["pre_tokenizer"] or {}
+        # Whether parts can go to the model directly, which spares most of the time.
+        self._direct = (spec["normalizer"] is None and split.get("type") == "ByteLevel"
+                        and split.get("use_regex", True) and not split["add_prefix_space"])
+        # Ids of pieces and their parts, as unsigned 32-bit integers.
+        self._known = {"": b""}
 
     def encode(self, texts: Iterable[str]) -> Iterator[np.ndarray]:
         """One array of ids per text. Texts are taken a few at a time, to bound memory."""
         held, size = [], 0
         for text in texts:
-            held.append(pieces_of(text))
+            held.append(text)
             size += len(text)
-            if size > 1 << 21:
+            if size > 1 << 23:
                 yield from self._encode(held)
                 held, size = [], 0
         if held:
             yield from self._encode(held)
 
-    def _encode(self, texts: list[list[str]]) -> list[np.ndarray]:
-        if len(self) > REMEMBERED:
-            self.clear()
-            self._ids.clear()
-        places = np.fromiter(map(self.__getitem__, chain.from_iterable(texts)), np.int64)
-        self._learn()
-        used, at = np.unique(places, return_inverse=True)
-        own = [self._ids[p] for p in used.tolist()]
-        lengths = np.fromiter(map(len, own), np.int64, len(own))
-        known = np.fromiter(chain.from_iterable(own), np.uint32)
-        counts = lengths[at]
-        ends = np.concatenate([[0], np.cumsum(counts)])
-        starts = (np.cumsum(lengths) - lengths)[at]
-        ids = known[np.repeat(starts - ends[:-1], counts) + np.arange(ends[-1])]
-        return np.split(ids, ends[np.cumsum([len(t) for t in texts])[:-1]])
-
-    def _learn(self) -> None:
-        split = []
-        for piece in self._new:
-            word = piece.rstrip(_MARKS)
-            whole = not word[-1:].isalnum() or any(t in piece for t in self._special)
-            split.append((piece, "") if whole else (word, piece[len(word):]))
-        parts = list(dict.fromkeys(p for pair in split for p in pair if p))
-        coded = self._tokenizer.encode_batch_fast(parts, add_special_tokens=False)
-        ids = {"": []} | {p: c.ids for p, c in zip(parts, coded)}
-        self._ids += [ids[word] + ids[marks] for word, marks in split]
-        self._new = []
+    def _encode(self, texts: list[str]) -> list[np.ndarray]:
+        if len(self._known) > REMEMBERED:
+            self._known = {"": b""}
+        pieces = cut(texts)
+        coded = pieces.flatten().dictionary_encode()
+        distinct = coded.dictionary.to_pylist()
+        self._learn([piece for piece in distinct if piece not in self._known])
+        ids = pa.array([self._known[piece] for piece in distinct], pa.binary()).take(coded.indices)
+        _, offsets, data = ids.buffers()
+        ends = np.frombuffer(offsets, np.int32, len(ids) + 1) // 4
+        tokens = np.frombuffer(data, np.uint32, ends[-1]) if ends[-1] else np.empty(0, np.uint32)
+        return np.split(tokens, ends[pieces.offsets.to_numpy()[1:-1]])
+
+    def _learn(self, pieces: list[str]) -> None:
+        known, others, everything = self._known, [], "".join(pieces)
+        special = [token for token in self._special if token in everything]
+        for piece in pieces:
+            if not self._direct or not _PLAIN.fullmatch(piece) or any(map(piece.__contains__, special)):
+                others.append(piece)
+                continue
+            parts = _PARTS.findall(piece)
+            for part in parts:
+                if part not in known:
+                    seen = part.encode().decode("latin-1").translate(_UNSEEN)
+                    known[part] = _packed([token.id for token in self._model.tokenize(seen)])
+            known[piece] = b"".join([known[part] for part in parts])
+        for piece, coded in zip(others, self._tokenizer.encode_batch_fast(others, add_special_tokens=False)):
+            known[piece] = _packed(coded.ids)
+
+
+def _packed(ids: list[int]) -> bytes:
+    return array("I", ids).tobytes()
 
 
 @cache

@@ -26,7 +26,7 @@ def test_simple8b_round_trip(values, block):
 @needs_tokenizer
 @settings(max_examples=150, deadline=None)
 @given(st.lists(st.sampled_from(["a", "Word", "don't", "é", "漢字", " ", "  ", "\n", "\t", " ", "　", "\x1c", "12",
-                                 ".", "§", "'s", "?!", "<|endoftext|>"]), max_size=25).map("".join))
+                                 ".", "§", "'s", "?!", "Été", "ǀ", "\0", "ª", "\xad", "<|endoftext|>"]), max_size=25).map("".join))
 def test_pieces_encode_like_the_whole_text(text):
     with open(PATH, encoding="utf-8") as file:
         spec = file.read()
