@@ -28,7 +28,7 @@ ROW_TOKENS = 1 << 20
 _SCHEMA = ("shard int, row long, doc_ids array<long>, doc_tokens array<long>, words binary, "
            "offsets array<long>, escapes array<decimal(20,0)>")
 #: Distinct pieces that a task remembers the ids of, to bound its memory.
-REMEMBERED = 1_000_000
+REMEMBERED = 500_000
 #: Unicode white space. Byte-level BPE never joins a visible character to white space after
 #: it, so texts are cut there and each distinct piece is tokenized once.
 _SPACE = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
@@ -73,7 +73,7 @@ class PieceEncoder:
         for text in texts:
             held.append(text)
             size += len(text)
-            if size > 1 << 23:
+            if size > 1 << 22:
                 yield from self._encode(held)
                 held, size = [], 0
         if held:
