@@ -211,6 +211,16 @@ def check_freshness(spark: SparkSession, data_dir: str, now: dt.datetime | None
     return quality.check_freshness(tables.export_rows(spark, data_dir), now)
 
 
+def merge_exports(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+    """Merge current and legacy export rows by column name into CSV files in the new folder
+    ``path``, and return the files' rows as text, each with its file as ``merged_file``."""
+    from orderwell.sources import landing, workbooks
+    merged = landing.union_exports([tables.export_rows(spark, data_dir), tables.legacy_export_rows(spark, data_dir)])
+    path = _fresh_root(spark, "merged-exports", path)
+    workbooks.write_csv(merged.select(*[F.col(c).cast("string") for c in merged.columns]), path)
+    return workbooks.read_csv_exports(spark, path, file_column="merged_file")
+
+
 # ------------------------------------------------------------------ profiling
 
 def _profiling():
@@ -272,6 +282,16 @@ def prepare_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
     return _profiling().prepare_dataset(warehouse(spark, data_dir).bronze_orders)
 
 
+def customers_by_spend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The customer mart, biggest spender first."""
+    return reports.sorted_report(customer_summary(spark, data_dir), "total_spent")
+
+
+def preview_exports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The first landed rows, in file and row order."""
+    return reports.preview(tables.export_rows(spark, data_dir))
+
+
 def customer_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Buyers by first-order month with their 30, 60 and 90 day repeat rates."""
     return reports.customer_cohorts(fact_orders(spark, data_dir))

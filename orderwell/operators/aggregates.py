@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from orderwell.operators.dedupe import first_per_key
 from orderwell.operators.ranking import with_global_rank
 
 
@@ -14,10 +15,12 @@ def any_true(c: Column | str) -> Column:
     return F.coalesce(F.bool_or(F.coalesce(c, F.lit(False))), F.lit(False))
 
 
-def mode_lowest(c: Column | str) -> Column:
-    """Most frequent non-NULL value, the lowest on ties. The per-group buffer holds one
-    counter per distinct value and is merged map-side."""
-    return F.mode(F.col(c) if isinstance(c, str) else c, deterministic=True)
+def most_frequent(df: DataFrame, key: str, value: str, out: str) -> DataFrame:
+    """(``key``, ``out``): each key's most frequent non-NULL ``value``, the lowest on ties.
+    Keys without a value are left out. Rows are counted map-side, so only one row per key
+    and value is ever sorted."""
+    counts = df.filter(F.col(value).isNotNull()).groupBy(key, value).agg(F.count(F.lit(1)).alias("_n"))
+    return first_per_key(counts, [key], [F.col("_n").desc(), F.col(value).asc()]).select(key, F.col(value).alias(out))
 
 
 def mean_double(c: Column | str) -> Column:

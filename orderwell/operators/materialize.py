@@ -5,12 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from orderwell.session import scratch_path
+from orderwell.session import temporary_path
 
 
 def materialize_counted(df: DataFrame, label: str) -> tuple[DataFrame, int]:
     """``materialize`` that also returns the row count, counted while writing."""
-    path = scratch_path(df.sparkSession, label)
+    path = temporary_path(df.sparkSession, label)
     rows = Observation(f"rows-{label}")
     df.observe(rows, F.count(F.lit(1)).alias("n")).write.mode("errorifexists").parquet(path)
     return df.sparkSession.read.parquet(path), int(rows.get["n"])
@@ -22,8 +22,8 @@ def materialize(df: DataFrame, label: str) -> DataFrame:
     Used where an intermediate must not be recomputed differently (sampled range bounds)
     or is read by several later steps. The copy is columnar, so later readers prune
     columns and push filters into it, and lost executors re-read it instead of
-    recomputing the lineage.
+    recomputing the lineage. It is deleted when the application ends.
     """
-    path = scratch_path(df.sparkSession, label)
+    path = temporary_path(df.sparkSession, label)
     df.write.mode("errorifexists").parquet(path)
     return df.sparkSession.read.parquet(path)

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from orderwell.functions import calendar, keys, measures
 from orderwell.functions.rules import RuleBook
-from orderwell.operators.aggregates import any_true, mean_double, mode_lowest, sequence_within
+from orderwell.operators.aggregates import any_true, mean_double, most_frequent, sequence_within
 from orderwell.operators.dedupe import first_per_key
 from orderwell.operators.ranking import dense_ids, with_ntiles
 from orderwell.plans.layers import run_stamp
@@ -358,16 +358,15 @@ def customer_summary(fact: DataFrame, rules: RuleBook, as_of: dt.date,
     tenure, variety, preferred carrier and payment, its own RFM quintiles over buyers
     only, lifecycle, value tier and return rate."""
     f = fact.filter(F.col("buyer_username").isNotNull())
-    line = (f.groupBy("buyer_username")
-            .agg(F.max("customer_id").alias("customer_id"), F.max("region").alias("region"),
+    # The region is the customer's, so it is one for each buyer.
+    line = (f.groupBy("buyer_username", "region")
+            .agg(F.max("customer_id").alias("customer_id"),
                  F.sum("quantity").cast("bigint").alias("total_items_purchased"),
                  F.sum("order_total_vnd").cast(MONEY).alias("total_spent"),
                  F.sum("net_revenue").cast(MONEY).alias("total_net_revenue"),
                  mean_double("order_total_vnd").alias("avg_order_value"),
                  F.min("order_date").alias("first_order_date"),
-                 F.max("order_date").alias("last_order_date"),
-                 mode_lowest("carrier_group").alias("preferred_carrier"),
-                 mode_lowest("payment_group").alias("preferred_payment")))
+                 F.max("order_date").alias("last_order_date")))
     orders = (f.groupBy("buyer_username", "order_id")
               .agg(any_true("is_completed").alias("c"), any_true("is_returned").alias("r"))
               .groupBy("buyer_username")
@@ -379,6 +378,8 @@ def customer_summary(fact: DataFrame, rules: RuleBook, as_of: dt.date,
             .distinct().groupBy("buyer_username").agg(F.count(F.lit(1)).alias("unique_categories")))
     j = (line.join(orders, "buyer_username", "inner")
          .join(prods, "buyer_username", "left").join(cats, "buyer_username", "left")
+         .join(most_frequent(f, "buyer_username", "carrier_group", "preferred_carrier"), "buyer_username", "left")
+         .join(most_frequent(f, "buyer_username", "payment_group", "preferred_payment"), "buyer_username", "left")
          .filter(F.col("total_orders") > 0))
     recency = F.datediff(F.lit(as_of), F.to_date("last_order_date"))
     tenure = F.datediff(F.lit(as_of), F.to_date("first_order_date"))
@@ -414,8 +415,9 @@ def product_performance(fact: DataFrame, rules: RuleBook, as_of: dt.date,
     """Per sold product name: orders, buyers, units, revenue as the line-grain sum of
     order totals, pricing, velocity, top region, sale-event share and tiers."""
     f = fact.filter(F.col("product_name").isNotNull())
-    line = (f.groupBy("product_name")
-            .agg(F.max("product_id").alias("product_id"), F.max("main_category").alias("main_category"),
+    # The category is the product's, so it is one for each name.
+    line = (f.groupBy("product_name", "main_category")
+            .agg(F.max("product_id").alias("product_id"),
                  F.sum("quantity").cast("bigint").alias("total_quantity_sold"),
                  F.avg(F.col("quantity").cast("double")).alias("avg_quantity_per_order"),
                  F.sum("order_total_vnd").cast(MONEY).alias("total_revenue"),
@@ -427,8 +429,7 @@ def product_performance(fact: DataFrame, rules: RuleBook, as_of: dt.date,
                  F.sum("discount_price").alias("_sum_sale"),
                  F.sum("total_discount").cast(MONEY).alias("total_discount_given"),
                  F.min("order_date").alias("first_sold_date"),
-                 F.max("order_date").alias("last_sold_date"),
-                 mode_lowest("region").alias("top_region")))
+                 F.max("order_date").alias("last_sold_date")))
     orders = (f.groupBy("product_name", "order_id")
               .agg(any_true("is_completed").alias("c"), any_true("is_returned").alias("r"),
                    any_true("is_double_day_sale").alias("s"))
@@ -440,7 +441,8 @@ def product_performance(fact: DataFrame, rules: RuleBook, as_of: dt.date,
               .agg(any_true(F.col("new_vs_repeat") == "New").alias("n"))
               .groupBy("product_name")
               .agg(F.count(F.lit(1)).alias("unique_customers"), F.count_if("n").alias("new_customers")))
-    j = line.join(orders, "product_name", "inner").join(buyers, "product_name", "left")
+    j = (line.join(orders, "product_name", "inner").join(buyers, "product_name", "left")
+         .join(most_frequent(f, "product_name", "region", "top_region"), "product_name", "left"))
     period = F.datediff(F.to_date("last_sold_date"), F.to_date("first_sold_date"))
     j = (j.withColumn("days_since_last_sale", F.datediff(F.lit(as_of), F.to_date("last_sold_date")).cast("int"))
          .withColumn("selling_period_days", period.cast("int")))

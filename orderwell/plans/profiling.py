@@ -285,11 +285,6 @@ def approx_column_quartiles(df: DataFrame, accuracy: int = 1_000) -> DataFrame:
                     F.col("q")[0].alias("p25"), F.col("q")[1].alias("p50"), F.col("q")[2].alias("p75")))
 
 
-#: Date-named columns of the renamed export rows.
-DATE_COLUMNS = ["order_date", "expected_delivery_date", "ship_date", "actual_delivery_date",
-                "order_completed_date", "payment_date"]
-
-
 def coerce_date_columns(bronze: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """Parse each date-named column leniently: ``yyyy-MM-dd HH:mm[:ss]`` or month-first
     ``M/d/yyyy H:mm``; anything else, blank or NULL becomes NULL, never an error."""
@@ -371,7 +366,8 @@ def prepare_dataset(df: DataFrame) -> DataFrame:
     """Clean an export for analysis: drop exact duplicate rows, collapse whitespace in
     text, read number columns as numbers, parse date-named columns, impute the gaps.
     Rows that differ only in whitespace both survive (duplicates are dropped first)."""
-    deduped = drop_duplicate_rows(df)
+    # Written once: types, medians and minimums each take a pass of their own.
+    deduped = materialize(drop_duplicate_rows(df), "distinct-rows")
     text = {c for c in _string_columns(deduped)}
     cleaned = deduped.select(*[collapse_whitespace(_q(c)).alias(c) if c in text else _q(c)
                                for c in deduped.columns])

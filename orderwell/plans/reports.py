@@ -198,11 +198,6 @@ def approx_daily_distinct(lines: DataFrame, lg_config_k: int = 14) -> DataFrame:
                           F.hll_sketch_estimate("_p").cast("bigint").alias("approx_products"))
 
 
-#: Report order of the marts: newest day, biggest spender, biggest seller first.
-MART_ORDER = {"daily_sales": "order_date", "customer_summary": "total_spent",
-              "product_performance": "total_revenue"}
-
-
 def sorted_report(df: DataFrame, by: str) -> DataFrame:
     """Rows ordered by ``by`` descending with NULLs first (a range-partitioned sort)."""
     return df.orderBy(F.col(by).desc_nulls_first())

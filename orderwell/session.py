@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import uuid
 
+from pyspark import SparkContext
 from pyspark.sql import SparkSession
 
 #: Settings every job relies on: ANSI casts, UTC session clock, adaptive execution, and
@@ -72,6 +73,32 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     return f"{root.rstrip('/')}/orderwell/{label}-{uuid.uuid4().hex}"
 
 
+def temporary_path(spark: SparkSession, label: str) -> str:
+    """A fresh folder for an intermediate that nothing needs once the application ends."""
+    if spark.sparkContext not in _TEMPORARY:
+        _TEMPORARY[spark.sparkContext] = _deleted_on_exit(spark, scratch_path(spark, "run"))
+    return f"{_TEMPORARY[spark.sparkContext]}/{label}-{uuid.uuid4().hex}"
+
+
+#: The folder of each application that this process has run.
+_TEMPORARY: dict[SparkContext, str] = {}
+
+
+def _deleted_on_exit(spark: SparkSession, path: str) -> str:
+    """Make a new folder that the file system deletes when Spark's driver ends."""
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    files = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    files.mkdirs(folder)
+    files.deleteOnExit(folder)
+    return path
+
+
+def delete_folder(spark: SparkSession, path: str) -> None:
+    """Delete a folder that the caller wrote itself in this run."""
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
+
+
 def workspace_root(spark: SparkSession) -> str:
     """Default home for published tables: a folder inside the session's warehouse."""
     return spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/orderwell"

@@ -122,9 +122,9 @@ def serve_requests(requests: DataFrame, current: DataFrame, legacy: DataFrame,
             .select("request_id", "file_name", F.coalesce("rows", F.lit(0)).cast("bigint").alias("rows_appended")))
 
 
-def with_source_file(df: DataFrame) -> DataFrame:
+def with_source_file(df: DataFrame, column: str = "source_file") -> DataFrame:
     """Tag rows of a file-based DataFrame with the base name of the file they came from."""
-    return df.withColumn("source_file", F.col("_metadata.file_name"))
+    return df.withColumn(column, F.col("_metadata.file_name"))
 
 
 def union_exports(frames: list[DataFrame]) -> DataFrame:

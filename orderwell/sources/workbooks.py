@@ -26,6 +26,8 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from orderwell.sources.landing import with_source_file
+
 _NS = {"m": "http://schemas.openxmlformats.org/spreadsheetml/2006/main",
        "r": "http://schemas.openxmlformats.org/officeDocument/2006/relationships",
        "pr": "http://schemas.openxmlformats.org/package/2006/relationships"}
@@ -85,17 +87,18 @@ def _first_sheet(zf: zipfile.ZipFile) -> str:
     raise ValueError("workbook has no first sheet")
 
 
-def xlsx_rows(content: bytes) -> list[list[str | None]]:
-    """All rows of the first sheet as text cells (None for empty cells)."""
+def xlsx_rows(content: bytes) -> Iterator[list[str | None]]:
+    """The rows of the first sheet as text cells (None for empty cells), read as asked for."""
     with zipfile.ZipFile(io.BytesIO(content)) as zf:
         shared = []
         if "xl/sharedStrings.xml" in zf.namelist():
             for si in ET.fromstring(zf.read("xl/sharedStrings.xml")).findall("m:si", _NS):
                 shared.append("".join(t.text or "" for t in si.iter(f"{{{_NS['m']}}}t")))
         dates = _date_styles(zf)
-        sheet = ET.fromstring(zf.read(_first_sheet(zf)))
-    rows: list[list[str | None]] = []
-    for row in sheet.findall("m:sheetData/m:row", _NS):
+        sheet = zf.open(_first_sheet(zf))
+    for _, row in ET.iterparse(sheet):
+        if row.tag != f"{{{_NS['m']}}}row":
+            continue
         cells: dict[int, str | None] = {}
         for c in row.findall("m:c", _NS):
             kind, style = c.get("t", "n"), int(c.get("s", "0"))
@@ -117,17 +120,17 @@ def xlsx_rows(content: bytes) -> list[list[str | None]]:
                 text = _number_text(v.text)
             cells[_column_index(c.get("r"))] = text
         width = max(cells) + 1 if cells else 0
-        rows.append([cells.get(i) for i in range(width)])
-    return rows
+        row.clear()
+        yield [cells.get(i) for i in range(width)]
 
 
-def csv_rows(content: bytes) -> list[list[str | None]]:
+def csv_rows(content: bytes) -> Iterator[list[str | None]]:
     """Rows of a UTF-8 CSV file (with or without a byte-order mark)."""
     text = content.decode("utf-8-sig")
-    return [list(r) for r in csv.reader(io.StringIO(text))]
+    return csv.reader(io.StringIO(text))
 
 
-def decode(path: str, content: bytes) -> list[list[str | None]]:
+def decode(path: str, content: bytes) -> Iterator[list[str | None]]:
     return xlsx_rows(content) if path.lower().endswith(".xlsx") else csv_rows(content)
 
 
@@ -139,8 +142,7 @@ def _headers_of(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for pdf in batches:
         out = []
         for path, content in zip(pdf["path"], pdf["content"]):
-            rows = decode(path, content)
-            for i, h in enumerate(rows[0] if rows else []):
+            for i, h in enumerate(next(decode(path, content), [])):
                 out.append((str(h), i))
         yield pd.DataFrame(out, columns=["header", "position"])
 
@@ -160,11 +162,9 @@ def read_workbooks(spark: SparkSession, path: str, glob: str = "*.xlsx") -> Data
         for pdf in batches:
             for file_path, content in zip(pdf["path"], pdf["content"]):
                 rows = decode(file_path, content)
-                if not rows:
-                    continue
-                index = {str(h): i for i, h in enumerate(rows[0])}
+                index = {str(h): i for i, h in enumerate(next(rows, []))}
                 records = []
-                for n, row in enumerate(rows[1:], start=1):
+                for n, row in enumerate(rows, start=1):
                     rec = [_clean(row[index[h]]) if h in index and index[h] < len(row) else None for h in names]
                     records.append(rec + [posixpath.basename(file_path), n])
                 yield pd.DataFrame(records, columns=[*names, "source_file", "source_row"])
@@ -172,16 +172,21 @@ def read_workbooks(spark: SparkSession, path: str, glob: str = "*.xlsx") -> Data
     return files.mapInPandas(rows_of, schema)
 
 
-def read_csv_exports(spark: SparkSession, path: str, infer: bool = False) -> DataFrame:
+def read_csv_exports(spark: SparkSession, path: str, infer: bool = False,
+                     file_column: str = "source_file") -> DataFrame:
     """Headed UTF-8 CSV (a leading byte-order mark is dropped), all text unless ``infer``;
-    quoted fields may span lines. Tagged with the file's base name."""
+    quoted fields may span lines. An empty cell is NULL, a quoted one without text is an
+    empty text. Tagged with the file's base name in ``file_column``."""
     df = (spark.read.option("header", True).option("multiLine", True).option("escape", '"')
+          # By default a quoted empty text would be NULL too.
+          .option("nullValue", "\0")
           .option("inferSchema", infer).csv(path))
-    return df.withColumn("source_file", F.regexp_extract(F.col("_metadata.file_name"), r"([^/]+)$", 1))
+    return with_source_file(df, file_column)
 
 
 def write_csv(df: DataFrame, path: str, bom: bool = False) -> None:
-    """Headed CSV part files; with ``bom`` the first header carries a byte-order mark so
-    spreadsheet programs detect UTF-8."""
+    """Headed CSV part files in a new folder, outer spaces kept; with ``bom`` the first
+    header carries a byte-order mark so spreadsheet programs detect UTF-8."""
     out = df.withColumnRenamed(df.columns[0], "\ufeff" + df.columns[0]) if bom else df
-    out.write.mode("overwrite").option("header", True).option("escape", '"').csv(path)
+    (out.write.option("header", True).option("escape", '"').option("ignoreLeadingWhiteSpace", False)
+     .option("ignoreTrailingWhiteSpace", False).csv(path))

@@ -6,6 +6,7 @@ from __future__ import annotations
 
 import pytest
 
+from orderwell import jobs
 from orderwell.plans.warehouse import Warehouse
 from orderwell.sources import tables
 from orderwell.functions.rules import RuleBook
@@ -38,7 +39,6 @@ def test_fact_lines_are_not_dealt_out_by_a_handful_of_values(warehouse):
 
 
 def test_filters_and_columns_reach_the_scan(spark, sf_small):
-    from orderwell import jobs
     plan = jobs.null_key_rows(spark, sf_small)._jdf.queryExecution().executedPlan().toString()
     assert "PushedFilters: [IsNull(ma_don_hang)]" in plan
     assert "ReadSchema: struct<ma_don_hang:string,ten_san_pham:string,source_file:string" in plan
@@ -48,3 +48,9 @@ def test_first_row_per_key_is_limited_before_the_shuffle(spark, sf_small):
     wh = Warehouse(tables.export_rows(spark, sf_small), RuleBook.from_dataframe(tables.rule_terms(spark, sf_small)))
     plan = wh.silver_orders._jdf.queryExecution().executedPlan().toString()
     assert "WindowGroupLimit" in plan and "Partial" in plan
+
+
+@pytest.mark.parametrize("mart", ["daily_sales", "customer_summary", "product_performance"])
+def test_marts_do_not_sort_fact_lines_to_aggregate_them(spark, sf_small, mart):
+    plan = _plan(getattr(jobs.warehouse(spark, sf_small), mart))
+    assert "SortAggregate" not in plan and "ObjectHashAggregate" not in plan, plan

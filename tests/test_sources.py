@@ -7,8 +7,12 @@ import os
 import uuid
 import zipfile
 
+from pyspark.sql import functions as F
+
+from orderwell import jobs
 from orderwell.session import workspace_root
-from orderwell.sources import database, workbooks
+from orderwell.sources import database, tables, workbooks
+from tests.conftest import rows_of
 
 CONTENT_TYPES = ('<?xml version="1.0"?><Types xmlns="http://schemas.openxmlformats.org/package/2006/content-types">'
                  '<Default Extension="xml" ContentType="application/xml"/></Types>')
@@ -48,7 +52,7 @@ def _workbook() -> bytes:
 
 
 def test_xlsx_cells():
-    rows = workbooks.xlsx_rows(_workbook())
+    rows = list(workbooks.xlsx_rows(_workbook()))
     assert rows[0] == ["Mã đơn hàng", "Số lượng", "Ngày", "Ghi chú"]
     assert rows[1] == ["220101AAA", "2", "2022-01-01 12:00", "NA"]
     assert rows[2] == ["220101BBB", "0.05"]
@@ -88,3 +92,12 @@ def test_jdbc_publish_replace_and_append(spark):
     assert database.read_jdbc(spark, url, "published_rows", props).count() == 4
     database.publish_jdbc(df, url, "published_rows", "overwrite", props)
     assert sorted(tuple(r) for r in database.read_jdbc(spark, url, "published_rows", props).collect()) == [(1, "a"), (2, "b")]
+
+
+def test_merged_exports_keep_every_row_and_value(spark, odd_dir):
+    merged = jobs.merge_exports(spark, odd_dir)
+    assert merged.filter("merged_file IS NULL").isEmpty()
+    want = tables.export_rows(spark, odd_dir).unionByName(tables.legacy_export_rows(spark, odd_dir),
+                                                          allowMissingColumns=True)
+    want = want.select(*[F.col(c).cast("string") for c in want.columns])
+    assert rows_of(merged.drop("merged_file").collect()) == rows_of(want.collect())
