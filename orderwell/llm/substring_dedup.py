@@ -5,7 +5,9 @@ runs in it, the one with the least hash. Equal windows have equal anchors, so a
 cut into segments of neighbouring windows with one anchor, and only segments whose anchor
 several documents have can hold a repeat. Those are dealt out by anchor; each task indexes
 its segments and streams them through the index, to find for every window the first
-document that has it.
+document that has it. An anchor in a widely shared passage has too many segments for one
+index. They are dealt out to several, and windows that are new to their index are compared
+between the indexes, by a digest of all their words.
 """
 
 from __future__ import annotations
@@ -16,7 +18,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from xxhash import xxh3_64_intdigest
+from xxhash import xxh3_64_intdigest, xxh3_128_digest
 
 from orderwell.llm.fm_index import FMIndex
 from orderwell.llm.groups import runs
@@ -25,9 +27,11 @@ from orderwell.operators.materialize import materialize
 
 #: Words of an anchor.
 ANCHOR = 12
-#: Segments that one index holds at least, if the task has as many. Segments with one anchor
-#: always share an index.
+#: Segments that one index holds at least, if the task has as many.
 INDEXED = 8000
+#: Segments with one anchor that share an index. If there are more, they are dealt out to
+#: shards of about so many.
+CROWD = 1000
 
 
 def segments(words: list[bytes], window: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -60,8 +64,8 @@ def _covered(first: np.ndarray, count: np.ndarray) -> list[int]:
     return spans
 
 
-def repeated_spans(docs: DataFrame, window: int) -> DataFrame:
-    """(``doc_id``, ``start``, ``n``): runs of words that an earlier document has."""
+def shared_segments(docs: DataFrame, window: int, crowd: int = CROWD) -> DataFrame:
+    """Segments whose anchor several documents have, and the ``shards`` of that anchor."""
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = [segments((t or b"").split(), window) for t in batch.column(1).to_pylist()]
@@ -71,40 +75,61 @@ def repeated_spans(docs: DataFrame, window: int) -> DataFrame:
 
     every = materialize(docs.mapInArrow(cut, "doc_id long, anchor long, digest long, start long, windows long"),
                         "text-segments")
-    shared = every.groupBy("anchor").agg(F.min("doc_id").alias("a"), F.max("doc_id").alias("b")).filter("a < b")
-    every = materialize(every.join(shared.select("anchor"), "anchor", "left_semi"), "shared-segments")
-    # Of equal segments, only the first document's is indexed and searched.
-    firsts = every.groupBy("anchor", "digest").agg(F.min(F.struct("doc_id", "start", "windows")).alias("f"))
-    wanted = firsts.select("f.*", "anchor", "digest").groupBy("doc_id").agg(
-        F.collect_list(F.struct("anchor", "digest", "start", "windows")).alias("own"))
+    shared = (every.groupBy("anchor").agg(F.min("doc_id").alias("a"), F.max("doc_id").alias("b"),
+                                          F.ceil(F.count("*") / crowd).alias("shards")).filter("a < b"))
+    return materialize(every.join(shared.select("anchor", "shards"), "anchor"), "shared-segments")
+
+
+def first_segments(every: DataFrame) -> DataFrame:
+    """Of equal segments the first document's, with the ``key`` of its anchor's shard."""
+    key = F.xxhash64("anchor", F.pmod("digest", "shards"))
+    return (every.groupBy("anchor", "digest", "shards").agg(F.min(F.struct("doc_id", "start", "windows")).alias("f"))
+            .select("f.*", "anchor", "digest", (F.col("shards") > 1).alias("crowded"), key.alias("key")))
+
+
+def repeated_spans(docs: DataFrame, window: int, crowd: int = CROWD) -> DataFrame:
+    """(``doc_id``, ``start``, ``n``): runs of words that an earlier document has."""
+    every = shared_segments(docs, window, crowd)
+    firsts = first_segments(every)
+    wanted = firsts.groupBy("doc_id").agg(
+        F.collect_list(F.struct("key", "crowded", "anchor", "digest", "start", "windows")).alias("own"))
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for doc, text, own in zip(*(c.to_pylist() for c in batch.columns)):
                 words = text.split()
                 parts = [b" ".join(words[s["start"]:s["start"] + s["windows"] + window - 1]) for s in own]
-                yield pa.record_batch([pa.array([s["anchor"] for s in own], pa.int64()),
-                                       pa.array([s["digest"] for s in own], pa.int64()),
+                yield pa.record_batch([*(pa.array([s[k] for s in own], pa.int64()) for k in ("key", "anchor", "digest")),
+                                       pa.array([s["crowded"] for s in own], pa.bool_()),
                                        pa.array([doc] * len(own), pa.int64()), pa.array(parts, pa.binary())],
-                                      ["anchor", "digest", "first", "words"])
+                                      ["key", "anchor", "digest", "crowded", "first", "words"])
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for table in runs(batches, "anchor", least=INDEXED):
-            anchors, digests, owners = (table[c].to_numpy() for c in ("anchor", "digest", "first"))
-            found = _earlier_windows(table["words"].to_pylist(), owners, window)
-            lengths = [len(f) for f in found]
-            yield pa.record_batch([pa.array(np.repeat(anchors, lengths)), pa.array(np.repeat(digests, lengths)),
-                                   pa.array(np.repeat(owners, lengths)),
-                                   *(pa.array(np.concatenate([f[:, k] for f in found]).astype(np.int64)) for k in (0, 1))],
-                                  ["anchor", "digest", "first", "at", "n"])
+        for table in runs(batches, "key", least=INDEXED):
+            texts, owners = table["words"].to_pylist(), table["first"].to_numpy()
+            found, new = _earlier_windows(texts, owners, window)
+            new = [starts if c else starts[:0] for starts, c in zip(new, table["crowded"].to_pylist())]
+            digests = [d for t, starts in zip(texts, new) if len(starts) for d in _digests(t, starts, window)]
+            spans = [np.stack([starts, np.full(len(starts), window)], axis=1) for starts in new]
+            for parts, names in ((found, [None] * sum(map(len, found))), (spans, digests)):
+                lengths = [len(p) for p in parts]
+                yield pa.record_batch([*(pa.array(np.repeat(table[c].to_numpy(), lengths)) for c in ("anchor", "digest", "first")),
+                                       *(pa.array(np.concatenate([p[:, k] for p in parts]).astype(np.int64)) for k in (0, 1)),
+                                       pa.array(names, pa.binary())],
+                                      ["anchor", "digest", "first", "at", "n", "window"])
 
     texts = (docs.join(wanted, "doc_id").select("doc_id", "text", "own")
-             .mapInArrow(read, "anchor long, digest long, first long, words binary"))
-    earlier = (texts.repartition("anchor").sortWithinPartitions("anchor")
-               .mapInArrow(search, "anchor long, digest long, first long, at long, n long"))
+             .mapInArrow(read, "key long, anchor long, digest long, crowded boolean, first long, words binary"))
+    found = materialize(texts.repartition("key").sortWithinPartitions("key").mapInArrow(
+        search, "anchor long, digest long, first long, at long, n long, window binary"), "found-windows")
+    # Each shard has at most one document left with a window; the first of them all keeps it.
+    new = found.filter("window IS NOT NULL")
+    several = new.groupBy("window").agg(F.min("first").alias("a"), F.max("first").alias("b")).filter("a < b")
+    earlier = (found.filter("window IS NULL").drop("window")
+               .union(new.join(several, "window").filter("first > a").drop("window", "a", "b")))
     # The first document's own repeats are those found in yet earlier documents; each later
     # document with the segment repeats all of it.
-    first = firsts.select("anchor", "digest", F.col("f.doc_id").alias("first"))
+    first = firsts.select("anchor", "digest", F.col("doc_id").alias("first"))
     later = (every.join(first, ["anchor", "digest"]).filter("doc_id > first")
              .select("doc_id", "start", (F.col("windows") + (window - 1)).alias("n")))
     own = (every.join(earlier, ["anchor", "digest"]).filter("doc_id = first")
@@ -112,8 +137,14 @@ def repeated_spans(docs: DataFrame, window: int) -> DataFrame:
     return later.union(own)
 
 
-def _earlier_windows(texts: list[bytes], owners: np.ndarray, window: int) -> list[np.ndarray]:
-    """For each text, the runs of words that an earlier owner's text has: (start, words)."""
+def _digests(text: bytes, starts: np.ndarray, window: int) -> list[bytes]:
+    h = word_hashes(text.split())
+    return [xxh3_128_digest(h[a:a + window]) for a in starts.tolist()]
+
+
+def _earlier_windows(texts: list[bytes], owners: np.ndarray, window: int) -> tuple[list[np.ndarray], list[np.ndarray]]:
+    """For each text, the runs of words that an earlier owner's text has: (start, words).
+    Then for each text the starts of its windows that no earlier owner's text has."""
     split = [t.split() for t in texts]
     numbers: dict[bytes, int] = {}
     flat = [numbers.setdefault(w, len(numbers) + 1) for words in split for w in (*words, None)]
@@ -123,15 +154,18 @@ def _earlier_windows(texts: list[bytes], owners: np.ndarray, window: int) -> lis
     lengths = np.fromiter((len(w) + 1 for w in split), np.int64, len(split))
     starts = np.cumsum(lengths) - lengths
     places = np.repeat(owners, lengths)
-    earlier = FMIndex(words, places, window).first_owners(words, starts) < places
-    out = []
+    first = FMIndex(words, places, window).first_owners(words, starts)
+    earlier = first < places
+    out, new = [], []
     for a, n in zip(starts, lengths):
         edges = np.flatnonzero(np.diff(earlier[a:a + n].astype(np.int8), prepend=0, append=0))
         out.append(np.stack([edges[::2], edges[1::2] - edges[::2] + window - 1], axis=1))
-    return out
+        new.append(np.flatnonzero(first[a:a + n] == places[a:a + n]))
+    return out, new
 
 
-def remove_repeats(docs: DataFrame, window: int = 50, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
+def remove_repeats(docs: DataFrame, window: int = 50, doc_id: str = "doc_id", text: str = "text",
+                   crowd: int = CROWD) -> DataFrame:
     """Remove every word inside a window that also starts in a document with a smaller id.
 
     Returns one row per document: ``doc_id``, ``kept`` (the other words, joined by a space),
@@ -141,11 +175,12 @@ def remove_repeats(docs: DataFrame, window: int = 50, doc_id: str = "doc_id", te
     number, and ``window`` from 2 to 63.
 
     Equal segments are merged before they are compared, so many copies cost no more than
-    one. Segments that differ but have one anchor, as in near copies, share a task.
+    one. Segments that differ but have one anchor, as in near copies, share a task in shards
+    of about ``crowd``, however many documents have a passage.
     """
     docs = docs.select(F.col(doc_id).cast("long").alias("doc_id"),
                        F.coalesce(F.col(text), F.lit("")).cast("binary").alias("text"))
-    spans = repeated_spans(docs, window).groupBy("doc_id").agg(
+    spans = repeated_spans(docs, window, crowd).groupBy("doc_id").agg(
         F.sort_array(F.collect_set(F.struct("start", "n"))).alias("spans"))
 
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -1,10 +1,13 @@
 from __future__ import annotations
 
+import random
+
 import numpy as np
 import pytest
 
 from orderwell.llm.fm_index import FMIndex, WaveletMatrix
-from orderwell.llm.substring_dedup import remove_repeats
+from orderwell.llm.substring_dedup import first_segments, remove_repeats, shared_segments
+from tests.llm.conftest import prose
 
 
 def expected(corpus, window: int) -> dict:
@@ -28,6 +31,29 @@ def test_equals_comparing_every_window(documents, corpus, window):
     assert {r.doc_id: (r.kept, r.n_words, r.n_removed) for r in got} == want
 
 
+@pytest.mark.parametrize("window", [50, 15])
+def test_a_phrase_in_every_document_is_dealt_out(spark, window):
+    """Made-up texts that share a phrase, each among its own words or those of a neighbour."""
+    rng = random.Random(2)
+    phrase, own = prose(rng, 30), [prose(rng, 40) for _ in range(200)]
+    corpus = [(k, f"{own[k]} {phrase} {own[k - k % 3]}", None) for k in range(200)]
+    corpus += [(200 + k, f"{own[k]} {phrase} {own[0]}", None) for k in range(50)]
+    docs = spark.createDataFrame(corpus, "doc_id long, text string, source string").repartition(5)
+    segments = first_segments(shared_segments(docs.selectExpr("doc_id", "cast(text AS binary)"), window, crowd=20))
+    assert segments.groupBy("anchor").count().agg({"count": "max"}).first()[0] > 60
+    assert segments.groupBy("key").count().agg({"count": "max"}).first()[0] <= 40
+    got = remove_repeats(docs, window, crowd=20).collect()
+    want = expected(corpus, window)
+    assert sum(n > 0 for _, _, n in want.values()) > 50
+    assert {r.doc_id: (r.kept, r.n_words, r.n_removed) for r in got} == want
+
+
+@pytest.mark.parametrize("crowd", [1, 3])
+def test_crowded_anchors_change_no_result(documents, corpus, crowd):
+    got = remove_repeats(documents, 15, crowd=crowd).collect()
+    assert {r.doc_id: (r.kept, r.n_words, r.n_removed) for r in got} == expected(corpus, 15)
+
+
 def test_no_documents(no_documents):
     assert remove_repeats(no_documents).count() == 0
 
