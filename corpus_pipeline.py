@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderwell.llm.decontaminate import find_benchmark_passages
-from orderwell.llm.language import UNDETERMINED, identify_languages, learn_profiles
+from orderwell.llm.language import UNDETERMINED, identify_languages, learn_profiles, with_letters
 from orderwell.llm.mixing import mix_sources, repeat_by_copies
 from orderwell.llm.near_dedup import near_duplicates
 from orderwell.llm.queries import (END_OF_DOCUMENT, default_tokenizer, is_contaminated, source_weights, table,
@@ -21,8 +21,14 @@ from orderwell.session import scratch_path
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents without any text in a language: empty ones, and those of marks and
-    digits only."""
-    found = identify_languages(docs, learn_profiles(docs))
+    digits only.
+
+    Languages are learned from the documents that name theirs. If none does, all documents
+    with letters stay."""
+    profiles = learn_profiles(docs)
+    if not profiles:
+        return with_letters(docs)
+    found = identify_languages(docs, profiles)
     return found.filter(F.col("lang_pred") != UNDETERMINED).select(*docs.columns)
 
 

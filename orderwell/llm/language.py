@@ -94,6 +94,15 @@ def classify(text: str | None, languages: list[str], grams: list[np.ndarray],
     return languages[best], 1.0 - float(distances[best]) / (size * len(own))
 
 
+def with_letters(docs: DataFrame, text: str = "text") -> DataFrame:
+    """The documents whose text has any letter."""
+    @F.pandas_udf("boolean")
+    def any_letter(texts: pd.Series) -> pd.Series:
+        return pd.Series([any(map(str.isalpha, t or "")) for t in texts], dtype=bool)
+
+    return docs.filter(any_letter(text))
+
+
 def identify_languages(docs: DataFrame, profiles: dict[str, list[int]], text: Column | str = "text",
                        size: int = PROFILE_SIZE) -> DataFrame:
     """Add ``lang_pred`` and ``score`` (0 to 1) to ``docs``, from the whole text alone.

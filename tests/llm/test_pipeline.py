@@ -11,6 +11,13 @@ from tests.conftest import data_root
 needs_tokenizer = pytest.mark.skipif("TOKENIZER_DIR" not in os.environ, reason="TOKENIZER_DIR is not set")
 
 
+def test_documents_stay_if_none_names_its_language(spark):
+    docs = spark.createDataFrame([(1, "some words", None), (2, "12 ?!", None), (3, None, None), (4, "漢字", None)],
+                                 "doc_id long, text string, lang string")
+    kept = corpus_pipeline.keep_known_languages(spark, docs, "")
+    assert kept.columns == docs.columns and {r.doc_id for r in kept.collect()} == {1, 4}
+
+
 @needs_tokenizer
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 def test_all_stages(spark, folder):
