@@ -20,16 +20,18 @@ from orderwell.session import scratch_path
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents without any text in a language: empty ones, and those of marks and
-    digits only.
+    """Drop documents without any text in a known language: empty ones, those of marks and
+    digits only, and those that have nothing in common with any language learned.
 
     Languages are learned from the documents that name theirs. If none does, all documents
-    with letters stay."""
+    with letters stay. A document that names its language is in a known one, even if it is
+    too short to have any of the language's frequent letters."""
     profiles = learn_profiles(docs)
     if not profiles:
         return with_letters(docs)
     found = identify_languages(docs, profiles)
-    return found.filter(F.col("lang_pred") != UNDETERMINED).select(*docs.columns)
+    known = (F.col("lang_pred") != UNDETERMINED) & ((F.col("score") > 0) | docs["lang"].isNotNull())
+    return found.filter(known).select(*docs.columns)
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

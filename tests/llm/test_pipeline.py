@@ -18,6 +18,12 @@ def test_documents_stay_if_none_names_its_language(spark):
     assert kept.columns == docs.columns and {r.doc_id for r in kept.collect()} == {1, 4}
 
 
+def test_documents_like_no_known_language_go(spark):
+    docs = spark.createDataFrame([(1, "some words of the text", "en"), (2, "other words", None), (3, "άλλη γλώσσα", None),
+                                  (4, "12 ?!", "en")], "doc_id long, text string, lang string")
+    assert {r.doc_id for r in corpus_pipeline.keep_known_languages(spark, docs, "").collect()} == {1, 2}
+
+
 @needs_tokenizer
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 def test_all_stages(spark, folder):
