@@ -16,6 +16,7 @@ from orderwell.llm.near_dedup import near_duplicates
 from orderwell.llm.queries import (END_OF_DOCUMENT, default_tokenizer, is_contaminated, source_weights, table,
                                    word_count)
 from orderwell.llm.token_files import read_token_files, write_token_files
+from orderwell.operators.materialize import materialize
 from orderwell.session import scratch_path
 
 
@@ -35,9 +36,15 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep the first document of each group that is at least 80% alike."""
-    kept = near_duplicates(docs).filter(F.col("component_id") == F.col("doc_id")).select("doc_id")
-    return docs.join(kept, "doc_id", "left_semi").select(*docs.columns)
+    """Keep the document with the smallest ``doc_id`` of each group that is at least 80% alike.
+
+    Rows are told apart by a number of their own, so ids may be missing or repeated; those
+    without an id come last."""
+    rows = materialize(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered-documents")
+    groups = near_duplicates(rows, doc_id="_row").select(F.col("doc_id").alias("_row"), "component_id")
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "_row"))
+    kept = rows.select("_row", "doc_id").join(groups, "_row").groupBy("component_id").agg(first.alias("first"))
+    return rows.join(kept.select("first._row"), "_row", "left_semi").select(*docs.columns)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -24,6 +24,17 @@ def test_documents_like_no_known_language_go(spark):
     assert {r.doc_id for r in corpus_pipeline.keep_known_languages(spark, docs, "").collect()} == {1, 2}
 
 
+def test_one_near_copy_stays_whatever_the_ids(spark):
+    """Made-up texts: two without an id, a row that occurs twice, and an id that two texts have."""
+    a, b, c, d, e = (" ".join(f"{name}{k}" for k in range(40)) for name in "abcde")
+    rows = [(None, a), (None, b), (7, c), (7, c), (8, d), (8, e), (None, d), (9, d + " more"), (5, None), (5, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    kept = corpus_pipeline.keep_one_of_near_copies(spark, docs, "")
+    assert kept.columns == docs.columns
+    want = [(None, a), (None, b), (7, c), (8, d), (8, e), (5, None), (5, None)]
+    assert sorted(map(str, map(tuple, kept.collect()))) == sorted(map(str, want))
+
+
 @needs_tokenizer
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 def test_all_stages(spark, folder):
