@@ -90,13 +90,14 @@ def seen_twice(docs: DataFrame, text: str = "text", n_bits: int = FILTER_BITS) -
 
 
 def drop_common_lines(docs: DataFrame, min_docs: int = 10, doc_id: str = "doc_id", text: str = "text",
-                      n_bits: int = FILTER_BITS) -> DataFrame:
+                      n_bits: int = FILTER_BITS, keep_first: bool = False) -> DataFrame:
     """Remove every line whose key occurs in at least ``min_docs`` (2 or more) documents.
 
     Returns one row per row of ``docs``: ``doc_id``, ``kept`` (the other lines, joined by a
     line break), ``n_lines`` and ``n_dropped``. A document counts once for a key, however
     often it has the line. Keys without a character are always kept. NULL and the empty
-    text are one empty line. ``doc_id`` must be unique.
+    text are one empty line. ``doc_id`` must be unique. With ``keep_first``, the first such
+    line in the document with the smallest id stays.
     """
     if min_docs < 2:
         raise ValueError("min_docs must be at least 2")
@@ -118,16 +119,24 @@ def drop_common_lines(docs: DataFrame, min_docs: int = 10, doc_id: str = "doc_id
 
     id_type = docs.schema["doc_id"].dataType.simpleString()
     lines = materialize(docs.mapInArrow(suspects, f"doc_id {id_type}, key binary"), "suspect-lines")
-    common = lines.groupBy("key").count().filter(F.col("count") >= min_docs).select("key")
+    counts = lines.groupBy("key").agg(F.count("*").alias("n"), *([F.min("doc_id").alias("first")] if keep_first else []))
+    common = counts.filter(F.col("n") >= min_docs).drop("n")
     # Of each document's suspect lines only the common ones come back, as one list.
-    dropped = lines.join(common, "key", "left_semi").groupBy("doc_id").agg(F.collect_list("key").alias("keys"))
+    own = F.when(F.col("doc_id") == F.col("first"), F.col("key")) if keep_first else F.lit(None).cast("binary")
+    dropped = (lines.join(common, "key", "inner" if keep_first else "left_semi").groupBy("doc_id")
+               .agg(F.collect_list("key").alias("keys"), F.collect_list(own).alias("once")))
 
     def rewrite(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             kept, counts = [], []
-            for t, keys in zip(batch.column(1).to_pylist(), batch.column(2).to_pylist()):
-                lines, keys = (t or b"").split(b"\n"), set(keys or ())
-                stay = [x for x in lines if xxh3_128_digest(line_key(x)) not in keys] if keys else lines
+            for t, keys, once in zip(*(batch.column(k).to_pylist() for k in (1, 2, 3))):
+                lines, stay, keys, once = (t or b"").split(b"\n"), [], set(keys or ()), set(once or ())
+                for line in lines if keys else ():
+                    key = xxh3_128_digest(line_key(line))
+                    if key not in keys or key in once:
+                        stay.append(line)
+                        once.discard(key)
+                stay = stay if keys else lines
                 kept.append(b"\n".join(stay))
                 counts.append((len(lines), len(lines) - len(stay)))
             yield pa.record_batch([batch.column(0), pa.array(kept, pa.binary()).cast(pa.string()),
@@ -135,5 +144,5 @@ def drop_common_lines(docs: DataFrame, min_docs: int = 10, doc_id: str = "doc_id
                                   [batch.column(0), pa.array([], pa.string()), pa.array([], pa.int64()),
                                    pa.array([], pa.int64())], ["doc_id", "kept", "n_lines", "n_dropped"])
 
-    return docs.join(dropped, "doc_id", "left").select("doc_id", "text", "keys").mapInArrow(
+    return docs.join(dropped, "doc_id", "left").select("doc_id", "text", "keys", "once").mapInArrow(
         rewrite, f"doc_id {id_type}, kept string, n_lines long, n_dropped long")

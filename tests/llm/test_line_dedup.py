@@ -28,6 +28,13 @@ def test_equals_counting_every_line(documents, corpus, least, n_bits):
     assert {r.doc_id: (r.kept, r.n_lines, r.n_dropped) for r in got} == expected(corpus, least)
 
 
+def test_first_occurrence_can_stay(spark):
+    """Made-up lines; the first document has the common one twice."""
+    docs = spark.createDataFrame([(3, "x\nMenu"), (1, "a\nmenu\nMENU"), (2, " menu\nb")], "doc_id long, text string")
+    got = drop_common_lines(docs, min_docs=2, n_bits=1 << 20, keep_first=True).collect()
+    assert {r.doc_id: (r.kept, r.n_dropped) for r in got} == {1: ("a\nmenu", 1), 2: ("b", 1), 3: ("x", 1)}
+
+
 def test_no_documents(no_documents):
     assert drop_common_lines(no_documents).count() == 0
 
