@@ -96,9 +96,10 @@ def dim_customer(customers: DataFrame, lines: DataFrame, rules: RuleBook, as_of:
         F.coalesce("days_since_last_order", F.lit(NO_ORDER_RECENCY)).cast("int")
         .alias("days_since_last_order"),
     )
+    # The identity of one customer can be NULL, so the scores are joined by the id.
     scored = with_ntiles(joined, rfm_columns("days_since_last_order", "total_orders",
-                                             "total_spent", "buyer_username"),
-                         "buyer_username", ["days_since_last_order", "total_orders", "total_spent"],
+                                             "total_spent", "buyer_username"), "customer_id",
+                         ["buyer_username", "days_since_last_order", "total_orders", "total_spent"],
                          label="dim-customer-rfm")
     return scored.select(
         "customer_id", "raw_buyer_username", "buyer_username", "is_guest_customer",

@@ -23,20 +23,21 @@ def rows_per_load(rows: DataFrame) -> DataFrame:
     return rows.groupBy("source_file", "loaded_at").agg(F.count(F.lit(1)).cast("bigint").alias("rows"))
 
 
-def align_to_landing(rows: DataFrame) -> DataFrame:
-    """Order and type the columns as the landing table; absent headers become NULL and a
-    column outside the layout is an error."""
-    unknown = [c for c in rows.columns if c not in LANDING_COLUMNS]
-    if unknown:
-        raise ValueError(f"columns not in the export layout: {unknown}")
+def align_to_landing(rows: DataFrame, keep_extra: bool = False) -> DataFrame:
+    """Order and type the columns as the landing table; absent headers become NULL. A
+    column outside the layout is an error, or with ``keep_extra`` follows the others."""
+    extra = [c for c in rows.columns if c not in LANDING_COLUMNS]
+    if extra and not keep_extra:
+        raise ValueError(f"columns not in the export layout: {extra}")
     return rows.select(*[F.col(f"`{c}`") if c in rows.columns else F.lit(None).cast("string").alias(c)
-                         for c in LANDING_COLUMNS])
+                         for c in LANDING_COLUMNS], *[F.col(f"`{c}`") for c in extra])
 
 
 def full_load(rows: DataFrame, landing_path: str) -> DataFrame:
     """Replace the landing table with ``rows`` as given (no trimming, casting or
-    de-duplication) and report the rows landed per file load, read back from the table."""
-    align_to_landing(rows).write.mode("overwrite").parquet(landing_path)
+    de-duplication; columns that older layouts left in a landing table are kept) and
+    report the rows landed per file load, read back from the table."""
+    align_to_landing(rows, keep_extra=True).write.mode("overwrite").parquet(landing_path)
     return rows_per_load(rows.sparkSession.read.parquet(landing_path))
 
 

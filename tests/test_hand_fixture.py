@@ -46,10 +46,9 @@ FIELDS = ["ma_don_hang", "ngay_dat_hang", "trang_thai_don_hang", "nguoi_mua", "s
           "tong_gia_ban_san_pham", "tong_gia_tri_don_hang_vnd", "trang_thai_tra_hang_hoan_tien"]
 
 
-@pytest.fixture(scope="module")
-def warehouse(spark, sf_small):
+def build(spark, sf_small, rows):
     records = []
-    for file, row, *values in ROWS:
+    for file, row, *values in rows:
         rec = dict.fromkeys(EXPORT_HEADERS)
         rec.update(zip(FIELDS, values))
         records.append([rec[h] for h in EXPORT_HEADERS] + [file, LOAD_A if file == "a" else LOAD_B, row])
@@ -59,6 +58,11 @@ def warehouse(spark, sf_small):
     return Warehouse(raw, rules, as_of=AS_OF)
 
 
+@pytest.fixture(scope="module")
+def warehouse(spark, sf_small):
+    return build(spark, sf_small, ROWS)
+
+
 def by(df, key):
     return {r[key]: r for r in df.collect()}
 
@@ -152,3 +156,14 @@ def test_checks(warehouse):
     failing = [(r.table_name, r.check_name, r.column_name, r.failures) for r in report if r.failures]
     assert failing == [("bronze_orders", "not_null", "order_id", 1)]
     assert all(r.should_warn == r.should_error == bool(r.failures) for r in report)
+
+
+def test_customer_without_identity_is_kept(spark, sf_small):
+    nobody = ("a", 8, None, "2022-01-02 00:00", *[None] * 11)
+    wh = build(spark, sf_small, [*ROWS, nobody])
+    rows = by(wh.dim_customer, "buyer_username")
+    assert set(rows) == {"an", "binh", "guest_104", "phone_0902", None}
+    assert (rows[None].total_orders, rows[None].days_since_last_order) == (0, 999)
+    assert sum(r.customers for r in reports.segment_summary(wh.dim_customer).collect()) == 5
+    report = quality.run_checks({"dim_customer": wh.dim_customer}, [("dim_customer", "not_null", "buyer_username")])
+    assert report.first().failures == 1
