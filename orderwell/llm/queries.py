@@ -13,11 +13,13 @@ from pyspark.sql import functions as F
 
 from orderwell.llm.decontaminate import find_benchmark_passages
 from orderwell.llm.language import identify_languages, learn_profiles
+from orderwell.llm.license_scan import Template, find_templates
 from orderwell.llm.line_dedup import drop_common_lines
 from orderwell.llm.mixing import mix_sources
 from orderwell.llm.near_dedup import near_duplicates
-from orderwell.llm.token_files import read_token_files, write_token_files
+from orderwell.llm.source_audit import audit_sources
 from orderwell.llm.substring_dedup import remove_repeats
+from orderwell.llm.token_files import read_token_files, write_token_files
 from orderwell.llm.url_filter import judge_urls
 from orderwell.operators.ranking import with_global_rank
 from orderwell.session import scratch_path
@@ -30,6 +32,27 @@ SOURCE_WEIGHTS = (3, 1, 2)
 END_OF_DOCUMENT = 2
 TOKENIZER_FILE = "byte_bpe_50k.json"
 
+#: Names of licenses, which count wherever they stand, and the notices that go with licenses.
+#: A Lesser or Affero notice has all words of the general one, so it counts as that.
+LICENSE_NAMES = (
+    Template("mit", "under the MIT License", phrase=True),
+    Template("apache-2", "Apache License, Version 2", phrase=True),
+    Template("cc-by-nc", "CC BY-NC", phrase=True),
+)
+LICENSE_NOTICES = (
+    Template("mit", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software "
+                    "and associated documentation files"),
+    Template("apache-2", "you may not use this file except in compliance with the License. You may obtain a copy of "
+                         "the License at apache.org/licenses/LICENSE-2.0"),
+    Template("bsd", "Redistribution and use in source and binary forms, with or without modification, are permitted "
+                    "provided that the following conditions are met"),
+    Template("gpl", "licensed under the GNU General Public License, version"),
+    Template("gpl", "redistribute it and/or modify it under the terms of the GNU General Public License as published "
+                    "by the Free Software Foundation"),
+    Template("mpl-2", "subject to the terms of the Mozilla Public License, v. 2.0"),
+    Template("cc-by-nc", "licensed under a Creative Commons Attribution-NonCommercial International License"),
+)
+
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
@@ -111,3 +134,20 @@ def contaminated_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def is_contaminated() -> Column:
     return ((F.col("n_hit") > 0) & (20 * F.col("n_hit") >= F.col("n_words"))).alias("contaminated")
+
+
+def licensed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which licenses each document names or quotes the notice of, and where it names them."""
+    docs = table(spark, data_dir, "documents").select("doc_id", "text")
+    found = find_templates(docs, [*LICENSE_NAMES, *LICENSE_NOTICES])
+    named = F.filter("matches", lambda m: m["template"] < len(LICENSE_NAMES))
+    labels = lambda matches: F.array_join(F.array_sort(F.array_distinct(matches["label"])), ",")
+    return found.withColumn("named", named).select(
+        "doc_id", "n_words", F.size("named").cast("long").alias("n_base"), F.array_min("named.start").alias("first_word"),
+        F.array_max("named.start").alias("last_word"), labels(F.col("named")).alias("base_labels"),
+        labels(F.col("matches")).alias("labels"), F.coalesce(F.array_max("matches.containment"), F.lit(0.0)).alias("score"))
+
+
+def source_differences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much the vocabularies of a language's sources differ, and each source's own terms."""
+    return audit_sources(table(spark, data_dir, "documents"))
