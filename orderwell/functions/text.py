@@ -26,3 +26,8 @@ def collapse_whitespace(c: Column | str) -> Column:
     """Strip both ends and turn every run of Unicode whitespace into one space."""
     c = F.col(c) if isinstance(c, str) else c
     return F.trim(F.regexp_replace(c, r"(?U)\s+", " "))
+
+
+def strip_all_spaces(c: Column | str) -> Column:
+    """Remove white space of any kind from both ends, no-break spaces included."""
+    return F.regexp_replace(c, r"(?U)^\s+|\s+$", "")

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderwell.functions.rules import RuleBook
-from orderwell.plans import reports
+from orderwell.plans import insights, reports
 from orderwell.plans.warehouse import Warehouse
 from orderwell.sources import tables
 
@@ -22,11 +22,11 @@ def load_rules(spark: SparkSession, data_dir: str) -> RuleBook:
     return RuleBook.from_dataframe(tables.rule_terms(spark, data_dir))
 
 
-def warehouse(spark: SparkSession, data_dir: str, as_of: dt.date | None = None) -> Warehouse:
-    """The warehouse over the current-layout export rows of ``data_dir``. Its lines and fact
-    are written once below the checkpoint folder, for all tables that are taken from it."""
+def warehouse(spark: SparkSession, data_dir: str, as_of: dt.date | None = None, many: bool = False) -> Warehouse:
+    """The warehouse over the current-layout export rows of ``data_dir``. To take ``many``
+    tables from it, its lines and fact are written once below the checkpoint folder."""
     return Warehouse(tables.export_rows(spark, data_dir), load_rules(spark, data_dir),
-                     as_of=as_of, materialize_lines=True, materialize_fact=True)
+                     as_of=as_of, materialize_lines=many, materialize_fact=many)
 
 
 # ------------------------------------------------------------------ warehouse tables
@@ -72,7 +72,7 @@ def dim_payment(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fact_orders(spark: SparkSession, data_dir: str, as_of: dt.date | None = None) -> DataFrame:
-    return warehouse(spark, data_dir, as_of).fact_orders
+    return warehouse(spark, data_dir, as_of, many=True).fact_orders
 
 
 def daily_sales(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -94,19 +94,19 @@ def gmv_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def orders_from_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.orders_from_lines(fact_orders(spark, data_dir))
+    return reports.orders_from_lines(warehouse(spark, data_dir).facts())
 
 
 def headline_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.headline_kpis(fact_orders(spark, data_dir))
+    return reports.headline_kpis(warehouse(spark, data_dir).facts())
 
 
 def category_share(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.category_share(fact_orders(spark, data_dir))
+    return reports.category_share(warehouse(spark, data_dir).facts("main_category"))
 
 
 def monthly_gmv(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.monthly_gmv(fact_orders(spark, data_dir))
+    return reports.monthly_gmv(warehouse(spark, data_dir).facts())
 
 
 def region_share(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -114,11 +114,11 @@ def region_share(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sale_event_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.sale_event_revenue(fact_orders(spark, data_dir))
+    return reports.sale_event_revenue(warehouse(spark, data_dir).facts())
 
 
 def payment_mix_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.payment_mix_by_region(fact_orders(spark, data_dir))
+    return reports.payment_mix_by_region(warehouse(spark, data_dir).facts("region"))
 
 
 def segment_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -126,13 +126,43 @@ def segment_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def carrier_delivery_performance(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.carrier_delivery_performance(fact_orders(spark, data_dir))
+    return reports.carrier_delivery_performance(warehouse(spark, data_dir).facts())
 
 
 def approx_daily_distinct(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.approx_daily_distinct(warehouse(spark, data_dir).silver_orders)
 
 
+def export_mart_reports(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+    """Write the marts as report files in the new folder ``path``: newest day, biggest
+    spender and best seller first. Returns every entry's position and amount."""
+    wh = warehouse(spark, data_dir, many=True)
+    return reports.export_mart_reports({name: wh.table(name) for name in reports.REPORT_ORDER},
+                                       _fresh_root(spark, "reports", path))
+
+
+# ------------------------------------------------------------------ analyses
+
+def order_line_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every version of an order line's status, return and delivery, with its period."""
+    return insights.order_line_history(warehouse(spark, data_dir).bronze_orders)
+
+
+def products_bought_together(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pairs of products in one order: how often, and how much more than by chance."""
+    return insights.products_bought_together(warehouse(spark, data_dir).silver_orders)
+
+
+def forecast_product_demand(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Units of each product expected in the next 28 days, with a test on the last 28."""
+    return insights.forecast_product_demand(warehouse(spark, data_dir).silver_orders)
+
+
+def match_guest_buyers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Buyers known only by phone, with the buyer who uses the same phone."""
+    return insights.match_guest_buyers(warehouse(spark, data_dir).silver_orders)
+
+
 # ------------------------------------------------------------------ landing and refresh
 
 def _fresh_root(spark: SparkSession, job: str, root: str | None) -> str:
@@ -201,7 +231,7 @@ def run_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     same tables a full refresh publishes)."""
     from orderwell.plans import quality
     from orderwell.plans.warehouse import TABLES
-    wh = warehouse(spark, data_dir)
+    wh = warehouse(spark, data_dir, many=True)
     return quality.run_checks({name: wh.table(name) for name in TABLES})
 
 
@@ -294,4 +324,4 @@ def preview_exports(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def customer_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Buyers by first-order month with their 30, 60 and 90 day repeat rates."""
-    return reports.customer_cohorts(fact_orders(spark, data_dir))
+    return reports.customer_cohorts(warehouse(spark, data_dir).facts("customer_order_seq"))

@@ -16,6 +16,7 @@ plan as an ``Expand`` that copies every line once per distinct expression.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -169,6 +170,14 @@ def dim_date(dates: DataFrame, as_of: dt.date, run_ts: dt.datetime | None = None
     return d.select(*[extra[c].alias(c) if c in extra else F.col(c) for c in DIM_DATE_COLUMNS])
 
 
+def carrier_group(rules: RuleBook) -> Column:
+    return rules.label("carrier_group", F.col("shipping_carrier"), "Other")
+
+
+def payment_group(rules: RuleBook) -> Column:
+    return rules.label("payment_group", F.col("payment_method"), "Other")
+
+
 def dim_shipping(lines: DataFrame, rules: RuleBook, run_ts: dt.datetime | None = None) -> DataFrame:
     """One row per carrier (a blank carrier is a value) with its smallest shipping method."""
     carriers = (lines.filter(F.col("shipping_carrier").isNotNull())
@@ -176,7 +185,7 @@ def dim_shipping(lines: DataFrame, rules: RuleBook, run_ts: dt.datetime | None =
     ided = dense_ids(carriers, [F.col("shipping_carrier").asc()], "shipping_id", label="shipping-ids")
     return ided.select(
         "shipping_id", "shipping_carrier", "shipping_method",
-        rules.label("carrier_group", F.col("shipping_carrier"), "Other").alias("carrier_group"),
+        carrier_group(rules).alias("carrier_group"),
         rules.label("carrier_type", F.col("shipping_carrier"), "Third Party Logistics").alias("carrier_type"),
         keys.hash_key("shipping_carrier", null_as="unknown").alias("shipping_key"),
         run_stamp(run_ts).alias("_gold_loaded_at"),
@@ -188,7 +197,7 @@ def dim_payment(lines: DataFrame, rules: RuleBook, run_ts: dt.datetime | None =
     methods = lines.filter(F.col("payment_method").isNotNull()).select("payment_method").distinct()
     ided = dense_ids(methods, [F.col("payment_method").asc()], "payment_method_id",
                      label="payment-ids")
-    group = rules.label("payment_group", F.col("payment_method"), "Other")
+    group = payment_group(rules)
     return ided.select(
         "payment_method_id", "payment_method",
         group.alias("payment_group"),
@@ -237,51 +246,95 @@ FACT_COLUMNS = [
 ]
 
 
-def fact_orders(lines: DataFrame, customers: DataFrame, products: DataFrame, dates: DataFrame,
-                shipping: DataFrame, payment: DataFrame, rules: RuleBook,
-                run_ts: dt.datetime | None = None) -> DataFrame:
-    """One row per silver order line with dimension keys, measures and flags.
-
-    Every lookup side is unique on its join key, so the line count is kept; misses
-    give NULL keys. The date dimension is bounded by the number of calendar days and is
-    broadcast; the other sides are left to adaptive execution, which broadcasts them
-    only when their measured size is under the broadcast threshold.
-    """
-    cust = customers.select("customer_id", "buyer_username", "customer_key", "region")
-    prod = first_per_key(products.select("product_id", "product_name", "product_key", "main_category"),
-                         ["product_name"], [F.col("product_id").asc()])
-    day = dates.select(F.col("date").alias("_day"), F.col("date_key").alias("order_date_key"),
-                       "is_double_day_sale", "sale_event_name")
-    ship = shipping.select("shipping_id", "shipping_carrier", "shipping_key", "carrier_group")
-    pay = payment.select("payment_method_id", "payment_method", "payment_key", "payment_group")
-    seq = order_sequence(lines)
-
-    f = (lines.withColumn("_day", F.to_date("order_date"))
-         .join(cust, "buyer_username", "left")
-         .join(prod, "product_name", "left")
-         .join(F.broadcast(day), "_day", "left")
-         .join(ship, "shipping_carrier", "left")
-         .join(pay, "payment_method", "left")
-         .join(seq, "order_id", "left"))
-    net = measures.net_revenue()
-    extra = {
+#: What an order line doesn't say itself: the line's column it is looked up by, and what is found.
+LOOKUPS = {
+    "buyer_username": ["customer_id", "customer_key", "region"],
+    "product_name": ["product_id", "product_key", "main_category"],
+    "shipping_carrier": ["shipping_id"],
+    "payment_method": ["payment_method_id"],
+    "order_id": ["customer_order_seq"],
+}
+#: Tells order lines apart: the landed row that each was taken from.
+LINE_KEY = ["loaded_at", "source_file", "source_row"]
+
+
+def measured_lines(lines: DataFrame, rules: RuleBook, run_ts: dt.datetime | None = None) -> DataFrame:
+    """Silver order lines with all measures, groups and flags of the fact that need no other
+    table. Nothing is moved, and columns that a reader leaves out are never computed."""
+    day = F.to_date("order_date")
+    made = {
+        "order_date_key": calendar.date_key(day),
+        "is_double_day_sale": calendar.is_double_day(day),
+        "sale_event_name": calendar.sale_event_name(day),
+        "carrier_group": F.when(F.col("shipping_carrier").isNotNull(), carrier_group(rules)),
+        "shipping_key": F.when(F.col("shipping_carrier").isNotNull(), keys.hash_key("shipping_carrier")),
+        "payment_group": F.when(F.col("payment_method").isNotNull(), payment_group(rules)),
+        "payment_key": F.when(F.col("payment_method").isNotNull(), keys.hash_key("payment_method")),
         "delivery_days": measures.delivery_days(),
         "delivery_status": measures.delivery_status(),
-        "net_revenue": net,
-        "profit_margin_pct": measures.profit_margin(net),
+        "net_revenue": measures.net_revenue(),
+        "profit_margin_pct": measures.profit_margin(measures.net_revenue()),
         "order_value_tier": rules.label("order_value_tier", F.col("order_total_vnd")),
-        "new_vs_repeat": F.when(F.col("customer_order_seq") == 1, "New").otherwise("Repeat"),
         "is_returned": F.coalesce(F.col("return_status").isNotNull() & (F.col("return_status") != ""),
                                   F.lit(False)),
         "is_completed": rules.matches("order_completed", F.col("order_status")),
         "is_cancelled": rules.matches("order_cancelled", F.col("order_status")),
         "_gold_loaded_at": run_stamp(run_ts),
     }
-    return f.select(*[extra[c].alias(c) if c in extra else F.col(c) for c in FACT_COLUMNS])
+    return lines.select(*[c for c in lines.columns if c not in made], *[v.alias(k) for k, v in made.items()])
+
+
+def with_lookups(lines: DataFrame, found: Sequence[str], table: Callable[[str, list[str]], DataFrame]) -> DataFrame:
+    """Add columns of other tables (``LOOKUPS``) to order lines; a miss gives NULL.
+
+    ``table`` gives, for a key, a table with the wanted columns that is unique on it, so the
+    line count is kept. Only tables that are needed are built. Sides are left to adaptive
+    execution, which broadcasts them only below its measured size.
+    """
+    for key, columns in LOOKUPS.items():
+        wanted = [c for c in columns if c in found]
+        if wanted:
+            lines = lines.join(table(key, wanted).select(key, *wanted), key, "left")
+    return lines
+
+
+def new_vs_repeat() -> Column:
+    """Whether a line belongs to its buyer's first order."""
+    return F.when(F.col("customer_order_seq") == 1, "New").otherwise("Repeat").alias("new_vs_repeat")
+
+
+def fact_orders(lines: DataFrame, table: Callable[[str, list[str]], DataFrame], rules: RuleBook,
+                run_ts: dt.datetime | None = None) -> DataFrame:
+    """One row per silver order line with dimension keys, measures and flags.
+
+    Keys are looked up on narrow rows that only say which line they belong to; the wide
+    lines are shuffled once, to be joined with what was found.
+    """
+    found = [c for columns in LOOKUPS.values() for c in columns]
+    keyed = with_lookups(lines.select(*LINE_KEY, *LOOKUPS), found, table).select(*LINE_KEY, *found)
+    return (measured_lines(lines, rules, run_ts).join(keyed, LINE_KEY).withColumn("new_vs_repeat", new_vs_repeat())
+            .select(*FACT_COLUMNS))
 
 
 # ---------------------------------------------------------------- marts
 
+#: Columns of the fact that each mart reads.
+DAILY_SALES_READS = [
+    "order_id", "order_date", "buyer_username", "product_name", "quantity", "order_total_vnd", "net_revenue",
+    "total_discount", "shipping_fee_paid", "fixed_fee", "service_fee", "payment_fee", "delivery_days",
+    "order_value_tier", "new_vs_repeat", "is_completed", "is_cancelled", "is_returned",
+]
+CUSTOMER_SUMMARY_READS = [
+    "order_id", "order_date", "buyer_username", "customer_id", "region", "product_name", "main_category", "quantity",
+    "order_total_vnd", "net_revenue", "carrier_group", "payment_group", "is_completed", "is_returned",
+]
+PRODUCT_PERFORMANCE_READS = [
+    "order_id", "order_date", "buyer_username", "region", "product_name", "product_id", "main_category", "quantity",
+    "order_total_vnd", "net_revenue", "original_price", "discount_price", "total_discount", "new_vs_repeat",
+    "is_double_day_sale", "is_completed", "is_returned",
+]
+
+
 def _join_on_day(left: DataFrame, right: DataFrame) -> DataFrame:
     """Left join on ``order_day`` where the NULL day matches itself."""
     r = right.withColumnRenamed("order_day", "_right_day")

@@ -106,8 +106,7 @@ def silver_orders(bronze: DataFrame, rules: RuleBook, run_ts: dt.datetime | None
     return latest.select(*[out[name].alias(name) for name in SILVER_ORDER_COLUMNS])
 
 
-def silver_customers(bronze: DataFrame, rules: RuleBook,
-                     run_ts: dt.datetime | None = None) -> DataFrame:
+def customers(bronze: DataFrame, rules: RuleBook, run_ts: dt.datetime | None = None) -> DataFrame:
     """One row per resolved buyer identity, from its row with the smallest untrimmed
     recipient name (NULL last; ties go to the latest landed row).
 
@@ -118,7 +117,7 @@ def silver_customers(bronze: DataFrame, rules: RuleBook,
     with_identity = bronze.withColumn("_identity", keys.customer_identity())
     picked = first_per_key(with_identity, ["_identity"],
                            [F.col("recipient_name").asc_nulls_last(), *latest_first()])
-    shaped = picked.select(
+    return picked.select(
         blank_to_null("buyer_username").alias("raw_buyer_username"),
         F.col("_identity").alias("buyer_username"),
         keys.is_guest().alias("is_guest_customer"),
@@ -134,22 +133,27 @@ def silver_customers(bronze: DataFrame, rules: RuleBook,
         F.lit(SOURCE_SYSTEM).alias("_source_system"),
         run_stamp(run_ts).alias("_silver_loaded_at"),
     )
-    ided = dense_ids(shaped, [F.col("buyer_username").asc_nulls_last()], "customer_id",
-                     label="customer-ids")
-    return ided.select("customer_id", *[c for c in shaped.columns])
 
 
-def silver_products(bronze: DataFrame, rules: RuleBook,
-                    run_ts: dt.datetime | None = None) -> DataFrame:
+def silver_customers(bronze: DataFrame, rules: RuleBook,
+                     run_ts: dt.datetime | None = None) -> DataFrame:
+    """``customers``, numbered by identity."""
+    rows = customers(bronze, rules, run_ts)
+    ided = dense_ids(rows, [F.col("buyer_username").asc_nulls_last()], "customer_id", label="customer-ids")
+    return ided.select("customer_id", *rows.columns)
+
+
+def products(bronze: DataFrame, rules: RuleBook, run_ts: dt.datetime | None = None) -> DataFrame:
     """One row per untrimmed product name, from its row with the greatest list-price
     text (compared as text, NULL first; ties go to the latest landed row).
 
-    Names and SKUs are trimmed on output, so two rows can show the same name.
+    Names and SKUs are trimmed on output, so two rows can show the same name; their
+    untrimmed name and variant are in ``_raw_name`` and ``_raw_variant``.
     """
     named = bronze.filter(F.col("product_name").isNotNull())
     picked = first_per_key(named, ["product_name"],
                            [F.col("original_price").desc_nulls_first(), *latest_first()])
-    shaped = picked.select(
+    return picked.select(
         F.col("product_name").alias("_raw_name"),
         F.col("variant_name").alias("_raw_variant"),
         strip_spaces("product_name").alias("product_name"),
@@ -164,10 +168,15 @@ def silver_products(bronze: DataFrame, rules: RuleBook,
         F.lit(SOURCE_SYSTEM).alias("_source_system"),
         run_stamp(run_ts).alias("_silver_loaded_at"),
     )
-    ided = dense_ids(shaped, [F.col("_raw_name").asc_nulls_last(),
-                              F.col("_raw_variant").asc_nulls_last()], "product_id",
-                     label="product-ids")
-    return ided.select("product_id", *[c for c in shaped.columns if not c.startswith("_raw")])
+
+
+def silver_products(bronze: DataFrame, rules: RuleBook,
+                    run_ts: dt.datetime | None = None) -> DataFrame:
+    """``products``, numbered by untrimmed name."""
+    rows = products(bronze, rules, run_ts)
+    ided = dense_ids(rows, [F.col("_raw_name").asc_nulls_last(), F.col("_raw_variant").asc_nulls_last()],
+                     "product_id", label="product-ids")
+    return ided.select("product_id", *[c for c in rows.columns if not c.startswith("_raw")])
 
 
 def silver_dates(bronze: DataFrame, run_ts: dt.datetime | None = None) -> DataFrame:

@@ -13,7 +13,9 @@ from pyspark.sql import functions as F
 
 from orderwell.functions import calendar, measures
 from orderwell.operators.aggregates import any_true
+from orderwell.operators.ranking import with_global_rank
 from orderwell.schema import MONEY, TOTAL
+from orderwell.sources.workbooks import write_csv
 
 
 def _order_grain(lines: DataFrame, extra: dict | None = None) -> DataFrame:
@@ -225,3 +227,34 @@ def customer_cohorts(fact: DataFrame, windows: tuple[int, ...] = (30, 60, 90)) -
     return per_cohort.select(
         "cohort_month", "customers", *[F.col(f"repeat_{d}d").cast("bigint") for d in windows],
         *[measures.rate_pct(f"repeat_{d}d", "customers").alias(f"repeat_{d}d_pct") for d in windows])
+
+
+#: The marts as reports: the column they are sorted by (the highest first) and the one that
+#: names an entry.
+REPORT_ORDER = {
+    "daily_sales": ("order_date", "order_date"),
+    "customer_summary": ("total_spent", "buyer_username"),
+    "product_performance": ("total_revenue", "product_name"),
+}
+
+
+def write_report(mart: DataFrame, by: str, entry: str, path: str) -> DataFrame:
+    """Write ``mart`` as headed CSV files in a new folder, highest ``by`` first (NULL before
+    all, ties by ``entry``), so that the files in name order give the rows in that order.
+    Returns the rows with their ``position``. Tasks write the files side by side."""
+    ranked = with_global_rank(mart, [F.col(by).desc_nulls_first(), F.col(entry).asc()], "position", label="report")
+    write_csv(ranked.repartitionByRange("position").sortWithinPartitions("position").drop("position"), path)
+    return ranked
+
+
+def export_mart_reports(marts: dict[str, DataFrame], path: str) -> DataFrame:
+    """Write each mart below ``path`` in its report order; every row's place and amount."""
+    amounts = {"daily_sales": "gross_revenue"}
+    out = None
+    for name, mart in marts.items():
+        by, entry = REPORT_ORDER[name]
+        rows = write_report(mart, by, entry, f"{path}/{name}").select(
+            F.lit(name).alias("report"), "position", F.col(entry).cast("string").alias("entry"),
+            F.col(amounts.get(name, by)).alias("amount"))
+        out = rows if out is None else out.unionByName(rows)
+    return out

@@ -1,9 +1,10 @@
 """The order warehouse: every table from landed export rows, built lazily in call order.
 
 ``Warehouse`` composes the layer functions; each table is built at most once per
-instance. Order lines and the fact are read by many later steps, so they can be
-written once below ``spark.checkpoint.dir`` and re-read (``materialize_lines`` /
-``materialize_fact``) instead of recomputing the de-duplication for every consumer.
+instance. A report or mart builds and reads only the columns it needs. Where many tables are
+taken from one instance, order lines and the fact can be written once below
+``spark.checkpoint.dir`` and re-read (``materialize_lines`` / ``materialize_fact``) instead of
+repeating the de-duplication for every consumer.
 """
 
 from __future__ import annotations
@@ -16,6 +17,7 @@ from pyspark.sql import functions as F
 
 from orderwell.functions import casting
 from orderwell.functions.rules import RuleBook
+from orderwell.operators.dedupe import first_per_key
 from orderwell.operators.materialize import materialize
 from orderwell.plans import gold, layers
 
@@ -73,11 +75,6 @@ class Warehouse:
         lines = layers.silver_orders(self.bronze_orders, self.rules, self.run_ts)
         return materialize(lines, "silver-orders") if self.materialize_lines else lines
 
-    def _reused(self, df: DataFrame, label: str) -> DataFrame:
-        """Write a table read by several later steps once, when layers are materialized.
-        (Ranked tables need no copy: they already read a written input.)"""
-        return materialize(df, label) if self.materialize_fact else df
-
     @cached_property
     def silver_customers(self) -> DataFrame:
         return layers.silver_customers(self.bronze_orders, self.rules, self.run_ts)
@@ -101,7 +98,7 @@ class Warehouse:
 
     @cached_property
     def dim_date(self) -> DataFrame:
-        return self._reused(gold.dim_date(self.silver_dates, self.as_of, self.run_ts), "dim-date")
+        return gold.dim_date(self.silver_dates, self.as_of, self.run_ts)
 
     @cached_property
     def dim_shipping(self) -> DataFrame:
@@ -111,24 +108,53 @@ class Warehouse:
     def dim_payment(self) -> DataFrame:
         return gold.dim_payment(self.silver_orders, self.rules, self.run_ts)
 
+    def _found_by(self, key: str, wanted: list[str]) -> DataFrame:
+        """A table that is unique on ``key`` and has the wanted columns. Ids, keys, region and
+        category come straight from silver, so nothing waits for the scores of a dimension;
+        without ids, nothing is ranked."""
+        if key == "buyer_username":
+            return (self.silver_customers if "customer_id" in wanted or "silver_customers" in self.__dict__
+                    else layers.customers(self.bronze_orders, self.rules))
+        if key == "product_name":
+            numbered = "product_id" in wanted or "silver_products" in self.__dict__
+            rows = self.silver_products if numbered else layers.products(self.bronze_orders, self.rules)
+            return first_per_key(rows, [key], [F.col("product_id" if numbered else "_raw_name").asc()])
+        if key == "order_id":
+            return gold.order_sequence(self.silver_orders)
+        return self.dim_shipping if key == "shipping_carrier" else self.dim_payment
+
+    def facts(self, *found: str) -> DataFrame:
+        """Order lines with the fact's measures and flags, and of its looked-up columns only
+        those named. Nothing is written, and columns that the reader leaves out cost nothing."""
+        if "fact_orders" in self.__dict__:
+            return self.fact_orders
+        lines = gold.measured_lines(self.silver_orders, self.rules, self.run_ts)
+        return gold.with_lookups(lines, found, self._found_by)
+
+    def _mart_input(self, columns: list[str]) -> DataFrame:
+        """The fact's columns that a mart reads, written once, since marts read them often."""
+        if "fact_orders" in self.__dict__:
+            return self.fact_orders.select(*columns)
+        sequence = ["customer_order_seq"] if "new_vs_repeat" in columns else []
+        facts = self.facts(*columns, *sequence)
+        if sequence:
+            facts = facts.withColumn("new_vs_repeat", gold.new_vs_repeat())
+        return materialize(facts.select(*columns), "mart-input")
+
     @cached_property
     def fact_orders(self) -> DataFrame:
-        # Ids, keys, region and category of the dimensions come straight from silver
-        # customers and products (one dimension row per silver row), so the fact does
-        # not wait for the RFM scoring of the customer dimension.
-        fact = gold.fact_orders(self.silver_orders, self.silver_customers, self.silver_products,
-                                self.dim_date, self.dim_shipping, self.dim_payment,
-                                self.rules, self.run_ts)
+        fact = gold.fact_orders(self.silver_orders, self._found_by, self.rules, self.run_ts)
         return materialize(fact, "fact-orders") if self.materialize_fact else fact
 
     @cached_property
     def daily_sales(self) -> DataFrame:
-        return gold.daily_sales(self.fact_orders, self.run_ts)
+        return gold.daily_sales(self._mart_input(gold.DAILY_SALES_READS), self.run_ts)
 
     @cached_property
     def customer_summary(self) -> DataFrame:
-        return gold.customer_summary(self.fact_orders, self.rules, self.as_of, self.run_ts)
+        return gold.customer_summary(self._mart_input(gold.CUSTOMER_SUMMARY_READS), self.rules, self.as_of, self.run_ts)
 
     @cached_property
     def product_performance(self) -> DataFrame:
-        return gold.product_performance(self.fact_orders, self.rules, self.as_of, self.run_ts)
+        return gold.product_performance(self._mart_input(gold.PRODUCT_PERFORMANCE_READS), self.rules, self.as_of,
+                                        self.run_ts)
