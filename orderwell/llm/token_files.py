@@ -27,8 +27,10 @@ from orderwell.llm import simple8b
 ROW_TOKENS = 1 << 20
 _SCHEMA = ("shard int, row long, doc_ids array<long>, doc_tokens array<long>, words binary, "
            "offsets array<long>, escapes array<decimal(20,0)>")
-#: Distinct pieces that a task remembers the ids of, to bound its memory.
-REMEMBERED = 500_000
+#: Parts that a task remembers the ids of: between one and two times as many, the latest used.
+REMEMBERED = 300_000
+#: Characters of text that are tokenized together.
+BATCH_CHARS = 1 << 23
 #: Unicode white space. Byte-level BPE never joins a visible character to white space after
 #: it, so texts are cut there and each distinct piece is tokenized once.
 _SPACE = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
@@ -39,11 +41,10 @@ _CUT = "\0"
 #: Latin letters and ASCII marks. Byte-level BPE keeps each run of one kind apart; only an
 #: apostrophe can join letters.
 _LATIN, _MARKS = "[A-Za-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u024f]+", r"[!-&(-/:-@\[-`{-~]+"
-_PLAIN = re.compile(f" ?{_LATIN}(?:{_MARKS})?(?:\n{_LATIN}(?:{_MARKS})?)*")
-_PARTS = re.compile(f" ?{_LATIN}|{_MARKS}|\n")
+_PLAIN = rf"\A ?{_LATIN}(?:{_MARKS})?(?:\n{_LATIN}(?:{_MARKS})?)*\z"
 #: Byte-level BPE writes a byte as the character of its number, or as the next one from 256
 #: on where that character can't be seen.
-_UNSEEN = dict(zip([*range(33), *range(127, 161), 173], range(256, 512)))
+_UNSEEN = dict(zip(map(chr, [*range(33), *range(127, 161), 173]), map(chr, range(256, 512))))
 
 
 def cut(texts: list[str]) -> pa.ListArray:
@@ -64,8 +65,9 @@ class PieceEncoder:
         # Whether parts can go to the model directly, which spares most of the time.
         self._direct = (spec["normalizer"] is None and split.get("type") == "ByteLevel"
                         and split.get("use_regex", True) and not split["add_prefix_space"])
-        # Ids of pieces and their parts, as unsigned 32-bit integers.
-        self._known = {"": b""}
+        # Ids of parts as unsigned 32-bit integers: those used lately, and those used before.
+        self._known: dict[str, bytes] = {}
+        self._older: dict[str, bytes] = {}
 
     def encode(self, texts: Iterable[str]) -> Iterator[np.ndarray]:
         """One array of ids per text. Texts are taken a few at a time, to bound memory."""
@@ -73,40 +75,59 @@ class PieceEncoder:
         for text in texts:
             held.append(text)
             size += len(text)
-            if size > 1 << 22:
+            if size > BATCH_CHARS:
                 yield from self._encode(held)
                 held, size = [], 0
         if held:
             yield from self._encode(held)
 
     def _encode(self, texts: list[str]) -> list[np.ndarray]:
-        if len(self._known) > REMEMBERED:
-            self._known = {"": b""}
         pieces = cut(texts)
         coded = pieces.flatten().dictionary_encode()
-        distinct = coded.dictionary.to_pylist()
-        self._learn([piece for piece in distinct if piece not in self._known])
-        ids = pa.array([self._known[piece] for piece in distinct], pa.binary()).take(coded.indices)
-        _, offsets, data = ids.buffers()
-        ends = np.frombuffer(offsets, np.int32, len(ids) + 1) // 4
-        tokens = np.frombuffer(data, np.uint32, ends[-1]) if ends[-1] else np.empty(0, np.uint32)
+        ends, tokens = _values(self._piece_ids(coded.dictionary).take(coded.indices))
         return np.split(tokens, ends[pieces.offsets.to_numpy()[1:-1]])
 
-    def _learn(self, pieces: list[str]) -> None:
-        known, others, everything = self._known, [], "".join(pieces)
-        special = [token for token in self._special if token in everything]
-        for piece in pieces:
-            if not self._direct or not _PLAIN.fullmatch(piece) or any(map(piece.__contains__, special)):
-                others.append(piece)
-                continue
-            parts = _PARTS.findall(piece)
-            for part in parts:
-                if part not in known:
-                    seen = part.encode().decode("latin-1").translate(_UNSEEN)
-                    known[part] = _packed([token.id for token in self._model.tokenize(seen)])
-            known[piece] = b"".join([known[part] for part in parts])
-        for piece, coded in zip(others, self._tokenizer.encode_batch_fast(others, add_special_tokens=False)):
-            known[piece] = _packed(coded.ids)
+    def _piece_ids(self, pieces: pa.StringArray) -> pa.BinaryArray:
+        """Ids of distinct pieces. Plain ones are put together from their parts."""
+        plain = pc.match_substring_regex(pieces, _PLAIN) if self._direct else pa.repeat(False, len(pieces))
+        for token in self._special:
+            plain = pc.and_not(plain, pc.match_substring(pieces, token))
+        marked = pc.replace_substring_regex(pieces.filter(plain), f"({_MARKS})", _CUT + r"\1")
+        parts = pc.split_pattern(pc.replace_substring(marked, "\n", f"{_CUT}\n{_CUT}"), _CUT)
+        coded = parts.flatten().dictionary_encode()
+        ids = pa.array(self._part_ids(coded.dictionary.to_pylist()), pa.binary()).take(coded.indices)
+        # The parts of a piece are next to each other, so its ids are one stretch of theirs.
+        stretches = np.frombuffer(ids.buffers()[1], np.int32, len(ids) + 1)[parts.offsets.to_numpy()]
+        own = pa.Array.from_buffers(pa.binary(), len(parts), [None, pa.py_buffer(stretches), ids.buffers()[2]])
+        others = pieces.filter(pc.invert(plain)).to_pylist()
+        encoded = self._tokenizer.encode_batch_fast(others, add_special_tokens=False)
+        rest = pa.array([_packed(e.ids) for e in encoded], pa.binary())
+        is_plain = plain.to_numpy(zero_copy_only=False)
+        place = np.where(is_plain, np.cumsum(is_plain) - 1, len(own) + np.cumsum(~is_plain) - 1)
+        return pa.concat_arrays([own, rest]).take(pa.array(place))
+
+    def _part_ids(self, parts: list[str]) -> list[bytes]:
+        known, older = self._known, self._older
+        new = [part for part in parts if part not in known]
+        unknown = [part for part in new if part not in older]
+        seen = _CUT.join(unknown).encode().decode("latin-1")
+        for letter in _UNSEEN.keys() & set(seen) - {_CUT}:
+            seen = seen.replace(letter, _UNSEEN[letter])
+        tokenize = self._model.tokenize
+        known.update({part: older[part] for part in new if part in older})
+        if unknown:
+            known.update({part: _packed([token.id for token in tokenize(s)]) for part, s in zip(unknown, seen.split(_CUT))})
+        out = [known[part] for part in parts]
+        if len(known) > REMEMBERED:
+            self._known, self._older = {}, known
+        return out
+
+
+def _values(ids: pa.BinaryArray) -> tuple[np.ndarray, np.ndarray]:
+    """Where the ids of each entry end (after a first 0), and all ids."""
+    _, offsets, data = ids.buffers()
+    ends = np.frombuffer(offsets, np.int32, len(ids) + 1) // 4
+    return ends, np.frombuffer(data, np.uint32, ends[-1]) if ends[-1] else np.empty(0, np.uint32)
 
 
 def _packed(ids: list[int]) -> bytes:
