@@ -9,7 +9,7 @@ from orderwell.schema import MONEY, WEIGHT
 
 #: Text that starts with a month-first slash date such as ``1/4/2022``.
 SLASH_DATE = r"^\d{1,2}/\d{1,2}/\d{4}"
-SLASH_TIME_FORMAT = "M/d/yyyy H:mm"
+SLASH_TIME_FORMAT = "M/d/yyyy H:mm[:ss]"
 SLASH_DATE_FORMAT = "M/d/yyyy"
 
 
@@ -42,9 +42,9 @@ def export_time(c: Column | str, strict: bool = True) -> Column:
     """Export time text as timestamp_ntz.
 
     ``yyyy-MM-dd HH:mm[:ss]`` is cast directly; text starting with a slash date is read
-    month first (``M/d/yyyy H:mm``).
+    month first (``M/d/yyyy H:mm[:ss]``). Outer spaces don't matter.
     """
-    c = _col(c)
+    c = F.trim(_col(c))
     if strict:
         slash = F.to_timestamp_ntz(c, F.lit(SLASH_TIME_FORMAT))
         iso = c.cast("timestamp_ntz")
@@ -57,7 +57,7 @@ def export_time(c: Column | str, strict: bool = True) -> Column:
 def export_day(c: Column | str) -> Column:
     """Calendar day of export time text: a leading slash date's first token is read month
     first, anything else is cast as an ISO date."""
-    c = _col(c)
+    c = F.trim(_col(c))
     first_token = F.split_part(c, F.lit(" "), F.lit(1))
     return (F.when(c.rlike(SLASH_DATE), F.to_date(first_token, SLASH_DATE_FORMAT))
             .otherwise(c.cast("date")))

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 
 def strip_spaces(c: Column | str) -> Column:
@@ -31,3 +33,9 @@ def collapse_whitespace(c: Column | str) -> Column:
 def strip_all_spaces(c: Column | str) -> Column:
     """Remove white space of any kind from both ends, no-break spaces included."""
     return F.regexp_replace(c, r"(?U)^\s+|\s+$", "")
+
+
+@F.pandas_udf(StringType())
+def compose_accents(texts: pd.Series) -> pd.Series:
+    """Texts in composed Unicode form (NFC), so that spellings that look the same are equal."""
+    return texts.str.normalize("NFC")

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderwell.functions.rules import RuleBook
-from orderwell.plans import insights, reports
+from orderwell.plans import buyers, insights, reports
 from orderwell.plans.warehouse import Warehouse
 from orderwell.sources import tables
 
@@ -160,11 +160,49 @@ def forecast_product_demand(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def match_guest_buyers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Buyers known only by phone, with the buyer who uses the same phone."""
-    return insights.match_guest_buyers(warehouse(spark, data_dir).silver_orders)
+    return buyers.match_guest_buyers(warehouse(spark, data_dir).silver_orders)
+
+
+def daily_gmv_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each day's orders and GMV changed as later exports arrived."""
+    return insights.daily_gmv_revisions(warehouse(spark, data_dir).bronze_orders)
+
+
+def allocate_order_amounts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each order's total and net revenue split over its products."""
+    return insights.allocate_order_amounts(warehouse(spark, data_dir).facts())
+
+
+def delivery_by_province(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Punctuality and median delivery days per province and carrier group."""
+    return reports.delivery_by_province(warehouse(spark, data_dir).facts())
+
+
+def link_buyer_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Buyer accounts in groups that share phones or addresses."""
+    return buyers.link_buyer_accounts(warehouse(spark, data_dir).silver_orders)
+
+
+def repeat_purchase_interval(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quartiles of the days between a buyer's orders, per buyer segment."""
+    wh = warehouse(spark, data_dir)
+    return buyers.repeat_purchase_interval(reports.orders_from_lines(wh.facts()), wh.customer_summary)
+
+
+def predict_repeat_buyers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each buyer is to order again within 90 days, with a test on past days."""
+    return buyers.predict_repeat_buyers(reports.orders_from_lines(warehouse(spark, data_dir).facts()))
 
 
 # ------------------------------------------------------------------ landing and refresh
 
+def quarantine_bad_exports(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+    """Write clean and malformed export rows as two tables below the new folder ``path``;
+    every bad cell with its reason."""
+    from orderwell.plans import quarantine
+    return quarantine.quarantine_bad_exports(tables.export_rows(spark, data_dir), _fresh_root(spark, "quarantine", path))
+
+
 def _fresh_root(spark: SparkSession, job: str, root: str | None) -> str:
     from orderwell.plans.pipelines import new_run_id
     from orderwell.session import workspace_root

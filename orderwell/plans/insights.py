@@ -1,18 +1,19 @@
 """Analyses of order lines for the people who run the shop: what is bought together, what
-will be needed, who a guest is, and how an order line changed."""
+will be needed, what each product earned, and how lines and days changed."""
 
 from __future__ import annotations
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderwell.functions import casting
-from orderwell.functions.text import strip_all_spaces, strip_spaces
+from orderwell.functions.text import strip_spaces
 from orderwell.operators.dedupe import first_per_key
 from orderwell.operators.materialize import materialize
 from orderwell.operators.ranking import dense_ids
 from orderwell.operators.versions import versions
+from orderwell.schema import MONEY, TOTAL
 
 
 # ---------------------------------------------------------------- order line history
@@ -21,13 +22,19 @@ def order_line_history(bronze: DataFrame) -> DataFrame:
     """Every version of an order line's status, return and delivery, as later exports
     changed it. A line is an order id and an untrimmed product name; its current version is
     the line in the silver table."""
-    line = ["order_id", "product_name"]
-    per_load = first_per_key(bronze.filter(F.col("order_id").isNotNull()), [*line, "loaded_at"],
-                             [F.col("source_file").desc_nulls_last(), F.col("source_row").asc_nulls_last()])
-    seen = per_load.select(*line, "loaded_at", strip_spaces("order_status").alias("order_status"),
-                           strip_spaces("return_status").alias("return_status"),
-                           casting.export_time("actual_delivery_date").alias("actual_delivery_date"))
-    return versions(seen, line, ["order_status", "return_status", "actual_delivery_date"], "loaded_at")
+    seen = _seen_lines(bronze, strip_spaces("order_status").alias("order_status"),
+                       strip_spaces("return_status").alias("return_status"),
+                       casting.export_time("actual_delivery_date").alias("actual_delivery_date"))
+    return versions(seen, ["order_id", "product_name"], ["order_status", "return_status", "actual_delivery_date"],
+                    "loaded_at")
+
+
+def _seen_lines(bronze: DataFrame, *values: Column) -> DataFrame:
+    """What each load said about an order line: of its rows, the one that silver would take."""
+    line = ["order_id", "product_name", "loaded_at"]
+    rows = first_per_key(bronze.filter(F.col("order_id").isNotNull()), line,
+                         [F.col("source_file").desc_nulls_last(), F.col("source_row").asc_nulls_last()])
+    return rows.select(*line, *values)
 
 
 # ---------------------------------------------------------------- products bought together
@@ -126,19 +133,56 @@ def forecast_product_demand(lines: DataFrame) -> DataFrame:
                               F.get("units", F.lit(1)).alias("previous_units"), forecast(0).alias("backtest_units"))
 
 
-# ---------------------------------------------------------------- guests
-
-def match_guest_buyers(lines: DataFrame) -> DataFrame:
-    """Buyers known only by phone, with the buyer who uses the same phone. A phone that
-    several known buyers share matches none of them."""
-    phone = F.col("phone_number")
-    named = lines.filter(phone.isNotNull()).withColumn(
-        "is_guest", F.col("buyer_username") == F.concat(F.lit("phone_"), phone))
-    guests = (named.filter("is_guest").select("buyer_username", "phone_number", "order_id").distinct()
-              .groupBy("buyer_username", "phone_number").agg(F.count("*").alias("guest_orders")))
-    known = (named.filter("NOT is_guest").select("phone_number", strip_all_spaces("buyer_username").alias("buyer"))
-             .distinct().groupBy("phone_number").agg(F.count("*").alias("known_buyers"), F.min("buyer").alias("buyer")))
-    return guests.join(known, "phone_number", "left").select(
-        F.col("buyer_username").alias("guest_username"), "phone_number", "guest_orders",
-        F.coalesce("known_buyers", F.lit(0)).cast("long").alias("known_buyers"),
-        F.when(F.col("known_buyers") == 1, F.col("buyer")).alias("matched_buyer"))
+# ---------------------------------------------------------------- revisions of a day's figures
+
+def daily_gmv_revisions(bronze: DataFrame) -> DataFrame:
+    """How each day's orders and GMV changed as later exports arrived: one row per day and
+    load that changed them, with the figures from then on.
+
+    An order's figures can change only at loads that have lines of it, so each order is
+    followed over those: what it adds to a day holds until its next load.
+    """
+    seen = _seen_lines(bronze, F.to_date(casting.export_time("order_date")).alias("day"),
+                       casting.money("order_total_vnd").alias("total"))
+    held = materialize(versions(seen, ["order_id", "product_name"], ["day", "total"], "loaded_at"), "line-versions")
+    following = F.lead("at").over(Window.partitionBy("order_id").orderBy("at"))
+    times = held.select("order_id", F.col("valid_from").alias("at")).distinct().withColumn("until", following)
+    in_force = (F.col("at") >= F.col("valid_from")) & (F.col("valid_to").isNull() | (F.col("at") < F.col("valid_to")))
+    adds = (held.filter("day IS NOT NULL").join(times, "order_id").filter(in_force)
+            .groupBy("order_id", "day", "at", "until").agg(F.max("total").alias("total")))
+    change = lambda at, sign: F.struct(F.col(at).alias("loaded_at"), F.lit(sign).alias("orders"),
+                                       (F.col("total") * sign).alias("gmv"))
+    changes = (adds.select("day", F.explode(F.array(change("at", 1), change("until", -1))).alias("c"))
+               .filter("c.loaded_at IS NOT NULL").groupBy("day", "c.loaded_at")
+               .agg(F.sum("c.orders").alias("orders"), F.sum("c.gmv").cast(TOTAL).alias("gmv"))
+               .filter("orders != 0 OR gmv != 0"))
+    so_far = Window.partitionBy("day").orderBy("loaded_at")  # a day has at most a row per load
+    return changes.select(F.col("day").alias("order_date"), F.row_number().over(so_far).cast("long").alias("revision"),
+                          "loaded_at", F.sum("orders").over(so_far).alias("orders"),
+                          F.sum("gmv").over(so_far).cast(TOTAL).alias("gmv"), F.col("gmv").alias("gmv_change"))
+
+
+# ---------------------------------------------------------------- order amounts by product
+
+def allocate_order_amounts(facts: DataFrame) -> DataFrame:
+    """Split each order's total and net revenue over its products by their line totals, to
+    the hundredth, so that the shares add up exactly to the order's amounts."""
+    order = Window.partitionBy("order_id")
+    rows = facts.groupBy("order_id", "product_name").agg(
+        F.sum("total_product_price").cast(MONEY).alias("line_total"), F.max("order_total_vnd").alias("total"),
+        F.max("net_revenue").alias("net"))
+    weight = F.greatest(F.col("line_total") * 100, F.lit(0)).cast("decimal(18,0)")
+    rows = rows.withColumn("weight", weight).withColumn("all", F.sum("weight").over(order).cast("decimal(20,0)"))
+    rows = (rows.withColumn("weight", F.when(F.col("all") > 0, F.col("weight")).otherwise(F.lit(1)))
+            .withColumn("all", F.when(F.col("all") > 0, F.col("all")).otherwise(F.count("*").over(order))))
+    for amount, share in (("total", "gmv_share"), ("net", "net_revenue_share")):
+        hundredths = (F.max(amount).over(order) * 100).cast("decimal(18,0)")
+        rows = rows.withColumn("whole", hundredths).withColumn("part", F.col("whole") * F.col("weight"))
+        # What rounding down loses, in parts of the order's weight; never negative.
+        rows = rows.withColumn("lost", F.pmod("part", "all")).withColumn(
+            "down", ((F.col("part") - F.col("lost")) / F.col("all")).cast("decimal(18,0)"))
+        missing = F.col("whole") - F.sum("down").over(order)
+        most_lost = order.orderBy(F.desc("lost"), F.col("product_name").asc_nulls_last())
+        more = F.when(F.row_number().over(most_lost) <= missing, 1).otherwise(0)
+        rows = rows.withColumn(share, ((F.col("down") + more) / 100).cast(MONEY))
+    return rows.select("order_id", "product_name", "line_total", "gmv_share", "net_revenue_share")

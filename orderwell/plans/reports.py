@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderwell.functions import calendar, measures
+from orderwell.functions.text import compose_accents, strip_all_spaces
 from orderwell.operators.aggregates import any_true
 from orderwell.operators.ranking import with_global_rank
 from orderwell.schema import MONEY, TOTAL
@@ -187,6 +188,27 @@ def carrier_delivery_performance(fact: DataFrame) -> DataFrame:
         .alias("on_time_pct"))
 
 
+def delivery_by_province(facts: DataFrame) -> DataFrame:
+    """On-time share and median delivery days per province and carrier group, to find slow
+    routes. Provinces that look the same are one; NULL is a group of its own in both."""
+    province = F.nullif(strip_all_spaces(compose_accents("_spelled")), F.lit(""))
+    # Python sees each spelling of a province once.
+    spelled = facts.select(F.col("province").alias("_spelled")).distinct().select("_spelled", province.alias("_province"))
+    per_order = (facts.join(spelled, facts["province"] == spelled["_spelled"], "left")
+                 .groupBy(F.col("_province").alias("province"), "carrier_group", "order_id")
+                 .agg(any_true(F.col("delivery_status") == "Late").alias("late"),
+                      any_true(F.col("delivery_status") == "On Time").alias("on_time"),
+                      F.max("delivery_days").alias("days")))
+    per_route = per_order.groupBy("province", "carrier_group").agg(
+        F.count("*").alias("orders"), F.count_if(F.col("on_time") & ~F.col("late")).alias("on_time_orders"),
+        F.count_if("late").alias("late_orders"), F.count_if(~F.col("on_time") & ~F.col("late")).alias("unknown_orders"),
+        F.median("days").alias("median_delivery_days"))  # days are few different numbers
+    return per_route.select(
+        "province", "carrier_group", "orders", "on_time_orders", "late_orders", "unknown_orders",
+        measures.rate_pct(F.col("on_time_orders"), F.col("on_time_orders") + F.col("late_orders")).alias("on_time_pct"),
+        "median_delivery_days")
+
+
 def approx_daily_distinct(lines: DataFrame, lg_config_k: int = 14) -> DataFrame:
     """Approximate distinct buyers and products per order day from mergeable HLL
     sketches (relative standard error about 0.8% at the default size; small counts are

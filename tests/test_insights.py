@@ -9,14 +9,18 @@ import glob
 import random
 import uuid
 from collections import Counter
+from decimal import Decimal
+from fractions import Fraction
 from itertools import combinations
+from math import floor
 
 import pytest
 from pyspark.sql import functions as F
 
 from orderwell import jobs
 from orderwell.operators.versions import versions
-from orderwell.plans import insights, reports
+from orderwell.plans import buyers, insights, quarantine, reports
+from orderwell.plans.warehouse import Warehouse
 from orderwell.session import workspace_root
 
 
@@ -82,7 +86,7 @@ def test_guests_match_one_known_buyer_only(spark):
     rows = [("phone_1", "1", "a"), ("phone_1", "1", "a"), ("phone_1", "1", "b"), ("An", "1", "c"), (" An\t", "1", "d"),
             ("phone_2", "2", "e"), ("An", "2", "f"), ("an", "2", "g"), ("phone_3", "3", "h"), ("Bo", "30", "i"), ("guest_j", None, "j")]
     df = spark.createDataFrame(rows, "buyer_username string, phone_number string, order_id string")
-    got = sorted(tuple(r) for r in insights.match_guest_buyers(df).collect())
+    got = sorted(tuple(r) for r in buyers.match_guest_buyers(df).collect())
     assert got == [("phone_1", "1", 2, 1, "An"), ("phone_2", "2", 1, 2, None), ("phone_3", "3", 1, 0, None)]
 
 
@@ -99,3 +103,84 @@ def test_report_files_in_name_order_give_the_rows_in_order(spark, sf_small):
         assert [f[entry] for f in filed] == [r.entry or "" for r in own]
         if report != "daily_sales":
             assert [r.amount for r in own] == sorted((r.amount for r in own), reverse=True)
+
+
+def some_rows() -> list[tuple]:
+    """(order_id, product_name, loaded_at, source_file, source_row, order_date, order_total_vnd)"""
+    rng, start = random.Random(2), dt.datetime(2024, 1, 1)
+    day = lambda: rng.choice(["2024-01-01 10:00", "1/2/2024 9:30", "2024-01-03 00:00", None])
+    return [(rng.choice(["a", "b", "c", "d"]), rng.choice(["p", "q", None]), start + dt.timedelta(hours=rng.randint(0, 9)),
+             rng.choice(["f", "g"]), k, day(), rng.choice(["10", "20.5", None])) for k in range(120)]
+
+
+def test_revisions_equal_rebuilding_at_every_load(spark):
+    rows = some_rows()
+    bronze = spark.createDataFrame(rows, "order_id string, product_name string, loaded_at timestamp_ntz, source_file string, "
+                                         "source_row long, order_date string, order_total_vnd string")
+    days = {"2024-01-01 10:00": 1, "1/2/2024 9:30": 2, "2024-01-03 00:00": 3}
+    before, want = {}, []
+    for load in sorted({r[2] for r in rows}):
+        lines = {}
+        for r in sorted((r for r in rows if r[2] <= load), key=lambda r: (r[2], r[3], -r[4])):
+            lines[r[:2]] = (days.get(r[5]), float(r[6] or 0))
+        totals = {}
+        for (order, _), (day, total) in lines.items():
+            if day:
+                totals[day, order] = max(total, totals.get((day, order), 0))
+        now = {d: (sum(1 for day, _ in totals if day == d), sum(t for (day, _), t in totals.items() if day == d)) for d in (1, 2, 3)}
+        want += [(d, load, *now[d], now[d][1] - before.get(d, (0, 0))[1]) for d in now if now[d] != before.get(d, (0, 0))]
+        before = now
+    got = insights.daily_gmv_revisions(bronze).orderBy("order_date", "revision").collect()
+    assert [(r.order_date.day, r.loaded_at, r.orders, float(r.gmv), float(r.gmv_change)) for r in got] == sorted(want)
+    assert all(r.revision == 1 or r.revision == got[k - 1].revision + 1 for k, r in enumerate(got))
+
+
+def test_shares_add_up_to_the_order(spark):
+    rng = random.Random(6)
+    money = lambda low, high: Decimal(rng.randint(low, high)) / 100
+    orders = {f"o{k}": (money(0, 99999), money(-999, 99999)) for k in range(60)}
+    lines = [(o, rng.choice(["p", "q", "r", None]), money(-200, 9000) * rng.choice([0, 1, 1]), *amounts)
+             for o, amounts in orders.items() for _ in range(rng.randint(1, 6))]
+    lines.append(("huge", "p", Decimal("9999999999999999.99"), Decimal("9999999999999999.99"), Decimal("0.01")))
+    got = insights.allocate_order_amounts(spark.createDataFrame(
+        lines, "order_id string, product_name string, total_product_price decimal(18,2), order_total_vnd decimal(18,2), "
+               "net_revenue decimal(18,2)")).collect()
+    by_order = {}
+    for r in got:
+        by_order.setdefault(r.order_id, []).append(r)
+    assert set(by_order) == {line[0] for line in lines}
+    for order, rows in by_order.items():
+        own = [line for line in lines if line[0] == order]
+        assert {(r.product_name, r.line_total) for r in rows} == {
+            (p, sum(line[2] for line in own if line[1] == p)) for p in {line[1] for line in own}}
+        weights = {r.product_name: max(r.line_total, 0) for r in rows}
+        if not any(weights.values()):
+            weights = dict.fromkeys(weights, 1)
+        for amount, share in ((own[0][3], "gmv_share"), (own[0][4], "net_revenue_share")):
+            exact = {p: Fraction(amount) * 100 * Fraction(w) / Fraction(sum(weights.values())) for p, w in weights.items()}
+            down = {p: floor(x) for p, x in exact.items()}
+            missing = int(amount * 100) - sum(down.values())
+            for p in sorted(exact, key=lambda p: (down[p] - exact[p], p is None, p or ""))[:missing]:
+                down[p] += 1
+            assert {r.product_name: int(r[share] * 100) for r in rows} == down
+
+
+def test_bad_cells_are_set_aside_and_the_rest_builds(spark, sf_small):
+    path = f"{workspace_root(spark)}/test-quarantine-{uuid.uuid4().hex}"
+    exports = jobs.tables.export_rows(spark, sf_small)
+    rows = exports.filter("ma_don_hang IS NOT NULL").limit(8)
+    cases = [("gia_goc", "12,5", "not a number"), ("so_luong", "1.0", "not a number"), ("so_luong", "99999999999", "not a number"),
+             ("ngay_dat_hang", "2024-02-30 10:00", "not a time"), ("ngay_dat_hang", " ", "not a time"),
+             ("ma_don_hang", None, "missing"), ("gia_goc", " +12.5 ", None), ("ngay_dat_hang", " 1/4/2022 9:05:07", None)]
+    frames = [rows.limit(1).withColumn("source_row", F.lit(k).cast("long")).withColumn(column, F.lit(value).cast("string"))
+              for k, (column, value, _) in enumerate(cases)]
+    made = frames[0].union(frames[0])
+    for frame in frames[1:]:
+        made = made.union(frame)
+    got = sorted((r.source_row, r.column_name, r.value, r.reason) for r in quarantine.quarantine_bad_exports(made, path).collect())
+    assert got == [(k, *case) for k, case in enumerate(cases) if case[2]]
+    assert spark.read.parquet(f"{path}/quarantine").count() == 7
+    clean = spark.read.parquet(f"{path}/clean")
+    assert clean.count() == 2
+    built = Warehouse(clean, jobs.load_rules(spark, sf_small)).silver_orders
+    assert [r.order_date for r in built.filter("source_row = 7").collect()] in ([], [dt.datetime(2022, 1, 4, 9, 5, 7)])
