@@ -4,6 +4,7 @@ import re
 
 import pytest
 
+from orderwell.llm import decontaminate
 from orderwell.llm.decontaminate import find_benchmark_passages
 
 
@@ -36,11 +37,12 @@ def items(corpus):
         (10, "same word same WORD"), (9, "C, D"), (None, "漢字"), (11, None), (12, "..."), (3, "a b c"), (3, "a b c")]
 
 
-@pytest.mark.parametrize("part_bytes", [1 << 20, 40])
-def test_equals_comparing_every_window(spark, documents, corpus, items, part_bytes):
-    """Also with the benchmark matched in several parts."""
+@pytest.mark.parametrize("bits", [1 << 27, 64])
+def test_equals_comparing_every_window(spark, documents, corpus, items, monkeypatch, bits):
+    """Also with a filter that is full and lets every shingle pass."""
+    monkeypatch.setattr(decontaminate, "FILTER_BITS", bits)
     table = spark.createDataFrame(items, "item_id long, text string")
-    got = find_benchmark_passages(documents, table, part_bytes=part_bytes).collect()
+    got = find_benchmark_passages(documents, table).collect()
     assert {r.doc_id: (r.n_words, r.n_hit, r["items"]) for r in got} == expected(corpus, items, 13)
 
 
