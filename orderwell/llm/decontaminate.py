@@ -14,6 +14,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType
 
 from orderwell.llm.words import window_hashes, word_hashes
 from orderwell.operators.materialize import materialize
@@ -26,13 +27,28 @@ FILTER_BITS = 1 << 27
 # ASCII letters in lower case, digits, and all bytes of other characters; the rest separates words.
 _FOLD = bytes(c + 32 if 65 <= c <= 90 else c if 48 <= c <= 57 or 97 <= c <= 122 or c > 127 else 32
               for c in range(256))
-_WORDS = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
+_IN_WORD = np.frombuffer(_FOLD, np.uint8) != ord(" ")
 
 
 def item_words(text: bytes | None) -> list[bytes]:
     return (text or b"").translate(_FOLD).split()
 
 
+def count_words(texts: pa.Array) -> pa.Array:
+    """How many words each text has; NULL has none. All texts are looked at together."""
+    _, offsets, data = texts.cast(pa.large_binary()).buffers()
+    offsets = np.frombuffer(offsets, np.int64)[texts.offset:texts.offset + len(texts) + 1]
+    filled = np.flatnonzero(np.diff(offsets))
+    counts = np.zeros(len(texts), np.int64)
+    if len(filled):
+        inside = _IN_WORD[np.frombuffer(data, np.uint8)[:offsets[-1]]]
+        starts = inside.copy()
+        starts[1:] &= ~inside[:-1]
+        starts[offsets[filled]] = inside[offsets[filled]]
+        counts[filled] = np.add.reduceat(starts, offsets[filled], dtype=np.int64)
+    return pa.array(counts)
+
+
 def item_windows(items: DataFrame, size: int) -> DataFrame:
     """(``window``, ``items``): each distinct window, its words joined by spaces, with the
     sorted names of the items that have it. Shorter items are one window."""
@@ -173,6 +189,6 @@ def find_benchmark_passages(docs: DataFrame, items: DataFrame, size: int = 13, i
     result = materialize(n_hit.join(hit_items, "text_key"), "benchmark-results")
     own = [c for c in docs.columns if c not in ("n_words", "n_hit", "items")]
     none = F.array().cast("array<string>")
-    return docs.select(*own, F.coalesce(F.regexp_count(text, F.lit(_WORDS)), F.lit(0)).cast("long").alias("n_words"),
+    return docs.select(*own, F.arrow_udf(count_words, LongType())(F.col(text).cast("binary")).alias("n_words"),
                        key.alias("_text_key")).join(result, F.col("_text_key") == F.col("text_key"), "left").select(
         *own, "n_words", F.coalesce("n_hit", F.lit(0)).cast("long").alias("n_hit"), F.coalesce("items", none).alias("items"))

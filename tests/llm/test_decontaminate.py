@@ -2,10 +2,11 @@ from __future__ import annotations
 
 import re
 
+import pyarrow as pa
 import pytest
 
 from orderwell.llm import decontaminate
-from orderwell.llm.decontaminate import find_benchmark_passages
+from orderwell.llm.decontaminate import count_words, find_benchmark_passages
 
 
 def words(text: str | None) -> list[str]:
@@ -52,3 +53,11 @@ def test_clashing_columns_and_empty_tables(spark, documents, no_documents):
     assert sorted(got.columns) == ["doc_id", "items", "n_hit", "n_words", "source", "text"]
     assert {r.n_hit for r in got.collect()} == {0}
     assert find_benchmark_passages(no_documents, table).count() == 0
+
+
+def test_words_counted_over_whole_batches(corpus):
+    texts = pa.array([t.encode() if t is not None else None for _, t, _ in corpus] + [b"a", b"", b"b c"], pa.binary())
+    want = [len(words(t.decode() if t else t)) for t in texts.to_pylist()]
+    assert count_words(texts).to_pylist() == want
+    assert count_words(texts.slice(7, 50)).to_pylist() == want[7:57]
+    assert count_words(texts[:0]).to_pylist() == []

@@ -58,3 +58,18 @@ def test_all_stages(spark, folder):
 def test_run(spark):
     result = corpus_pipeline.run(spark, os.path.join(data_root(), "sf0.001"))
     assert result.columns == ["doc_id", "start", "n_tokens", "ids_crc32"] and result.count() > 0
+
+
+def test_documents_keep_columns_that_operators_add_too(spark):
+    clashing = ["score", "lang_pred", "_row", "items", "n_words", "n_hit", "size", "target", "copies", "text_key"]
+    texts = [" ".join(f"w{k}x{j}" for j in range(30)) for k in range(8)]
+    docs = spark.createDataFrame([(k, text, "en", "a") for k, text in enumerate(texts)],
+                                 "doc_id long, text string, lang string, source string")
+    docs = docs.withColumns({name: F.concat(F.lit(name), "doc_id") for name in clashing})
+    for name, stage in corpus_pipeline.STAGES[:-1]:
+        for given in (docs, docs.filter("false")):
+            kept = stage(spark, given, os.path.join(data_root(), "sf0.001"))
+            assert kept.columns == docs.columns, name
+            rows = kept.collect()
+            assert all(r[c] == f"{c}{r.doc_id}" for r in rows for c in clashing), name
+            assert bool(rows) == (given is docs), name
