@@ -20,6 +20,13 @@ from orderwell.operators.materialize import materialize
 from orderwell.session import scratch_path
 
 
+def set_aside(docs: DataFrame, *needed: str) -> tuple[DataFrame, list]:
+    """Give all columns but the needed ones names that no operator adds, and say how to get
+    them back, so that documents keep their own columns whatever these are called."""
+    names = {c: f"_own_{k}" for k, c in enumerate(docs.columns) if c not in needed}
+    return docs.withColumnsRenamed(names), [F.col(names.get(c, c)).alias(c) for c in docs.columns]
+
+
 def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents without any text in a known language: empty ones, those of marks and
     digits only, and those that have nothing in common with any language learned.
@@ -30,9 +37,10 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) ->
     profiles = learn_profiles(docs)
     if not profiles:
         return with_letters(docs)
+    docs, own = set_aside(docs, "text", "lang")
     found = identify_languages(docs, profiles)
-    known = (F.col("lang_pred") != UNDETERMINED) & ((F.col("score") > 0) | docs["lang"].isNotNull())
-    return found.filter(known).select(*docs.columns)
+    known = (F.col("lang_pred") != UNDETERMINED) & ((F.col("score") > 0) | F.col("lang").isNotNull())
+    return found.filter(known).select(*own)
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -40,24 +48,27 @@ def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str)
 
     Rows are told apart by a number of their own, so ids may be missing or repeated; those
     without an id come last."""
+    docs, own = set_aside(docs, "doc_id", "text")
     rows = materialize(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered-documents")
     groups = near_duplicates(rows, doc_id="_row").select(F.col("doc_id").alias("_row"), "component_id")
     first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "_row"))
     kept = rows.select("_row", "doc_id").join(groups, "_row").groupBy("component_id").agg(first.alias("first"))
-    return rows.join(kept.select("first._row"), "_row", "left_semi").select(*docs.columns)
+    return rows.join(kept.select("first._row"), "_row", "left_semi").select(*own)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents of which benchmark passages make up 5% or more."""
+    docs, own = set_aside(docs, "text")
     found = find_benchmark_passages(docs, table(spark, data_dir, "benchmark"))
-    return found.filter(~is_contaminated()).select(*docs.columns)
+    return found.filter(~is_contaminated()).select(*own)
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Repeat or thin out documents so that sources have their weights' shares of one and a
     half times the words, no source more than twice."""
+    docs, own = set_aside(docs, "doc_id", "source", "text")
     mixed = mix_sources(docs, source_weights(spark, docs), budget_share=1.5, size=word_count("text"))
-    return repeat_by_copies(mixed).select(*docs.columns)
+    return repeat_by_copies(mixed).select(*own)
 
 
 def write_tokens(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
