@@ -27,10 +27,8 @@ from orderwell.llm import simple8b
 ROW_TOKENS = 1 << 20
 _SCHEMA = ("shard int, row long, doc_ids array<long>, doc_tokens array<long>, words binary, "
            "offsets array<long>, escapes array<decimal(20,0)>")
-#: Parts that a task remembers the ids of: between one and two times as many, the latest used.
-REMEMBERED = 300_000
-#: Characters of text that are tokenized together.
-BATCH_CHARS = 1 << 23
+#: Characters of text that are tokenized together: each different part of them once.
+BATCH_CHARS = 6_000_000
 #: Unicode white space. Byte-level BPE never joins a visible character to white space after
 #: it, so texts are cut there and each distinct piece is tokenized once.
 _SPACE = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
@@ -65,9 +63,6 @@ class PieceEncoder:
         # Whether parts can go to the model directly, which spares most of the time.
         self._direct = (spec["normalizer"] is None and split.get("type") == "ByteLevel"
                         and split.get("use_regex", True) and not split["add_prefix_space"])
-        # Ids of parts as unsigned 32-bit integers: those used lately, and those used before.
-        self._known: dict[str, bytes] = {}
-        self._older: dict[str, bytes] = {}
 
     def encode(self, texts: Iterable[str]) -> Iterator[np.ndarray]:
         """One array of ids per text. Texts are taken a few at a time, to bound memory."""
@@ -107,20 +102,13 @@ class PieceEncoder:
         return pa.concat_arrays([own, rest]).take(pa.array(place))
 
     def _part_ids(self, parts: list[str]) -> list[bytes]:
-        known, older = self._known, self._older
-        new = [part for part in parts if part not in known]
-        unknown = [part for part in new if part not in older]
-        seen = _CUT.join(unknown).encode().decode("latin-1")
+        if not parts:
+            return []
+        seen = _CUT.join(parts).encode().decode("latin-1")
         for letter in _UNSEEN.keys() & set(seen) - {_CUT}:
             seen = seen.replace(letter, _UNSEEN[letter])
         tokenize = self._model.tokenize
-        known.update({part: older[part] for part in new if part in older})
-        if unknown:
-            known.update({part: _packed([token.id for token in tokenize(s)]) for part, s in zip(unknown, seen.split(_CUT))})
-        out = [known[part] for part in parts]
-        if len(known) > REMEMBERED:
-            self._known, self._older = {}, known
-        return out
+        return [_packed([token.id for token in tokenize(part)]) if part else b"" for part in seen.split(_CUT)]
 
 
 def _values(ids: pa.BinaryArray) -> tuple[np.ndarray, np.ndarray]:
