@@ -4,6 +4,8 @@
    bottom-k sketch; one hash function serves all. Documents with equal sets are one class,
    and only its first document goes on.
 2. Inverted lists of the smallest few values bring together documents that may be similar.
+   Where a phrase is in so many documents that its lists are long, the documents are listed
+   under the rarest values of their sketches instead.
 3. Within a list, the sketches' overlap estimates the similarity of all members at once,
    and members that are like no other go.
 4. The rest are compared on their full sets, and each list hands on which members are
@@ -16,6 +18,7 @@ estimate below ``ESTIMATE`` of it, about once in a million pairs; nothing else l
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from math import comb
 
 import numpy as np
 import pyarrow as pa
@@ -32,9 +35,12 @@ from orderwell.operators.materialize import materialize
 SKETCH, LISTED = 64, 8
 #: Share of the threshold that a sketch's estimate must reach: five standard deviations less.
 ESTIMATE = 0.7
-#: Members of a list that one comparison takes. The members of a longer list are dealt out
-#: to blocks, and each two blocks are compared.
+#: Members of a list that one comparison takes. A longer list is replaced by lists of rarer
+#: values. If its members are near copies, which have no rarer values in common, they are
+#: dealt out to blocks, and each two blocks are compared.
 BLOCK = 1000
+#: How likely two documents at the threshold may be to have none of their rarest values in common.
+MISSED = 1e-6
 _END = np.iinfo(np.uint64).max
 
 
@@ -99,24 +105,77 @@ def _sketches(shingle_words: int) -> Callable:
     return sketch
 
 
-def _in_blocks(postings: DataFrame) -> DataFrame:
-    """Name the comparisons that each member of a list takes part in."""
+def rarest_needed(similarity: float) -> int:
+    """How many of a sketch's rarest values to list, so that similar sets share a list.
+
+    Of the ``SKETCH`` smallest values of their union, similar sets have at least ``shared``
+    in common. Leaving out fewer than that many of the most frequent ones leaves one.
+    """
+    chances = [comb(SKETCH, k) * similarity ** k * (1 - similarity) ** (SKETCH - k) for k in range(SKETCH + 1)]
+    shared = int(np.searchsorted(np.cumsum(chances), MISSED))
+    return min(SKETCH, SKETCH - shared + 1)
+
+
+def _distinct_lists(postings: DataFrame) -> DataFrame:
+    """(``value``, ``n``) of lists with several members. Copies with few edits share all their
+    lists; one of the lists with the same members will do."""
+    return (postings.groupBy("value")
+            .agg(F.count("*").alias("n"), F.bit_xor(F.xxhash64("doc_id")).alias("a"),
+                 F.bit_xor(F.xxhash64(F.lit(1), "doc_id")).alias("b")).filter("n > 1")
+            .groupBy("n", "a", "b").agg(F.min("value").alias("value")).select("value", "n"))
+
+
+def _sketch_values(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        sketches = [np.frombuffer(s, "<i8") for s in batch.column(1).to_pylist()]
+        ids = np.repeat(batch.column(0).to_numpy(), list(map(len, sketches)))
+        yield pa.record_batch([pa.array(ids), pa.array(np.concatenate([np.zeros(0, "<i8"), *sketches]))],
+                              ["doc_id", "value"])
+
+
+def _by_rarest(firsts: DataFrame, crowded: DataFrame, similarity: float) -> tuple[DataFrame, DataFrame]:
+    """Replace long lists: the postings (``doc_id``, ``value``) of their members' rarest values,
+    and the ``value`` of each list that these replace.
+
+    ``crowded`` has the postings of long lists with the lists' lengths ``n``. A list stays as
+    it is if its members would meet even more others under their rarest values.
+    """
+    values = (firsts.join(crowded.select("doc_id").distinct(), "doc_id", "left_semi").select("doc_id", "sketch")
+              .mapInArrow(_sketch_values, "doc_id long, value long"))
+    counted = values.join(values.groupBy("value").agg(F.count("*").alias("n")), "value")
+    rarest = materialize(counted.groupBy("doc_id").agg(F.slice(
+        F.sort_array(F.collect_list(F.struct("n", "value"))), 1, rarest_needed(similarity)).alias("rarest")), "near-rarest")
+    met = F.aggregate("rarest", F.lit(0).cast("long"), lambda total, r: total + r["n"])
+    replaced = materialize(crowded.join(rarest.select("doc_id", met.alias("met")), "doc_id").groupBy("value")
+                           .agg(F.avg("met").alias("met"), F.first("n").alias("n")).filter("met < n").select("value"),
+                           "near-replaced")
+    members = crowded.join(replaced, "value", "left_semi").select("doc_id").distinct()
+    return (rarest.join(members, "doc_id", "left_semi")
+            .select("doc_id", F.explode("rarest.value").alias("value"))), replaced
+
+
+def _in_blocks(postings: DataFrame, kind: str) -> DataFrame:
+    """Name the comparisons that each member of a list of ``n`` takes part in."""
+    postings = postings.withColumn("blocks", F.ceil(F.col("n") / BLOCK))
     block = F.pmod(F.xxhash64("doc_id"), F.col("blocks"))
     others = F.filter(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1), lambda o: (o != block) | (F.col("blocks") == 1))
-    pair = F.transform(others, lambda o: F.concat_ws("-", F.col("value"), F.least(o, block), F.greatest(o, block)))
+    pair = F.transform(others, lambda o: F.concat_ws("-", F.lit(kind), "value", F.least(o, block), F.greatest(o, block)))
     return postings.select("doc_id", F.explode(pair).alias("list"))
 
 
-def candidate_lists(firsts: DataFrame, least: float) -> DataFrame:
-    """(``list``, ``doc_id``) for documents that look similar to another one in the list."""
+def list_members(firsts: DataFrame, similarity: float) -> DataFrame:
+    """(``doc_id``, ``list``): which documents to compare. Any two that are similar share a list."""
     postings = firsts.select("doc_id", F.explode("listed").alias("value"))
-    # Copies with few edits share all their lists; one of the lists with the same members will do.
-    lists = (postings.groupBy("value")
-             .agg(F.count("*").alias("n"), F.bit_xor(F.xxhash64("doc_id")).alias("a"),
-                  F.bit_xor(F.xxhash64(F.lit(1), "doc_id")).alias("b")).filter("n > 1")
-             .groupBy("n", "a", "b").agg(F.min("value").alias("value"))
-             .select("value", F.ceil(F.col("n") / BLOCK).alias("blocks")))
-    members = _in_blocks(postings.join(lists, "value"))
+    lists = materialize(_distinct_lists(postings), "near-values")
+    crowded = materialize(postings.join(lists.filter(F.col("n") > BLOCK), "value"), "near-crowded")
+    rare, replaced = _by_rarest(firsts, crowded, similarity)
+    return (_in_blocks(postings.join(lists.join(replaced, "value", "left_anti"), "value"), "small")
+            .union(_in_blocks(rare.join(_distinct_lists(rare), "value"), "rare")))
+
+
+def candidate_lists(firsts: DataFrame, similarity: float) -> DataFrame:
+    """(``list``, ``doc_id``) for documents that look similar to another one in the list."""
+    members, least = list_members(firsts, similarity), ESTIMATE * similarity
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in runs(batches, "list", least=BLOCK):
@@ -140,7 +199,8 @@ def near_duplicates(docs: DataFrame, percent: int = 80, shingle_words: int = 5,
     text of fewer words is one shingle. NULL, empty and blank texts are linked with nothing.
     ``doc_id`` must be a unique whole number.
 
-    Exact copies are merged before anything is compared, however many there are. A list of
+    Exact copies are merged before anything is compared, however many there are. A phrase
+    that many otherwise different documents share costs no more than they do. A list of
     near copies costs time with the square of its different members, spread over tasks of
     two ``BLOCK`` s; what it hands on is one row for each member and task.
     """
@@ -150,7 +210,7 @@ def near_duplicates(docs: DataFrame, percent: int = 80, shingle_words: int = 5,
         "near-sketches")
     classes = (sketched.filter("n_shingles > 0").groupBy("digest").agg(F.min("doc_id").alias("first")))
     firsts = sketched.join(classes.select(F.col("first").alias("doc_id")), "doc_id", "left_semi")
-    lists = materialize(candidate_lists(firsts, ESTIMATE * percent / 100), "near-lists")
+    lists = materialize(candidate_lists(firsts, percent / 100), "near-lists")
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

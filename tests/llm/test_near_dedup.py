@@ -38,6 +38,31 @@ def test_equals_comparing_all_pairs(documents, corpus, monkeypatch, block):
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in got} == {i: (len(sets[i]), expected[i]) for i in sets}
 
 
+def phrase_pages(n: int) -> list[tuple[int, str]]:
+    """Made-up pages that are different but for one notice; each tenth has a near copy."""
+    rng, notice = random.Random(n), " ".join(f"notice{k}" for k in range(25))
+    pages = [(k, " ".join([notice, *(f"w{rng.randrange(10 ** 9)}" for _ in range(70))])) for k in range(n)]
+    return pages + [(n + k, text + " edited") for k, text in pages[::10]]
+
+
+def test_a_phrase_in_every_document_costs_no_more_than_the_documents(spark, monkeypatch):
+    monkeypatch.setattr(near_dedup, "BLOCK", 20)
+    listed = []
+
+    def members(*args):
+        found = list_members(*args)
+        listed.append(found.count())
+        return found
+
+    list_members = near_dedup.list_members
+    monkeypatch.setattr(near_dedup, "list_members", members)
+    for n in (200, 800):
+        docs = spark.createDataFrame(phrase_pages(n), "doc_id long, text string")
+        got = {r.doc_id: r.component_id for r in near_duplicates(docs).collect()}
+        assert got == {k: k % n for k in got} and len(got) == n + n // 10
+    assert listed[1] < 5 * listed[0], listed
+
+
 def test_no_documents(no_documents):
     assert near_duplicates(no_documents).count() == 0
 
