@@ -18,10 +18,11 @@ from xxhash import xxh3_128_digest, xxh64_intdigest
 from orderwell.llm.words import mix
 from orderwell.operators.materialize import materialize
 
-#: Bits of a filter, and bits set for each line. Beyond about a tenth as many distinct lines
-#: the filters suspect more lines than repeat, which costs shuffle but changes no result.
-FILTER_BITS = 1 << 26
-HASHES = 2
+#: Bits of a filter for each line of the input, and bits set for each line.
+BITS_PER_LINE, HASHES = 8, 2
+#: Most bits of a filter, so that it fits every task. Beyond some hundred million lines the
+#: filters suspect more lines than repeat, which costs shuffle but changes no result.
+MOST_BITS = 1 << 30
 _PAGE_BYTES = 1 << 16
 _BLANK = b" \t\n\v\f\r"
 
@@ -46,7 +47,15 @@ def _mark(bitmap: np.ndarray, places: list[np.ndarray]) -> None:
         np.bitwise_or.at(bitmap, p >> 3, np.uint8(1) << (p & 7).astype(np.uint8))
 
 
-def seen_twice(docs: DataFrame, text: str = "text", n_bits: int = FILTER_BITS) -> np.ndarray:
+def filter_bits(docs: DataFrame, text: str = "text") -> int:
+    """Bits that filters for all lines of ``docs`` need, in whole pages."""
+    breaks = F.regexp_count(text, F.lit("\n"))
+    lines = docs.agg(F.sum(F.coalesce(breaks, F.lit(0)) + 1)).first()[0] or 0
+    page = 8 * _PAGE_BYTES
+    return min(MOST_BITS, -(-max(1, lines * BITS_PER_LINE) // page) * page)
+
+
+def seen_twice(docs: DataFrame, text: str, n_bits: int) -> np.ndarray:
     """A Bloom filter of all line keys that occur in two documents or more.
 
     Every task marks its own lines in two filters and hands on the pages that it touched.
@@ -90,18 +99,20 @@ def seen_twice(docs: DataFrame, text: str = "text", n_bits: int = FILTER_BITS) -
 
 
 def drop_common_lines(docs: DataFrame, min_docs: int = 10, doc_id: str = "doc_id", text: str = "text",
-                      n_bits: int = FILTER_BITS, keep_first: bool = False) -> DataFrame:
+                      n_bits: int | None = None, keep_first: bool = False) -> DataFrame:
     """Remove every line whose key occurs in at least ``min_docs`` (2 or more) documents.
 
     Returns one row per row of ``docs``: ``doc_id``, ``kept`` (the other lines, joined by a
     line break), ``n_lines`` and ``n_dropped``. A document counts once for a key, however
     often it has the line. Keys without a character are always kept. NULL and the empty
     text are one empty line. ``doc_id`` must be unique. With ``keep_first``, the first such
-    line in the document with the smallest id stays.
+    line in the document with the smallest id stays. The filters have ``n_bits``, by default
+    as many as the number of lines asks for; fewer only cost more shuffle.
     """
     if min_docs < 2:
         raise ValueError("min_docs must be at least 2")
     context = docs.sparkSession.sparkContext
+    n_bits = n_bits or filter_bits(docs, text)
     repeated = context.broadcast(seen_twice(docs, text, n_bits))
     docs = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).cast("binary").alias("text"))
 

@@ -5,7 +5,7 @@ from collections import Counter
 
 import pytest
 
-from orderwell.llm.line_dedup import drop_common_lines
+from orderwell.llm.line_dedup import MOST_BITS, drop_common_lines, filter_bits
 
 
 def key(line: str) -> str:
@@ -21,7 +21,7 @@ def expected(corpus, least: int) -> dict:
     return {i: ("\n".join(kept[i]), len(own), len(own) - len(kept[i])) for i, own in lines.items()}
 
 
-@pytest.mark.parametrize("least, n_bits", [(10, 1 << 20), (2, 1 << 20), (10, 1 << 9)])
+@pytest.mark.parametrize("least, n_bits", [(10, 1 << 20), (2, 1 << 20), (10, 1 << 9), (10, None)])
 def test_equals_counting_every_line(documents, corpus, least, n_bits):
     """Also with filters so small that they suspect nearly every line."""
     got = drop_common_lines(documents, min_docs=least, n_bits=n_bits).collect()
@@ -35,6 +35,12 @@ def test_first_occurrence_can_stay(spark):
     assert {r.doc_id: (r.kept, r.n_dropped) for r in got} == {1: ("a\nmenu", 1), 2: ("b", 1), 3: ("x", 1)}
 
 
+def test_filters_grow_with_the_lines(spark):
+    docs = lambda n: spark.range(n).selectExpr("repeat('x\\n', 999) AS text")
+    few, more, most = (filter_bits(docs(n)) for n in (1, 1000, 200_000))
+    assert few < more < most == MOST_BITS and more >= 8_000_000
+
+
 def test_no_documents(no_documents):
     assert drop_common_lines(no_documents).count() == 0
 
