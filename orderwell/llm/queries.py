@@ -20,14 +20,12 @@ from orderwell.llm.near_dedup import near_duplicates
 from orderwell.llm.source_audit import audit_sources
 from orderwell.llm.substring_dedup import remove_repeats
 from orderwell.llm.token_files import read_token_files, write_token_files
-from orderwell.llm.url_filter import judge_urls
+from orderwell.llm.url_filter import judge_urls, link_farms
 from orderwell.operators.ranking import with_global_rank
 from orderwell.session import scratch_path
 
 URL_RULES = (("org/", "allow"), ("example.org/es/", "block"), ("example.org/en/1", "block"),
              ("com/fr/", "allow"), ("com/de/", "block"))
-#: Hosts with one of these as a part of their name go on the block list.
-BLOCKED_NAMES = ("ads", "casino", "track", "win")
 SOURCE_WEIGHTS = (3, 1, 2)
 END_OF_DOCUMENT = 2
 TOKENIZER_FILE = "byte_bpe_50k.json"
@@ -69,10 +67,9 @@ def default_tokenizer() -> str:
 
 
 def judged_pages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every page's host, path, fitting rule and verdict."""
-    listed = F.col("host").rlike(rf"(^|[.-])({'|'.join(BLOCKED_NAMES)})([.-]|$)")
-    pages = table(spark, data_dir, "pages").select("page_id", "url")
-    return judge_urls(pages, URL_RULES, listed).select("page_id", "host", "path", "rule", "verdict")
+    """Every page's host, path, fitting rule and verdict. Without a rule, link farms are blocked."""
+    pages = table(spark, data_dir, "pages")
+    return judge_urls(pages.select("page_id", "url"), URL_RULES, link_farms(pages)).select("page_id", "host", "path", "rule", "verdict")
 
 
 def token_checksums(spark: SparkSession, data_dir: str, tokenizer: str | None = None) -> DataFrame:

@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderwell.llm.words import mix, word_hashes
-from orderwell.operators.materialize import materialize_counted
+from orderwell.operators.materialize import materialize, materialize_counted
 
 #: Keys that one cascade covers. More keys make more cascades, each built by one task.
 SHARD_KEYS = 200_000
@@ -126,15 +126,22 @@ def build_cascades(keys: DataFrame, shard_keys: int = SHARD_KEYS) -> tuple[DataF
     return cascades, shards
 
 
-def filter_by_list(pages: DataFrame, key: str, listed: Column, out: str = "listed",
+def filter_by_list(pages: DataFrame, key: str, listed: Column | DataFrame, out: str = "listed",
                    shard_keys: int = SHARD_KEYS, turn_bytes: int = TURN_BYTES) -> DataFrame:
     """Add the boolean ``out``: whether the row's ``key`` is on the list.
 
-    ``listed`` says of each row whether it puts its key on the list; NULL is no. A NULL key
-    is the empty key. The answer is exact for every row of ``pages``. Filters are sent to
-    the tasks in turns of at most ``turn_bytes`` (or one cascade), one after the other.
+    ``listed`` is a table whose first column has the listed keys, or says of each row of
+    ``pages`` whether it puts its key on the list; NULL is no. A NULL key is the empty key.
+    The answer is exact for every row of ``pages``. Filters are sent to the tasks in turns
+    of at most ``turn_bytes`` (or one cascade). Between turns the pages are written, so
+    that a task never holds the filters of two.
     """
-    cascades, shards = build_cascades(pages.select(F.col(key).alias("key"), listed.alias("listed")), shard_keys)
+    if isinstance(listed, Column):
+        keys = pages.select(F.col(key).alias("key"), listed.alias("listed"))
+    else:
+        keys = (pages.select(F.col(key).alias("key"), F.lit(False).alias("listed"))
+                .union(listed.select(listed[listed.columns[0]], F.lit(True))))
+    cascades, shards = build_cascades(keys, shard_keys)
     found, turn, held = F.lit(False), {}, 0
 
     def judge(cascade_of: dict[int, list[bytes]]) -> Column:
@@ -156,25 +163,43 @@ def filter_by_list(pages: DataFrame, key: str, listed: Column, out: str = "liste
     for shard, levels in cascades.toLocalIterator():
         size = sum(map(len, levels))
         if turn and held + size > turn_bytes:
-            found, turn, held = found | judge(turn), {}, 0
+            pages = materialize(pages.withColumn(out, found | judge(turn)), "judged-pages")
+            found, turn, held = F.col(out), {}, 0
         turn[shard] = [bytes(x) for x in levels]
         held += size
     return pages.withColumn(out, found | judge(turn) if turn else found)
 
 
-def judge_urls(pages: DataFrame, rules: Sequence[tuple[str, str]], blocked: Column,
+def link_farms(pages: DataFrame, url: str = "url", html: str = "html") -> DataFrame:
+    """(``host``): hosts on which pages with more links than paragraphs are more common than
+    on all pages together.
+
+    Pages without a host or without HTML count for none. Pages are counted by host before
+    the shuffle, so hosts with very many pages don't matter.
+    """
+    tags = lambda name: F.regexp_count(html, F.lit(rf"(?i)<{name}[\s>]"))
+    hosts = materialize(pages.filter(F.col(html).isNotNull())
+                        .select(url_host(F.col(url)).alias("host"), (tags("a") > tags("p")).cast("long").alias("links"))
+                        .filter("host != ''").groupBy("host").agg(F.count("*").alias("n"), F.sum("links").alias("links")),
+                        "page-hosts")
+    links, n = hosts.agg(F.sum("links"), F.sum("n")).first()
+    return hosts.filter(F.col("links") * F.lit(n or 0) > F.col("n") * F.lit(links or 0)).select("host")
+
+
+def judge_urls(pages: DataFrame, rules: Sequence[tuple[str, str]], blocked: Column | DataFrame,
                url: str = "url") -> DataFrame:
     """Add ``host``, ``path``, ``rule`` and ``verdict`` (``allow`` or ``block``) to ``pages``.
 
     The longest rule that fits decides; without one, hosts on the list are blocked and the
-    others allowed. ``blocked`` is true on rows that put their host on the list. A URL that
-    is NULL or has no ``://`` has an empty host and path, which no rule fits. Columns of
+    others allowed. ``blocked`` is a table of listed hosts, or true on rows that put their
+    host on the list. A URL that is NULL or has no ``://`` has an empty host and path, which no rule fits. Columns of
     those names are replaced.
     """
     located = pages.withColumns({"host": url_host(F.col(url)), "path": url_path(F.col(url))})
     rule, verdict = rule_for(F.col("host"), F.col("path"), rules)
-    named = located.withColumn("_listed", blocked).drop("rule", "verdict")
-    judged = filter_by_list(named, "host", F.col("_listed"), "_blocked")
+    if isinstance(blocked, Column):
+        located, blocked = located.withColumn("_listed", blocked), F.col("_listed")
+    judged = filter_by_list(located.drop("rule", "verdict"), "host", blocked, "_blocked")
     return judged.withColumns({
         "rule": rule, "verdict": F.coalesce(verdict, F.when(F.col("_blocked"), "block").otherwise("allow")),
     }).drop("_listed", "_blocked")
