@@ -1,6 +1,8 @@
 from __future__ import annotations
 
 import random
+import re
+from collections import Counter
 
 from orderwell.llm.language import UNDETERMINED, identify_languages, learn_profiles
 
@@ -24,6 +26,33 @@ def test_held_out_accuracy_and_odd_texts(spark):
     assert odd == {-1: UNDETERMINED, -2: UNDETERMINED, -3: UNDETERMINED, -4: "en"}
 
 
+def ranked(texts: list[str], size: int) -> list[str]:
+    """The most frequent n-grams of letters, in plain Python."""
+    counts = Counter()
+    for text in texts:
+        marked = " " + " ".join(re.findall(r"[^\W\d_]+", text.lower())) + " "
+        counts.update(marked[k:k + n] for n in (1, 2, 3) for k in range(len(marked) - n + 1) if marked[k:k + n] != " ")
+    number = lambda gram: sum(ord(c) << 21 * k for k, c in enumerate(reversed(gram)))
+    return sorted(counts, key=lambda gram: (-counts[gram], number(gram)))[:size]
+
+
+def test_equals_adding_up_how_far_each_ngram_is_out_of_place(spark):
+    rng, size = random.Random(3), 25
+    rows = [(k, lang, " ".join(rng.choices(WORDS[lang] + WORDS["en"], k=rng.randint(1, 30))) + "!7")
+            for k in range(20) for lang in WORDS]
+    docs = spark.createDataFrame(rows, "doc_id long, lang string, text string")
+    profiles = {name: ranked([t for _, lang, t in rows if lang == name], size) for name in WORDS}
+    expected = {}
+    for _, _, text in rows:
+        own = ranked([text], size)
+        away = {name: sum(abs(known.index(g) - k) if g in known else size for k, g in enumerate(own))
+                for name, known in profiles.items()}
+        best = min(sorted(away), key=away.get)
+        expected[text] = best, round(1 - away[best] / (size * len(own)), 9)
+    got = identify_languages(docs, learn_profiles(docs, size=size), size=size).collect()
+    assert {r.text: (r.lang_pred, round(r.score, 9)) for r in got} == expected
+
+
 def test_nothing_learned(spark, documents, no_documents):
     assert learn_profiles(no_documents, lang="source") == {}
     assert {r.lang_pred for r in identify_languages(documents, {}).collect()} == {UNDETERMINED}
