@@ -86,14 +86,24 @@ def missing_report(df: DataFrame) -> DataFrame:
         .alias("missing_pct"))
 
 
+def _text_digest(cols: list[str]) -> Column:
+    """One digest of several text columns. Each value follows its length, so that different
+    rows never give the same text; NULL has a mark of its own."""
+    marked = [F.coalesce(F.concat(F.octet_length(_q(c)).cast("string"), F.lit(":"), _q(c)), F.lit("-")) for c in cols]
+    return F.unhex(F.sha2(F.concat(*marked), 256)).alias("_text")
+
+
 def duplicate_count(df: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """Rows that repeat an earlier row on the content columns (NULL equals NULL).
 
     By default the content is the export headers plus ``source_file``; the load time and
     row number are left out, so a file landed twice contributes all its rows again.
+    Text is compared by its SHA-256 digest, so that rows are not moved in full.
     """
     cols = columns or [c for c in df.columns if c in EXPORT_HEADERS or c == "source_file"]
-    groups = df.groupBy(*[_q(c) for c in cols]).agg(F.count(F.lit(1)).alias("_n"))
+    text = [c for c in _string_columns(df) if c in cols]
+    keys = [_text_digest(text)] if text else []
+    groups = df.groupBy(*keys, *[_q(c) for c in cols if c not in text]).agg(F.count(F.lit(1)).alias("_n"))
     return groups.agg(F.coalesce(F.sum(F.col("_n") - 1), F.lit(0)).cast("bigint").alias("duplicate_rows"))
 
 

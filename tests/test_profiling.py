@@ -95,6 +95,16 @@ def test_duplicates(rows, frame):
     assert profiling.duplicate_count(rows).first().duplicate_rows == want
 
 
+def test_duplicates_are_found_without_moving_text(spark, capsys):
+    # "1:b" could be taken for a value after its length.
+    rows = [("a", None, 1), ("a", None, 1), ("a", "-", 1), ("a1:b", None, 1), ("a", "1:b", 1), ("a", None, 2),
+            (None, "a", 1), ("", "a", 1)]
+    got = profiling.duplicate_count(spark.createDataFrame(rows, "x string, y string, n int"), ["x", "y", "n"])
+    assert got.first().duplicate_rows == 1
+    got.explain()
+    assert "hashpartitioning(x#" not in capsys.readouterr().out
+
+
 def test_coerce_dates_never_fail(spark):
     # Made-up timestamps, including malformed and blank text.
     df = spark.createDataFrame(
