@@ -72,7 +72,10 @@ def dim_payment(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fact_orders(spark: SparkSession, data_dir: str, as_of: dt.date | None = None) -> DataFrame:
-    return warehouse(spark, data_dir, as_of, many=True).fact_orders
+    wh = warehouse(spark, data_dir, as_of)
+    # The fact's lookups read the lines many times; the fact itself is only handed on.
+    wh.materialize_lines = True
+    return wh.fact_orders
 
 
 def daily_sales(spark: SparkSession, data_dir: str) -> DataFrame:

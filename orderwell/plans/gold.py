@@ -308,11 +308,12 @@ def fact_orders(lines: DataFrame, table: Callable[[str, list[str]], DataFrame],
     """One row per silver order line with dimension keys, measures and flags.
 
     Keys are looked up on narrow rows that only say which line they belong to; the wide
-    lines are shuffled once, to be joined with what was found.
+    lines are shuffled once, to be joined with what was found. Measures are added after
+    that, so that they are not moved.
     """
     found = [c for columns in LOOKUPS.values() for c in columns]
     keyed = with_lookups(lines.select(*LINE_KEY, *LOOKUPS), found, table).select(*LINE_KEY, *found)
-    return (measured_lines(lines, rules, run_ts).join(keyed, LINE_KEY).withColumn("new_vs_repeat", new_vs_repeat())
+    return (measured_lines(lines.join(keyed, LINE_KEY), rules, run_ts).withColumn("new_vs_repeat", new_vs_repeat())
             .select(*FACT_COLUMNS))
 
 
