@@ -54,3 +54,9 @@ def test_first_row_per_key_is_limited_before_the_shuffle(spark, sf_small):
 def test_marts_do_not_sort_fact_lines_to_aggregate_them(spark, sf_small, mart):
     plan = _plan(getattr(jobs.warehouse(spark, sf_small), mart))
     assert "SortAggregate" not in plan and "ObjectHashAggregate" not in plan, plan
+
+
+def test_fact_is_not_written_to_be_handed_on(spark, sf_small):
+    read = jobs.fact_orders(spark, sf_small).inputFiles()
+    assert any("/silver-orders-" in path for path in read)
+    assert not any("/fact-orders-" in path for path in read)
