@@ -21,6 +21,8 @@ from pyspark.sql.window import Window
 PROFILE_SIZE = 400
 #: Predicted for texts without letters.
 UNDETERMINED = "und"
+#: N-grams that a task holds before it adds up equal ones.
+HELD = 1 << 20
 _BITS = np.uint64(21)
 
 
@@ -48,27 +50,48 @@ def ngrams(text: str | None) -> tuple[np.ndarray, np.ndarray]:
     return np.unique(np.concatenate([codes[codes != 32], two, three]), return_counts=True)
 
 
+def _added_up(parts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
+    grams, at = np.unique(np.concatenate([g for g, _ in parts]), return_inverse=True)
+    return grams, np.bincount(at, np.concatenate([n for _, n in parts]), len(grams)).astype(np.int64)
+
+
+def count_ngrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """N-gram counts (``lang``, ``gram``, ``n``) of batches of languages and texts.
+
+    Equal n-grams are added up whenever ``HELD`` have come together, so memory doesn't grow
+    with the rows of a batch. A language's n-gram may have several counts.
+    """
+    def counts() -> Iterator[pa.RecordBatch]:
+        for name, parts in found.items():
+            grams, n = _added_up(parts)
+            yield pa.record_batch([pa.array([name] * len(grams), pa.string()), pa.array(grams.astype(np.int64)),
+                                   pa.array(n)], ["lang", "gram", "n"])
+
+    found: dict[str, list] = {}
+    held = 0
+    for batch in batches:
+        for name, value in zip(*batch.columns):
+            part = ngrams(value.as_py())
+            found.setdefault(name.as_py(), []).append(part)
+            held += len(part[0])
+            if held > HELD:
+                found = {k: [_added_up(parts)] for k, parts in found.items()}
+                held = sum(len(grams) for (grams, _), in found.values())
+                if held > HELD // 2:
+                    yield from counts()
+                    found, held = {}, 0
+    yield from counts()
+
+
 def learn_profiles(docs: DataFrame, lang: str = "lang", text: str = "text",
                    size: int = PROFILE_SIZE) -> dict[str, list[int]]:
     """Each language's ``size`` most frequent n-grams, most frequent first.
 
-    Counts cover all rows with a language, in full. Tasks count by batch and language
-    before the shuffle. What reaches the driver is bounded by languages times ``size``.
+    Counts cover all rows with a language, in full. Tasks add up their own counts before
+    the shuffle. What reaches the driver is bounded by languages times ``size``.
     """
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            found: dict[str, list] = {}
-            for name, value in zip(*(c.to_pylist() for c in batch.columns)):
-                found.setdefault(name, []).append(ngrams(value))
-            for name, parts in found.items():
-                grams, at = np.unique(np.concatenate([g for g, _ in parts]), return_inverse=True)
-                n = np.bincount(at, np.concatenate([c for _, c in parts]), len(grams))
-                yield pa.record_batch([pa.array([name] * len(grams), pa.string()),
-                                       pa.array(grams.astype(np.int64)),
-                                       pa.array(n.astype(np.int64))], ["lang", "gram", "n"])
-
     labelled = docs.select(F.col(lang).cast("string"), text).filter(F.col(lang).isNotNull())
-    counts = (labelled.mapInArrow(count, "lang string, gram long, n long")
+    counts = (labelled.mapInArrow(count_ngrams, "lang string, gram long, n long")
               .groupBy("lang", "gram").agg(F.sum("n").alias("n")))
     by_count = Window.partitionBy("lang").orderBy(F.desc("n"), "gram")
     top = counts.withColumn("rank", F.row_number().over(by_count)).filter(F.col("rank") <= size)

@@ -2,9 +2,14 @@ from __future__ import annotations
 
 import random
 import re
+import tracemalloc
 from collections import Counter
 
-from orderwell.llm.language import UNDETERMINED, identify_languages, learn_profiles
+import pyarrow as pa
+import pytest
+
+from orderwell.llm import language
+from orderwell.llm.language import UNDETERMINED, count_ngrams, identify_languages, learn_profiles, ngrams
 
 #: Made-up word lists that stand for languages.
 WORDS = {"en": ["the", "of", "then", "hand", "other"], "de": ["der", "und", "nicht", "über", "schön"],
@@ -56,3 +61,36 @@ def test_equals_adding_up_how_far_each_ngram_is_out_of_place(spark):
 def test_nothing_learned(spark, documents, no_documents):
     assert learn_profiles(no_documents, lang="source") == {}
     assert {r.lang_pred for r in identify_languages(documents, {}).collect()} == {UNDETERMINED}
+
+
+def made_up_batch(rows: int) -> pa.RecordBatch:
+    rng = random.Random(rows)
+    texts = ["".join(rng.choices("abcdefghijklmnop ", k=600)) for _ in range(rows)]
+    return pa.record_batch([pa.array([("en", "de")[k % 2] for k in range(rows)]), pa.array(texts)], ["lang", "text"])
+
+
+@pytest.mark.parametrize("held", [1000, 20_000])
+def test_counts_are_whole_however_often_they_are_added_up(monkeypatch, held):
+    monkeypatch.setattr(language, "HELD", held)
+    batches, got, expected = [made_up_batch(60), made_up_batch(61)], Counter(), Counter()
+    for part in count_ngrams(iter(batches)):
+        for name, gram, n in zip(*(c.to_pylist() for c in part.columns)):
+            got[name, gram] += n
+    for batch in batches:
+        for name, text in zip(*(c.to_pylist() for c in batch.columns)):
+            for gram, n in zip(*ngrams(text)):
+                expected[name, int(gram)] += int(n)
+    assert got == expected
+
+
+def test_memory_of_counting_does_not_grow_with_a_batch(monkeypatch):
+    monkeypatch.setattr(language, "HELD", 50_000)
+    peaks = []
+    for rows in (500, 4000):
+        batch = made_up_batch(rows)
+        tracemalloc.start()
+        for _ in count_ngrams(iter([batch])):
+            pass
+        peaks.append(tracemalloc.get_traced_memory()[1])
+        tracemalloc.stop()
+    assert peaks[1] < 1.5 * peaks[0], peaks
