@@ -25,9 +25,15 @@ def is_blank(c: Column | str) -> Column:
 
 
 def collapse_whitespace(c: Column | str) -> Column:
-    """Strip both ends and turn every run of Unicode whitespace into one space."""
+    """Strip both ends and turn every run of Unicode whitespace into one space.
+
+    Most values are ASCII text with single spaces at most, which needs no search by pattern.
+    """
     c = F.col(c) if isinstance(c, str) else c
-    return F.trim(F.regexp_replace(c, r"(?U)\s+", " "))
+    plain = F.octet_length(c) == F.char_length(c)
+    for run in ("  ", "\t", "\n", "\v", "\f", "\r"):
+        plain = plain & ~F.contains(c, F.lit(run))
+    return F.trim(F.when(plain, c).otherwise(F.regexp_replace(c, r"(?U)\s+", " ")))
 
 
 def strip_all_spaces(c: Column | str) -> Column:

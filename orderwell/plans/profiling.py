@@ -330,12 +330,13 @@ def data_quality_report(df: DataFrame, lines: DataFrame | None = None) -> DataFr
 
 def infer_numeric_columns(df: DataFrame) -> DataFrame:
     """Read string columns whose every non-NULL value is number text as doubles (what a
-    type-inferring CSV reader does). One value-count pass decides the columns."""
+    type-inferring CSV reader does). One pass decides the columns; no value is moved."""
     cols = _string_columns(df)
     if not cols:
         return df
-    stats = column_stats(value_counts(df, cols))
-    numeric = {r["column_name"] for r in stats.filter("is_numeric").select("column_name").collect()}
+    # NULL for a column without any value, which stays text.
+    found = df.agg(*[F.bool_and(_q(c).rlike(NUMBER_TEXT)).alias(f"_{i}") for i, c in enumerate(cols)]).first()
+    numeric = {c for c, is_number in zip(cols, found) if is_number}
     return df.select(*[_q(c).cast("double").alias(c) if c in numeric else _q(c) for c in df.columns])
 
 
@@ -376,11 +377,11 @@ def prepare_dataset(df: DataFrame) -> DataFrame:
     """Clean an export for analysis: drop exact duplicate rows, collapse whitespace in
     text, read number columns as numbers, parse date-named columns, impute the gaps.
     Rows that differ only in whitespace both survive (duplicates are dropped first)."""
-    # Written once: types, medians and minimums each take a pass of their own.
-    deduped = materialize(drop_duplicate_rows(df), "distinct-rows")
-    text = {c for c in _string_columns(deduped)}
-    cleaned = deduped.select(*[collapse_whitespace(_q(c)).alias(c) if c in text else _q(c)
-                               for c in deduped.columns])
+    distinct = drop_duplicate_rows(df)
+    text = set(_string_columns(distinct))
+    # Written once, with clean text: types, medians and minimums each take a pass of their own.
+    cleaned = materialize(distinct.select(*[collapse_whitespace(_q(c)).alias(c) if c in text else _q(c)
+                                            for c in distinct.columns]), "clean-rows")
     typed = infer_numeric_columns(cleaned)
     dates = [c for c in typed.columns if ("date" in c or "timestamp" in c)
              and isinstance(typed.schema[c].dataType, StringType)]

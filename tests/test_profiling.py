@@ -8,6 +8,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
+from orderwell.functions.text import collapse_whitespace
 from orderwell.plans import profiling
 from orderwell.sources import tables
 
@@ -151,3 +152,27 @@ def test_data_quality_report_sections(spark, odd_dir, rows, frame):
         (f"{t['column_name']}:{t['rank']}", m): v
         for t in top
         for m, v in (("value_text", "<NULL>" if t["value"] is None else t["value"]), ("count", str(t["count"])))}
+
+
+def test_whitespace_is_collapsed_in_plain_and_other_text(spark):
+    texts = {"a b": "a b", " a  b ": "a b", "a\tb": "a b", "\na\r\n b\v\f": "a b", "é b": "é b", "é \u00a0\u3000b": "é b",
+             "\u2003": "", "": "", "  ": "", "a\x1fb": "a\x1fb", None: None}
+    df = spark.createDataFrame([(t,) for t in texts], "t string")
+    got = df.select("t", collapse_whitespace("t").alias("clean")).collect()
+    assert {r.t: r.clean for r in got} == texts
+
+
+def test_prepared_text_is_cleaned_once(spark, monkeypatch):
+    """What every later pass reads is clean already."""
+    written = []
+
+    def materialize(df, label):
+        written.append(write(df, label))
+        return written[-1]
+
+    write = profiling.materialize
+    monkeypatch.setattr(profiling, "materialize", materialize)
+    df = spark.createDataFrame([("a  b", " 7", None), ("a  b", " 7", None), (None, "8 ", None)], "k string, n string, e string")
+    got = {tuple(r) for r in profiling.prepare_dataset(df).collect()}
+    assert got == {("a b", 7.0, "UNKNOWN"), ("UNKNOWN", 8.0, "UNKNOWN")}
+    assert {tuple(r) for r in written[0].collect()} == {("a b", "7", None), (None, "8", None)}
