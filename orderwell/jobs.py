@@ -22,11 +22,13 @@ def load_rules(spark: SparkSession, data_dir: str) -> RuleBook:
     return RuleBook.from_dataframe(tables.rule_terms(spark, data_dir))
 
 
-def warehouse(spark: SparkSession, data_dir: str, as_of: dt.date | None = None, many: bool = False) -> Warehouse:
+def warehouse(spark: SparkSession, data_dir: str, as_of: dt.date | None = None, many: bool = False,
+              **options: bool) -> Warehouse:
     """The warehouse over the current-layout export rows of ``data_dir``. To take ``many``
-    tables from it, its lines and fact are written once below the checkpoint folder."""
+    tables from it, its lines and fact are written once below the checkpoint folder. More
+    ``options`` are those of ``Warehouse``."""
     return Warehouse(tables.export_rows(spark, data_dir), load_rules(spark, data_dir),
-                     as_of=as_of, materialize_lines=many, materialize_fact=many)
+                     as_of=as_of, materialize_lines=many, materialize_fact=many, **options)
 
 
 # ------------------------------------------------------------------ warehouse tables
@@ -139,7 +141,7 @@ def approx_daily_distinct(spark: SparkSession, data_dir: str) -> DataFrame:
 def export_mart_reports(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
     """Write the marts as report files in the new folder ``path``: newest day, biggest
     spender and best seller first. Returns every entry's position and amount."""
-    wh = warehouse(spark, data_dir, many=True)
+    wh = warehouse(spark, data_dir, share_mart_input=True)
     return reports.export_mart_reports({name: wh.table(name) for name in reports.REPORT_ORDER},
                                        _fresh_root(spark, "reports", path))
 

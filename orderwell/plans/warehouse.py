@@ -4,7 +4,8 @@
 instance. A report or mart builds and reads only the columns it needs. Where many tables are
 taken from one instance, order lines and the fact can be written once below
 ``spark.checkpoint.dir`` and re-read (``materialize_lines`` / ``materialize_fact``) instead of
-repeating the de-duplication for every consumer.
+repeating the de-duplication for every consumer. Where only marts are taken, the columns that
+they read are written once for all of them (``share_mart_input``).
 """
 
 from __future__ import annotations
@@ -42,13 +43,14 @@ class Warehouse:
 
     def __init__(self, raw: DataFrame, rules: RuleBook, as_of: dt.date | None = None,
                  run_ts: dt.datetime | None = None, materialize_lines: bool = False,
-                 materialize_fact: bool = False):
+                 materialize_fact: bool = False, share_mart_input: bool = False):
         self.raw = raw
         self.rules = rules
         self._as_of = as_of
         self.run_ts = run_ts
         self.materialize_lines = materialize_lines
         self.materialize_fact = materialize_fact
+        self.share_mart_input = share_mart_input
 
     @cached_property
     def as_of(self) -> dt.date:
@@ -135,6 +137,17 @@ class Warehouse:
         """The fact's columns that a mart reads, written once, since marts read them often."""
         if "fact_orders" in self.__dict__:
             return self.fact_orders.select(*columns)
+        if self.share_mart_input:
+            return self._shared_mart_input.select(*columns)
+        return self._written_mart_input(columns)
+
+    @cached_property
+    def _shared_mart_input(self) -> DataFrame:
+        """The columns that any of the marts reads, for all of them."""
+        return self._written_mart_input(list(dict.fromkeys(
+            [*gold.DAILY_SALES_READS, *gold.CUSTOMER_SUMMARY_READS, *gold.PRODUCT_PERFORMANCE_READS])))
+
+    def _written_mart_input(self, columns: list[str]) -> DataFrame:
         sequence = ["customer_order_seq"] if "new_vs_repeat" in columns else []
         facts = self.facts(*columns, *sequence)
         if sequence:

@@ -4,9 +4,12 @@ and no Python runs in the warehouse plans."""
 
 from __future__ import annotations
 
+import inspect
+
 import pytest
 
 from orderwell import jobs
+from orderwell.plans import warehouse as warehouse_module
 from orderwell.plans.warehouse import Warehouse
 from orderwell.sources import tables
 from orderwell.functions.rules import RuleBook
@@ -60,3 +63,11 @@ def test_fact_is_not_written_to_be_handed_on(spark, sf_small):
     read = jobs.fact_orders(spark, sf_small).inputFiles()
     assert any("/silver-orders-" in path for path in read)
     assert not any("/fact-orders-" in path for path in read)
+
+
+def test_reports_write_what_marts_read_once(spark, sf_small, tmp_path, monkeypatch):
+    written, materialize = [], warehouse_module.materialize
+    monkeypatch.setattr(warehouse_module, "materialize", lambda df, label: written.append(label) or materialize(df, label))
+    monkeypatch.setattr(jobs, "warehouse", inspect.unwrap(jobs.warehouse))
+    jobs.export_mart_reports(spark, sf_small, str(tmp_path / "reports"))
+    assert written == ["mart-input"]
