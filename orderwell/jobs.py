@@ -38,7 +38,7 @@ def bronze_orders(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def silver_orders(spark: SparkSession, data_dir: str) -> DataFrame:
-    return warehouse(spark, data_dir).silver_orders
+    return warehouse(spark, data_dir, whole_lines=True).silver_orders
 
 
 def silver_customers(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -30,3 +30,21 @@ def first_per_key(df: DataFrame, keys: list[str | Column], order: list[Column],
 def latest_per_key(df: DataFrame, keys: list[str | Column], row_num: str | None = None) -> DataFrame:
     """The most recently landed row of each key group."""
     return first_per_key(df, keys, latest_first(), row_num)
+
+
+def latest_wide_rows(df: DataFrame, keys: list[str], row_num: str) -> DataFrame:
+    """``latest_per_key`` for rows of many columns that are all wanted.
+
+    Which row is the latest is found on the keys and load columns alone. Whole rows are not
+    sorted as they are read, where one task may hold a large part of a file, but once they
+    are dealt out by key. Rows that are equal in their load columns are copies, of which
+    any one is kept.
+    """
+    age = F.struct("loaded_at", "source_file", -F.col("source_row"))
+    # Structs are equal where the same fields are NULL, and both sides are dealt out by them.
+    rows = df.withColumn("_key", F.struct(*keys))
+    newest = latest_per_key(rows.select("_key", "loaded_at", "source_file", "source_row"), ["_key"])
+    newest = newest.select("_key", age.alias("_newest")).hint("merge")
+    # Not an equality, by which Spark would deal out the rows as well.
+    latest = rows.join(newest, "_key").filter(age >= F.col("_newest")).drop("_newest")
+    return latest.dropDuplicates(["_key"]).drop("_key").withColumn(row_num, F.lit(1))

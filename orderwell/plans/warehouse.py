@@ -5,7 +5,8 @@ instance. A report or mart builds and reads only the columns it needs. Where man
 taken from one instance, order lines and the fact can be written once below
 ``spark.checkpoint.dir`` and re-read (``materialize_lines`` / ``materialize_fact``) instead of
 repeating the de-duplication for every consumer. Where only marts are taken, the columns that
-they read are written once for all of them (``share_mart_input``).
+they read are written once for all of them (``share_mart_input``). ``whole_lines`` says that
+all columns of the order lines are wanted, not only those that other tables read.
 """
 
 from __future__ import annotations
@@ -43,7 +44,7 @@ class Warehouse:
 
     def __init__(self, raw: DataFrame, rules: RuleBook, as_of: dt.date | None = None,
                  run_ts: dt.datetime | None = None, materialize_lines: bool = False,
-                 materialize_fact: bool = False, share_mart_input: bool = False):
+                 materialize_fact: bool = False, share_mart_input: bool = False, whole_lines: bool = False):
         self.raw = raw
         self.rules = rules
         self._as_of = as_of
@@ -51,6 +52,7 @@ class Warehouse:
         self.materialize_lines = materialize_lines
         self.materialize_fact = materialize_fact
         self.share_mart_input = share_mart_input
+        self.whole_lines = whole_lines
 
     @cached_property
     def as_of(self) -> dt.date:
@@ -74,7 +76,8 @@ class Warehouse:
 
     @cached_property
     def silver_orders(self) -> DataFrame:
-        lines = layers.silver_orders(self.bronze_orders, self.rules, self.run_ts)
+        lines = layers.silver_orders(self.bronze_orders, self.rules, self.run_ts,
+                                     whole=self.whole_lines or self.materialize_lines)
         return materialize(lines, "silver-orders") if self.materialize_lines else lines
 
     @cached_property

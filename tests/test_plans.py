@@ -9,6 +9,7 @@ import inspect
 import pytest
 
 from orderwell import jobs
+from orderwell.operators.dedupe import latest_wide_rows
 from orderwell.plans import warehouse as warehouse_module
 from orderwell.plans.warehouse import Warehouse
 from orderwell.sources import tables
@@ -71,3 +72,19 @@ def test_reports_write_what_marts_read_once(spark, sf_small, tmp_path, monkeypat
     monkeypatch.setattr(jobs, "warehouse", inspect.unwrap(jobs.warehouse))
     jobs.export_mart_reports(spark, sf_small, str(tmp_path / "reports"))
     assert written == ["mart-input"]
+
+
+def test_whole_lines_are_not_sorted_as_they_are_read(spark, sf_small):
+    plan = _plan(jobs.silver_orders(spark, sf_small))
+    limited_before_the_shuffle = plan[plan.index("Partial"):]
+    assert "ma_don_hang" in limited_before_the_shuffle and "ghi_chu" not in limited_before_the_shuffle
+
+
+def test_latest_wide_rows_are_the_latest_rows(spark):
+    rows = [("o1", None, 1, "a", 5, "old"), ("o1", None, 2, "a", 7, "later row"), ("o1", None, 2, "a", 6, "new"),
+            ("o1", "p", 2, "a", 1, "file a"), ("o1", "p", 2, "b", 9, "file b"), ("o1", "p", 2, "b", 9, "file b")]
+    df = spark.createDataFrame(rows, "order_id string, product_name string, loaded_at int, source_file string, "
+                                     "source_row long, note string")
+    got = latest_wide_rows(df, ["order_id", "product_name"], "n")
+    assert sorted((r.note, r.n) for r in got.collect()) == [("file b", 1), ("new", 1)]
+    assert got.columns == [*df.columns, "n"]
