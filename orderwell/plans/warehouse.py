@@ -76,8 +76,7 @@ class Warehouse:
 
     @cached_property
     def silver_orders(self) -> DataFrame:
-        lines = layers.silver_orders(self.bronze_orders, self.rules, self.run_ts,
-                                     whole=self.whole_lines or self.materialize_lines)
+        lines = layers.silver_orders(self.bronze_orders, self.rules, self.run_ts, whole=self.whole_lines)
         return materialize(lines, "silver-orders") if self.materialize_lines else lines
 
     @cached_property
