@@ -125,33 +125,54 @@ def _distinct_lists(postings: DataFrame) -> DataFrame:
             .groupBy("n", "a", "b").agg(F.min("value").alias("value")).select("value", "n"))
 
 
-def _sketch_values(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _value_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """How many of a batch's sketches have each value."""
     for batch in batches:
-        sketches = [np.frombuffer(s, "<i8") for s in batch.column(1).to_pylist()]
-        ids = np.repeat(batch.column(0).to_numpy(), list(map(len, sketches)))
-        yield pa.record_batch([pa.array(ids), pa.array(np.concatenate([np.zeros(0, "<i8"), *sketches]))],
-                              ["doc_id", "value"])
+        sketches = [np.frombuffer(s, "<i8") for s in batch.column(0).to_pylist()]
+        values, n = np.unique(np.concatenate([np.zeros(0, "<i8"), *sketches]), return_counts=True)
+        yield pa.record_batch([pa.array(values), pa.array(n)], ["value", "n"])
+
+
+def _rarest(frequent: pa.Table, needed: int) -> Callable:
+    """Pick the ``needed`` rarest values of each sketch: first those that aren't ``frequent``,
+    in the sketch's order, then the others by their ``n``. ``met`` is the sum of these."""
+    frequent = frequent.sort_by("value")
+    values, n = np.append(frequent["value"].to_numpy(), 0), np.append(frequent["n"].to_numpy(), 0)
+
+    def pick(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rarest, met = [], []
+            for sketch in batch.column(1).to_pylist():
+                own = np.frombuffer(sketch, "<i8")
+                at = np.searchsorted(values[:-1], own)
+                counts = np.where(values[at] == own, n[at], 0)
+                first = np.argsort(counts, kind="stable")[:needed]
+                rarest.append(own[first])
+                met.append(counts[first].sum())
+            yield pa.record_batch([batch.column(0), pa.array(met, pa.int64()), pa.array(rarest, pa.list_(pa.int64()))],
+                                  ["doc_id", "met", "rarest"])
+    return pick
 
 
 def _by_rarest(firsts: DataFrame, crowded: DataFrame, similarity: float) -> tuple[DataFrame, DataFrame]:
     """Replace long lists: the postings (``doc_id``, ``value``) of their members' rarest values,
     and the ``value`` of each list that these replace.
 
-    ``crowded`` has the postings of long lists with the lists' lengths ``n``. A list stays as
-    it is if its members would meet even more others under their rarest values.
+    ``crowded`` has the postings of long lists. A list of ``n`` stays as it is if its members
+    would meet even more others under their rarest values. Only values in more than ``BLOCK``
+    sketches are counted one by one. There are few of them, at most one for each ``BLOCK``
+    values, so every task gets them all and no sketch is taken apart to look them up.
     """
-    values = (firsts.join(crowded.select("doc_id").distinct(), "doc_id", "left_semi").select("doc_id", "sketch")
-              .mapInArrow(_sketch_values, "doc_id long, value long"))
-    counted = values.join(values.groupBy("value").agg(F.count("*").alias("n")), "value")
-    rarest = materialize(counted.groupBy("doc_id").agg(F.slice(
-        F.sort_array(F.collect_list(F.struct("n", "value"))), 1, rarest_needed(similarity)).alias("rarest")), "near-rarest")
-    met = F.aggregate("rarest", F.lit(0).cast("long"), lambda total, r: total + r["n"])
-    replaced = materialize(crowded.join(rarest.select("doc_id", met.alias("met")), "doc_id").groupBy("value")
+    sketches = firsts.join(crowded.select("doc_id").distinct(), "doc_id", "left_semi").select("doc_id", "sketch")
+    frequent = (sketches.select("sketch").mapInArrow(_value_counts, "value long, n long")
+                .groupBy("value").agg(F.sum("n").alias("n")).filter(F.col("n") > BLOCK).toArrow())
+    rarest = materialize(sketches.mapInArrow(_rarest(frequent, rarest_needed(similarity)),
+                                             "doc_id long, met long, rarest array<long>"), "near-rarest")
+    replaced = materialize(crowded.join(rarest.select("doc_id", "met"), "doc_id").groupBy("value")
                            .agg(F.avg("met").alias("met"), F.first("n").alias("n")).filter("met < n").select("value"),
                            "near-replaced")
     members = crowded.join(replaced, "value", "left_semi").select("doc_id").distinct()
-    return (rarest.join(members, "doc_id", "left_semi")
-            .select("doc_id", F.explode("rarest.value").alias("value"))), replaced
+    return rarest.join(members, "doc_id", "left_semi").select("doc_id", F.explode("rarest").alias("value")), replaced
 
 
 def _in_blocks(postings: DataFrame, kind: str) -> DataFrame:

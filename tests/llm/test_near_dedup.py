@@ -2,6 +2,7 @@ from __future__ import annotations
 
 import random
 
+import numpy as np
 import pyarrow as pa
 import pytest
 
@@ -9,6 +10,7 @@ from orderwell.llm import near_dedup
 from orderwell.operators.components import connected_components
 from orderwell.llm.groups import bounds, runs
 from orderwell.llm.near_dedup import near_duplicates
+from orderwell.operators.materialize import materialize
 
 
 def shingles(text: str | None) -> set:
@@ -63,6 +65,28 @@ def test_a_phrase_in_every_document_costs_no_more_than_the_documents(spark, monk
     assert listed[1] < 5 * listed[0], listed
 
 
+def test_rare_values_are_found_without_a_joined_row_for_each(spark, monkeypatch):
+    monkeypatch.setattr(near_dedup, "BLOCK", 20)
+    plans = {}
+
+    def noted(df, label):
+        plans[label] = df._jdf.queryExecution().optimizedPlan().toString()
+        return materialize(df, label)
+
+    monkeypatch.setattr(near_dedup, "materialize", noted)
+    docs = spark.createDataFrame(phrase_pages(100), "doc_id long, text string")
+    assert {r.doc_id % 100 == r.component_id for r in near_duplicates(docs).collect()} == {True}
+    assert "near-rarest" in plans and "Join Inner, (value" not in plans["near-rarest"]
+
+
+def test_rarest_values_are_the_last_to_be_frequent():
+    frequent = pa.table({"value": [7, 3, 5], "n": [40, 30, 90]})
+    sketches = pa.record_batch([pa.array([1, 2]), pa.array([np.array(s, "<i8").tobytes() for s in ([3, 4, 5, 7, 9], [5, 7])])],
+                               ["doc_id", "sketch"])
+    picked, = near_dedup._rarest(frequent, 3)(iter([sketches]))
+    assert picked.to_pydict() == {"doc_id": [1, 2], "met": [30, 130], "rarest": [[4, 9, 3], [7, 5]]}
+
+
 def test_no_documents(no_documents):
     assert near_duplicates(no_documents).count() == 0
 
