@@ -48,3 +48,28 @@ def latest_wide_rows(df: DataFrame, keys: list[str], row_num: str) -> DataFrame:
     # Not an equality, by which Spark would deal out the rows as well.
     latest = rows.join(newest, "_key").filter(age >= F.col("_newest")).drop("_newest")
     return latest.dropDuplicates(["_key"]).drop("_key").withColumn(row_num, F.lit(1))
+
+
+#: Words of 64 bits in the filter that tells which keys may be repeated: few enough for every
+#: task to have them all. From some ten million repeated keys on, it also names many others.
+FILTER_WORDS = 2 ** 20
+
+
+def latest_of_repeated(df: DataFrame, keys: list[str], row_num: str) -> DataFrame:
+    """``latest_per_key`` for wide rows of which most have a key of their own.
+
+    Only digests of the keys are moved to find those that are repeated. These set bits in a
+    filter of a bounded size. Rows whose keys are not in it are the only ones of their keys
+    and stay where they are; the others are compared as whole rows. A key that is in the
+    filter by chance costs a move, and never changes the result.
+    """
+    digest = F.xxhash64(*keys)
+    word = F.pmod("_digest", F.lit(FILTER_WORDS).cast("long"))
+    bit = F.pmod(F.shiftright("_digest", 32), F.lit(64).cast("long")).cast("int")
+    repeated = df.groupBy(digest.alias("_digest")).agg(F.count("*").alias("n")).filter("n > 1")
+    words = (repeated.groupBy(word.alias("_word"))
+             .agg(F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), bit)).alias("_bits")))
+    marked = df.withColumn("_digest", digest).join(F.broadcast(words), word == F.col("_word"), "left")
+    again = F.coalesce(F.getbit("_bits", bit), F.lit(0)) == 1
+    moved = latest_per_key(marked.filter(again).select(*df.columns), keys, row_num)
+    return moved.unionByName(marked.filter(~again).select(*df.columns, F.lit(1).alias(row_num)))

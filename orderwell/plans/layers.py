@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from orderwell.functions import calendar, casting, keys
 from orderwell.functions.rules import RuleBook
 from orderwell.functions.text import blank_to_null, is_blank, strip_spaces
-from orderwell.operators.dedupe import first_per_key, latest_first, latest_per_key, latest_wide_rows
+from orderwell.operators.dedupe import first_per_key, latest_first, latest_of_repeated, latest_per_key, latest_wide_rows
 from orderwell.operators.ranking import dense_ids
 from orderwell.schema import (DISCOUNT_PARTS, EXPORT_COLUMNS, MONEY, MONEY_COLUMNS,
                               SILVER_ORDER_COLUMNS, SOURCE_SYSTEM, TIME_COLUMNS)
@@ -42,15 +42,16 @@ def bronze_orders(raw: DataFrame, run_ts: dt.datetime | None = None) -> DataFram
 
 
 def silver_orders(bronze: DataFrame, rules: RuleBook, run_ts: dt.datetime | None = None,
-                  strict: bool = True, whole: bool = False) -> DataFrame:
+                  strict: bool = True, whole: bool = False, written: bool = False) -> DataFrame:
     """One typed, cleaned row per (order id, untrimmed product name), the latest landed.
 
     Rows without an order id are dropped. Two variants of one product in one order
     therefore keep only one line. Text is trimmed of spaces, amounts default to 0 and
     quantity to 1. ``strict`` casts fail the job on malformed text; ``strict=False``
-    turns it into NULL (and then the default). Say ``whole`` where all columns are read.
+    turns it into NULL (and then the default). Say ``whole`` where all columns are read, and
+    ``written`` where they are written for later steps.
     """
-    latest = (latest_wide_rows if whole else latest_per_key)(
+    latest = (latest_of_repeated if written else latest_wide_rows if whole else latest_per_key)(
         bronze.filter(F.col("order_id").isNotNull()), ["order_id", "product_name"], row_num="_row_num")
     c = F.col
     out: dict[str, Column] = {

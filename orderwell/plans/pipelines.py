@@ -87,7 +87,7 @@ def _rebuild(store: TableStore, run_id: str, landed: list[tuple[str, int]], rule
              as_of: dt.date | None, run_ts: dt.datetime | None) -> tuple[Warehouse, list]:
     """Build and write every table in order; later layers read the written files."""
     raw = store.read_folders([path for path, _ in landed])
-    wh = Warehouse(raw, rules, as_of=as_of, run_ts=run_ts)
+    wh = Warehouse(raw, rules, as_of=as_of, run_ts=run_ts, written_lines=True)
     entries = [(name, path, rows, kind) for name, kind in ((LANDING_TABLE, "table"), ("bronze_orders", "view"))
                for path, rows in landed]
     for name in TABLES:

@@ -6,7 +6,8 @@ taken from one instance, order lines and the fact can be written once below
 ``spark.checkpoint.dir`` and re-read (``materialize_lines`` / ``materialize_fact``) instead of
 repeating the de-duplication for every consumer. Where only marts are taken, the columns that
 they read are written once for all of them (``share_mart_input``). ``whole_lines`` says that
-all columns of the order lines are wanted, not only those that other tables read.
+all columns of the order lines are wanted, not only those that other tables read, and
+``written_lines`` that the caller writes the lines before other tables read them.
 """
 
 from __future__ import annotations
@@ -44,7 +45,8 @@ class Warehouse:
 
     def __init__(self, raw: DataFrame, rules: RuleBook, as_of: dt.date | None = None,
                  run_ts: dt.datetime | None = None, materialize_lines: bool = False,
-                 materialize_fact: bool = False, share_mart_input: bool = False, whole_lines: bool = False):
+                 materialize_fact: bool = False, share_mart_input: bool = False, whole_lines: bool = False,
+                 written_lines: bool = False):
         self.raw = raw
         self.rules = rules
         self._as_of = as_of
@@ -53,6 +55,7 @@ class Warehouse:
         self.materialize_fact = materialize_fact
         self.share_mart_input = share_mart_input
         self.whole_lines = whole_lines
+        self.written_lines = written_lines
 
     @cached_property
     def as_of(self) -> dt.date:
@@ -76,7 +79,8 @@ class Warehouse:
 
     @cached_property
     def silver_orders(self) -> DataFrame:
-        lines = layers.silver_orders(self.bronze_orders, self.rules, self.run_ts, whole=self.whole_lines)
+        lines = layers.silver_orders(self.bronze_orders, self.rules, self.run_ts, whole=self.whole_lines,
+                                     written=self.materialize_lines or self.written_lines)
         return materialize(lines, "silver-orders") if self.materialize_lines else lines
 
     @cached_property

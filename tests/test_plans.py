@@ -9,7 +9,7 @@ import inspect
 import pytest
 
 from orderwell import jobs
-from orderwell.operators.dedupe import latest_wide_rows
+from orderwell.operators.dedupe import latest_of_repeated, latest_wide_rows
 from orderwell.plans import warehouse as warehouse_module
 from orderwell.plans.warehouse import Warehouse
 from orderwell.sources import tables
@@ -80,11 +80,24 @@ def test_whole_lines_are_not_sorted_as_they_are_read(spark, sf_small):
     assert "ma_don_hang" in limited_before_the_shuffle and "ghi_chu" not in limited_before_the_shuffle
 
 
-def test_latest_wide_rows_are_the_latest_rows(spark):
+def test_lines_with_a_key_of_their_own_are_not_moved_to_be_written(spark):
+    rows = [(f"o{k}", "p", 1, "a", k, "only") for k in range(50)] + [("o7", "p", 2, "a", 1, "newer"), ("o7", None, 2, "a", 2, "only")]
+    df = spark.createDataFrame(rows, "order_id string, product_name string, loaded_at int, source_file string, "
+                                     "source_row long, note string")
+    got = latest_of_repeated(df, ["order_id", "product_name"], "n")
+    assert got.columns == [*df.columns, "n"]
+    assert sorted((r.order_id, r.note, r.n) for r in got.collect()) == sorted(
+        [(f"o{k}", "newer" if k == 7 else "only", 1) for k in range(50)] + [("o7", "only", 1)])
+    stays = got.filter("note = 'only'")._jdf.queryExecution().optimizedPlan().toString().split("Union")[1]
+    assert stays.count("Window") == 2, stays
+
+
+@pytest.mark.parametrize("latest", [latest_wide_rows, latest_of_repeated])
+def test_latest_wide_rows_are_the_latest_rows(spark, latest):
     rows = [("o1", None, 1, "a", 5, "old"), ("o1", None, 2, "a", 7, "later row"), ("o1", None, 2, "a", 6, "new"),
             ("o1", "p", 2, "a", 1, "file a"), ("o1", "p", 2, "b", 9, "file b"), ("o1", "p", 2, "b", 9, "file b")]
     df = spark.createDataFrame(rows, "order_id string, product_name string, loaded_at int, source_file string, "
                                      "source_row long, note string")
-    got = latest_wide_rows(df, ["order_id", "product_name"], "n")
+    got = latest(df, ["order_id", "product_name"], "n")
     assert sorted((r.note, r.n) for r in got.collect()) == [("file b", 1), ("new", 1)]
     assert got.columns == [*df.columns, "n"]
